@@ -207,6 +207,7 @@ def prepare(
     run_dir: str,
     settings: TrainingSettings = DEFAULT_TRAINING,
     chronological: bool = False,
+    with_sample: bool = True,
 ) -> Prepared:
     """Split feature rows, then write trips (partitioned by split), stats and sample.
 
@@ -214,6 +215,8 @@ def prepare(
     all counts come from the written training table.
     """
     if chronological:
+        # feature_rows must carry seconds_count; the threshold needs its own
+        # passes, so the rows are staged once and both passes read the copy.
         staged = f"{run_dir}/features"
         write_table(feature_rows, staged)
         split, _ = chronological_split(spark.read.parquet(staged), settings.train_fraction, exact=True)
@@ -230,8 +233,10 @@ def prepare(
     stats_path = f"{run_dir}/stats"
     write_table(scaling_statistics_of(train).coalesce(1), stats_path)
     sample_path = f"{run_dir}/sample"
-    write_table(capped_sample(train, train_rows, settings.tuning_rows), sample_path)
-    sample_rows = spark.read.parquet(sample_path).count()
+    sample_rows = 0
+    if with_sample:
+        write_table(capped_sample(train, train_rows, settings.tuning_rows), sample_path)
+        sample_rows = spark.read.parquet(sample_path).count()
     return Prepared(run_dir, trips_path, stats_path, sample_path, train_rows, valid_rows, sample_rows)
 
 
