@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabmeter.plans import cleaning, preparation, reports
+from cabmeter.plans import cleaning, preparation, reports, search
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -41,6 +41,9 @@ CASES = {
     "training_shards": (preparation.training_shards, preparation.TRAINING_SHARDS_SQL),
     "training_batches": (preparation.training_batches, preparation.TRAINING_BATCHES_SQL),
     "tuning_epoch_batches": (preparation.tuning_epoch_batches, preparation.TUNING_EPOCH_BATCHES_SQL),
+    "best_trial": (search.best_trial, search.BEST_TRIAL_SQL),
+    "trial_history_summary": (search.trial_history_summary, search.TRIAL_HISTORY_SUMMARY_SQL),
+    "resolve_trial_architecture": (search.resolve_trial_architecture, search.RESOLVE_TRIAL_ARCHITECTURE_SQL),
 }
 
 
