@@ -86,7 +86,7 @@ def validate_models(models: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_weight_rows"),
         F.min("k").alias("k_min"),
         F.max("k").alias("k_max"),
-        F.map_from_entries(F.collect_list(F.struct("k", F.element_at("shape", 1)))).alias("widths"),
+        F.map_from_entries(F.collect_list(F.struct("k", F.try_element_at("shape", F.lit(1))))).alias("widths"),
     )
     info = ids.join(layers, "model_id", "left")
     layer_ok = (

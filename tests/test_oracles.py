@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabmeter.plans import cleaning, preparation, reports, search
+from cabmeter.plans import cleaning, ingest, preparation, reports, search
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -44,6 +44,7 @@ CASES = {
     "best_trial": (search.best_trial, search.BEST_TRIAL_SQL),
     "trial_history_summary": (search.trial_history_summary, search.TRIAL_HISTORY_SUMMARY_SQL),
     "resolve_trial_architecture": (search.resolve_trial_architecture, search.RESOLVE_TRIAL_ARCHITECTURE_SQL),
+    "csv_header_validation": (ingest.csv_header_validation, ingest.CSV_HEADER_VALIDATION_SQL),
 }
 
 
