@@ -153,3 +153,10 @@ def fare_model_end_to_end(spark: SparkSession, data_dir: str, n_trials: int = DE
         [(n_trials, int(best["trial_id"]), result.train_rows, result.valid_rows, result.rmse, result.baseline_rmse)],
         "trials int, best_trial int, train_rows bigint, valid_rows bigint, rmse double, baseline_rmse double",
     )
+
+
+def tpe_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next 3 configurations per study from its trial history, by TPE density ratios."""
+    from cabmeter.tuning.tpe import propose
+
+    return propose(spark, read_tuning_trials(spark, data_dir))
