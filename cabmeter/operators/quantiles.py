@@ -53,6 +53,10 @@ def exact_quantile(
     """Return (value, n): the exact p-quantile of a column and the number of values used.
 
     value is the smallest observed v with count(x <= v) >= p * n; None when n == 0.
+    One pass takes n and a sketch bracket; each further pass counts the rows
+    below, inside (per bucket) and above the bracket in one aggregation, which
+    both checks the bracket and narrows it; the last pass walks the distinct
+    values of a bracket holding at most ``max_final_rows`` rows.
     """
     xs = df.select(_clean(column).alias("x")).where(F.col("x").isNotNull())
     delta = 2.0 / sketch_accuracy
@@ -67,42 +71,47 @@ def exact_quantile(
     if n == 0:
         return None, 0
     r = target_rank(p, n)
+    if n <= max_final_rows:
+        return _finish(xs, r), n
     lo, hi = first["q"][0], first["q"][1]
-    mn, mx = first["mn"], first["mx"]
-
-    # Check the sketch bracket: the target must lie strictly above the rows below lo.
-    counts = xs.agg(
-        F.count(F.when(F.col("x") < lo, 1)).alias("below"),
-        F.count(F.when(F.col("x") <= hi, 1)).alias("upto"),
-    ).first()
-    below = int(counts["below"])
-    if not (below < r <= int(counts["upto"])):
-        lo, hi, below = mn, mx, 0
-
+    checked = False
+    x = F.col("x")
+    below_id, above_id = -1, buckets + 2
     while True:
         if lo == hi:
-            return lo, n
-        inside = xs.where((F.col("x") >= lo) & (F.col("x") <= hi))
-        if math.isinf(lo) or math.isinf(hi):
-            bucket = F.when(F.col("x") == F.lit(lo), 0).when(F.col("x") == F.lit(hi), 2).otherwise(1)
+            inner = F.lit(0)
+        elif math.isinf(lo) or math.isinf(hi):
+            inner = F.when(x == F.lit(lo), 0).when(x == F.lit(hi), 2).otherwise(1)
         else:
-            bucket = F.width_bucket(F.col("x"), F.lit(lo), F.lit(hi), F.lit(buckets))
+            inner = F.width_bucket(x, F.lit(lo), F.lit(hi), F.lit(buckets))
+        bucket = F.when(x < F.lit(lo), F.lit(below_id)).when(x > F.lit(hi), F.lit(above_id)).otherwise(inner)
         hist = (
-            inside.groupBy(bucket.alias("b"))
+            xs.groupBy(bucket.alias("b"))
             .agg(F.count("x").alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
             .orderBy("b")
             .collect()
         )
-        if sum(int(h["c"]) for h in hist) <= max_final_rows:
-            return _finish(inside, r - below), n
+        counts = {int(h["b"]): int(h["c"]) for h in hist}
+        below = counts.get(below_id, 0)
+        above = counts.get(above_id, 0)
+        if not checked and not (below < r <= n - above):
+            lo, hi, checked = first["mn"], first["mx"], True
+            continue
+        checked = True
+        if lo == hi:
+            return lo, n
+        if n - below - above <= max_final_rows:
+            return _finish(xs.where((x >= F.lit(lo)) & (x <= F.lit(hi))), r - below), n
         seen = below
         for h in hist:
+            if int(h["b"]) in (below_id, above_id):
+                continue
             if seen + int(h["c"]) >= r:
-                lo, hi, below = h["lo"], h["hi"], seen
+                if h["lo"] == h["hi"]:
+                    return h["lo"], n
+                lo, hi = h["lo"], h["hi"]
                 break
             seen += int(h["c"])
-        else:
-            return hi, n
 
 
 def _finish(inside: DataFrame, rank_in_bracket: int):
