@@ -15,6 +15,10 @@ from cabmeter.spec import LOCAL_SHIFT_HOURS
 # the literal suffix " UTC", e.g. "2012-01-08 03:30:00 UTC".
 PICKUP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 
+# White space removed from both ends of pickup text: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,7 +30,7 @@ def parse_pickup_utc(text) -> Column:
     NULL, other layouts and impossible dates (February 30, month 13, hour 25)
     give NULL; the expression never raises, whatever the ANSI setting.
     """
-    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    trimmed = F.trim(_col(text), F.lit(WHITESPACE))
     return F.when(
         trimmed.rlike(PICKUP_TEXT_PATTERN),
         F.substring(trimmed, 1, 19).try_cast("timestamp_ntz"),

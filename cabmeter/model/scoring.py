@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from cabmeter.model.network import predict, scale_conts
+from cabmeter.session import ship_code
 from cabmeter.spec import CAT_COLS, CONT_COLS
 
 
@@ -24,6 +25,7 @@ def score(features: DataFrame, params: dict, keep=(), floor: float = 1e-5, out_c
     a NULL feature get a NULL prediction.  The model's parameters travel
     with the task closure; they are a few thousand numbers.
     """
+    ship_code()
     keep = list(keep)
     mean, sd = params["scaler.mean"], params["scaler.stddev"]
     inputs = features.select(*keep, *[c for c in (*CAT_COLS, *CONT_COLS) if c not in keep])

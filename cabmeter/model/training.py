@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabmeter.session import ship_code
 from cabmeter.model.network import OneCycle, adam_step, init_params, loss_and_grads, trainable_names
 
 
@@ -178,12 +179,28 @@ def _round_fn(codec: StateCodec, state: np.ndarray, config: FitConfig, epoch: in
     return run
 
 
-def average_states(spark: SparkSession, round_out: DataFrame) -> tuple[np.ndarray, int, float]:
-    """Row-weighted average of shard states, computed as a Spark aggregation.
+# Up to this many shard states are averaged on the Spark driver; more are
+# averaged by a Spark aggregation.  Each state is a few thousand numbers.
+DRIVER_AVERAGE_SHARDS = 64
 
-    Returns (state vector, rows, mean loss).  Only the averaged vector
-    (one value per model number) reaches the Spark driver.
+
+def average_states(spark: SparkSession, round_out: DataFrame, n_shards: int) -> tuple[np.ndarray, int, float]:
+    """Row-weighted average of shard states.
+
+    Returns (state vector, rows, mean loss).  With at most
+    DRIVER_AVERAGE_SHARDS shards the states themselves are small enough to
+    collect; beyond that a Spark aggregation averages them position by
+    position and only the averaged vector reaches the Spark driver.
     """
+    if n_shards <= DRIVER_AVERAGE_SHARDS:
+        rows = round_out.collect()
+        weights = np.array([r["rows"] for r in rows], dtype=np.float64)
+        total = float(weights.sum())
+        if total == 0:
+            raise ValueError("cannot train on no rows")
+        states = np.array([r["state"] for r in rows], dtype=np.float64)
+        vec = (states * weights[:, None]).sum(axis=0) / total
+        return vec, int(total), sum(r["loss_sum"] for r in rows) / total
     totals = round_out.agg(F.sum("rows").alias("rows"), F.sum("loss_sum").alias("loss")).first()
     weighted = round_out.select("rows", F.posexplode("state").alias("pos", "v"))
     avg = (
@@ -212,12 +229,10 @@ def fit(
     """
     if n_shards <= 0:
         raise ValueError("cannot train on no rows")
-    ordered = (
-        feed.select("trip_id", "shard", "batch_id", "cats", "conts", "y")
-        .repartitionByRange(n_shards, "shard")
-        .sortWithinPartitions("shard", "batch_id", "trip_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    ship_code()
+    columns = feed.select("trip_id", "shard", "batch_id", "cats", "conts", "y")
+    grouped = columns.coalesce(1) if n_shards == 1 else columns.repartitionByRange(n_shards, "shard")
+    ordered = grouped.sortWithinPartitions("shard", "batch_id", "trip_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         top = ordered.agg(F.max("batch_id").alias("b"), F.count(F.lit(1)).alias("n")).first()
         if not top["n"]:
@@ -232,7 +247,7 @@ def fit(
             out = ordered.mapInArrow(_round_fn(codec, state, config, epoch, steps_per_epoch), _ROUND_SCHEMA)
             out_path = f"{run_dir}/rounds/epoch={epoch}"
             out.write.mode("overwrite").parquet(out_path)
-            state, rows, loss = average_states(spark, spark.read.parquet(out_path))
+            state, rows, loss = average_states(spark, spark.read.parquet(out_path), n_shards)
             history.append((epoch, rows, loss))
         params, _ = codec.decode(state)
         return params, history

@@ -39,3 +39,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_code() -> None:
+    """Send this package's code with Python tasks instead of importing it on executors.
+
+    Functions from the package are pickled by value, so executors need only
+    NumPy, pandas and PyArrow, not an installed copy of the package.
+    """
+    import cabmeter
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(cabmeter)
+    except ValueError:
+        pass

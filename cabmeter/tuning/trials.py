@@ -18,6 +18,7 @@ from cabmeter.model.network import (
     loss_and_grads,
     predict,
 )
+from cabmeter.session import ship_code
 from cabmeter.tuning.space import layers_of
 
 FINAL_LR_MULTIPLIER = 8.0
@@ -164,6 +165,7 @@ def evaluate_trials(feed: DataFrame, configs: dict, epochs: int = 3, seed: int =
     capped (100,000 rows by default), so a group stays bounded whatever the
     size of the training data.  The one-cycle rate of a trial peaks at its lr.
     """
+    ship_code()
     ids = sorted(configs)
     repeated = feed.withColumn("trial_id", F.explode(F.array(*[F.lit(int(t)).cast("bigint") for t in ids])))
     return (
