@@ -59,3 +59,41 @@ def _arrow_type(dt):
     from pyspark.sql.pandas.types import to_arrow_type
 
     return to_arrow_type(dt)
+
+
+def score_many(features: DataFrame, models: dict, keep=(), floor: float = 1e-5) -> DataFrame:
+    """Score every model of ``models`` (model_id -> params) in one pass over ``features``.
+
+    Emits one row per (input row, model) with ``model_id`` and ``prediction``,
+    so several models are compared with a single scan of the rows.
+    """
+    ship_code()
+    keep = list(keep)
+    inputs = features.select(*keep, *[c for c in (*CAT_COLS, *CONT_COLS) if c not in keep])
+    out_schema = T.StructType(
+        [f for f in inputs.schema.fields if f.name in keep]
+        + [T.StructField("model_id", T.LongType(), False), T.StructField("prediction", T.DoubleType(), True)]
+    )
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
+    order = sorted(models)
+
+    def run(batches):
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            cats = np.stack([_column(batch, c, "float64") for c in CAT_COLS], axis=1)
+            conts = np.stack([_column(batch, c, "float64") for c in CONT_COLS], axis=1)
+            valid = ~(np.isnan(cats).any(axis=1) | np.isnan(conts).any(axis=1))
+            for model_id in order:
+                params = models[model_id]
+                pred = np.full(n, np.nan)
+                if valid.any():
+                    scaled = scale_conts(conts[valid], params["scaler.mean"], params["scaler.stddev"], floor)
+                    pred[valid] = predict(params, cats[valid].astype(np.int64), scaled)
+                cols = [batch.column(batch.schema.get_field_index(k)) for k in keep]
+                cols.append(pa.array(np.full(n, model_id, dtype=np.int64)))
+                cols.append(pa.array(pred, type=pa.float64(), mask=~valid))
+                yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
+
+    return inputs.mapInArrow(run, out_schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.functions import smooth_l1
 from cabmeter.model.layout import load_model, save_model, validate_models
-from cabmeter.model.scoring import score
+from cabmeter.model.scoring import score, score_many
 from cabmeter.model.training import FitConfig, fit
 from cabmeter.operators.cleaning import (
     box_passes,
@@ -81,23 +81,17 @@ def complete_model_ids(models: DataFrame) -> list[int]:
 
 
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation RMSE, Smooth L1 and mean error of every complete saved model."""
+    """Validation RMSE, Smooth L1 and mean error of every complete saved model.
+
+    All complete models are scored in one pass over the validation rows.
+    """
     models = read_fare_models(spark, data_dir)
-    valid = _valid_side(spark, data_dir).select("trip_id", "fare_amount", *CAT_COLS, *_cont_cols())
-    per_model = []
-    for model_id in complete_model_ids(models):
-        params = load_model(models, model_id, require_complete=False)
-        scored = score(valid, params, keep=("fare_amount",))
-        per_model.append(scored.agg(*_error_metrics(scored)).select(F.lit(model_id).cast("bigint").alias("model_id"), "*"))
-    if not per_model:
+    ids = complete_model_ids(models)
+    if not ids:
         return spark.createDataFrame([], "model_id bigint, n_rows bigint, rmse double, smooth_l1 double, mean_error double")
-    return reduce(DataFrame.unionByName, per_model)
-
-
-def _cont_cols():
-    from cabmeter.spec import CONT_COLS
-
-    return CONT_COLS
+    params = {model_id: load_model(models, model_id, require_complete=False) for model_id in ids}
+    scored = score_many(_valid_side(spark, data_dir), params, keep=("fare_amount",))
+    return scored.groupBy("model_id").agg(*_error_metrics(scored))
 
 
 def residuals_by_hour(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
@@ -110,6 +104,33 @@ def residuals_by_hour(spark: SparkSession, data_dir: str, model_id: int = DEFAUL
     )
 
 
+# Upper edges (km) of the distance bands used to break down model error.
+DISTANCE_BAND_EDGES_KM = (1.0, 2.0, 5.0, 10.0, 20.0)
+
+
+def residuals_by_distance_band(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Count, mean error and RMSE of one model's validation predictions per trip-length band.
+
+    Bands are [0, 1), [1, 2), [2, 5), [5, 10), [10, 20) and [20, inf) km.
+    """
+    params = load_model(read_fare_models(spark, data_dir), model_id)
+    scored = score(_valid_side(spark, data_dir), params, keep=("distance_km", "fare_amount"))
+    band = F.lit(len(DISTANCE_BAND_EDGES_KM))
+    for i, edge in reversed(list(enumerate(DISTANCE_BAND_EDGES_KM))):
+        band = F.when(F.col("distance_km") < edge, F.lit(i)).otherwise(band)
+    lowers = (0.0,) + DISTANCE_BAND_EDGES_KM
+    uppers = DISTANCE_BAND_EDGES_KM + (float("inf"),)
+    e = F.col("prediction") - F.col("fare_amount")
+    out = scored.groupBy(band.alias("band_no")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(e).alias("mean_error"), F.sqrt(F.avg(e * e)).alias("rmse")
+    )
+    lower = F.element_at(F.array(*[F.lit(x) for x in lowers]), F.col("band_no") + 1)
+    upper = F.element_at(F.array(*[F.lit(x) for x in uppers]), F.col("band_no") + 1)
+    return out.select(
+        F.col("band_no").cast("int"), lower.alias("lower_km"), upper.alias("upper_km"), "n_rows", "mean_error", "rmse"
+    )
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests (retried copies are identical) with derived features."""
     requests = read_fare_requests(spark, data_dir).dropDuplicates(["request_id"])

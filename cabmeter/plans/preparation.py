@@ -195,6 +195,30 @@ class Prepared:
         return f"{self.trips_path}/split={VALID}"
 
 
+# Session view names under which prepared stages are published.
+STAGE_VIEWS = {"train": "trips_train", "valid": "trips_valid", "stats": "scaling_stats", "sample": "tuning_sample"}
+
+
+def publish_views(spark: SparkSession, prepared: Prepared) -> dict:
+    """Publish the written stages as session views, replacing earlier ones.
+
+    Later steps in the same session can read them with ``spark.table(name)``.
+    """
+    trips = spark.read.parquet(prepared.trips_path)
+    trips.where(F.col("split") == TRAIN).drop("split").createOrReplaceTempView(STAGE_VIEWS["train"])
+    trips.where(F.col("split") == VALID).drop("split").createOrReplaceTempView(STAGE_VIEWS["valid"])
+    spark.read.parquet(prepared.stats_path).createOrReplaceTempView(STAGE_VIEWS["stats"])
+    if prepared.sample_rows or _exists(spark, prepared.sample_path):
+        spark.read.parquet(prepared.sample_path).createOrReplaceTempView(STAGE_VIEWS["sample"])
+    return dict(STAGE_VIEWS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_side(spark: SparkSession, prepared: Prepared, side: str) -> DataFrame:
     """Read one side of the written split, with the ``split`` column restored."""
     df = spark.read.parquet(prepared.trips_path)
@@ -464,7 +488,8 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry point one: write train, valid, stats and sample tables; report their row counts."""
     run = new_run_dir(spark, "prepare_training_data")
     prepared = prepare(spark, features(spark, data_dir), run)
-    stats_rows = spark.read.parquet(prepared.stats_path).count()
+    publish_views(spark, prepared)
+    stats_rows = spark.table(STAGE_VIEWS["stats"]).count()
     return spark.createDataFrame(
         [
             ("train", prepared.train_rows),

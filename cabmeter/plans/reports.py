@@ -202,3 +202,69 @@ def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         agree = agree & col_agrees
     return grouped.select("trip_id", "copies", "files", agree.alias("consistent"))
+
+
+# --- trends and arrival ---------------------------------------------------------
+
+MONTHLY_FARE_TREND_SQL = f"""
+SELECT strftime(f.local_pickup, '%Y-%m') AS month, count(*) AS trips, avg(fare_amount) AS mean_fare,
+       avg(distance_km) AS mean_distance_km, sum(fare_amount) / sum(distance_km) AS fare_per_km
+FROM ({TRIP_RULE_FLAGS_SQL}) f
+WHERE ok_timestamp AND ok_box AND ok_passengers AND ok_fare AND ok_distance
+GROUP BY 1
+"""
+
+# Arrival delay: seconds from the end of the pickup's UTC month to ingested_at.
+ARRIVAL_DELAY_REPORT_SQL = f"""
+WITH d AS (
+  SELECT strftime(pickup_utc, '%Y-%m') AS pickup_month,
+         (epoch(ingested_at) - epoch(date_trunc('month', pickup_utc) + INTERVAL 1 MONTH)) / 86400.0 AS delay_days
+  FROM ({TRIP_RULE_FLAGS_SQL}) WHERE ok_timestamp
+)
+SELECT pickup_month, count(*) AS rows,
+       count(*) FILTER (WHERE delay_days <= 9) AS within_9_days,
+       count(*) FILTER (WHERE delay_days > 31) AS over_a_month_late,
+       avg(delay_days) AS mean_delay_days, max(delay_days) AS max_delay_days
+FROM d GROUP BY pickup_month
+"""
+
+
+def monthly_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per local pickup month: clean trips, mean fare, mean distance and fare per km.
+
+    Shows how fares drift over the years, the reason a chronological split
+    is the harder test of a fare model.
+    """
+    from cabmeter.plans.common import features
+
+    feats = features(spark, data_dir, extra_cols=("local_pickup",))
+    return feats.groupBy(F.date_format("local_pickup", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("fare_amount").alias("mean_fare"),
+        F.avg("distance_km").alias("mean_distance_km"),
+        (F.sum("fare_amount") / F.sum("distance_km")).alias("fare_per_km"),
+    )
+
+
+def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC pickup month: rows, how many arrived within 9 days of the month's end,
+    how many over a month late, and the mean and largest delay in days.
+
+    Rows with a pickup time that parses count; late rows are why streaming
+    aggregates keep all groups instead of dropping data behind a watermark.
+    """
+    from cabmeter.functions import epoch_seconds, parse_pickup_utc
+
+    raw = raw_trips(spark, data_dir).select("ingested_at", parse_pickup_utc("pickup_datetime").alias("pickup_utc"))
+    raw = raw.where(F.col("pickup_utc").isNotNull())
+    month_start = F.date_trunc("month", F.col("pickup_utc"))
+    month_end = F.add_months(month_start.cast("date"), 1).cast("timestamp_ntz")
+    delay = (F.unix_seconds("ingested_at") - epoch_seconds(month_end)) / F.lit(86400.0)
+    df = raw.select(F.date_format("pickup_utc", "yyyy-MM").alias("pickup_month"), delay.alias("delay_days"))
+    return df.groupBy("pickup_month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("delay_days") <= 9, 1)).alias("within_9_days"),
+        F.count(F.when(F.col("delay_days") > 31, 1)).alias("over_a_month_late"),
+        F.avg("delay_days").alias("mean_delay_days"),
+        F.max("delay_days").alias("max_delay_days"),
+    )

@@ -3,6 +3,8 @@ point, and the whole prepare-tune-train run."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from cabmeter.sources import read_tuning_trials
 from cabmeter.spec import DEFAULT_TRAINING, TrainingSettings
 from cabmeter.tuning import trials as trial_ops
 from cabmeter.tuning.space import layers_of, sample_trials
+from cabmeter.tuning.tpe import propose
 
 DEFAULT_TRIALS = 3
 
@@ -87,21 +90,50 @@ def run_search(
     n_trials: int = DEFAULT_TRIALS,
     study: str = "search",
     settings: TrainingSettings = DEFAULT_TRAINING,
+    parallelism: int | None = None,
+    n_startup: int = 20,
 ) -> DataFrame:
-    """Draw n_trials configurations, evaluate them in parallel, write and return the trials table."""
-    drawn = sample_trials(spark, n_trials, study).withColumn("layers", layers_of("n_layers"))
-    configs = {
-        int(r["trial_id"]): {"lr": r["lr"], "wd": r["wd"], "dp": r["dp"], "layers": list(r["layers"])}
-        for r in drawn.collect()
-    }
-    results = trial_ops.evaluate_trials(tuning_feed_of(spark, prepared, settings), configs, settings.epochs)
-    trials = drawn.join(results, "trial_id", "left").select(
-        "trial_id", "lr", "wd", "dp", "n_layers", "layer_1", "layer_2", "layer_3", "layers", "rmse", "status",
-        "fit_rows", "check_rows",
-    )
+    """Run ``n_trials`` trials in rounds of ``parallelism`` and return the trials table.
+
+    The first ``n_startup`` trials are random draws from the search space;
+    later rounds are proposed by TPE from the trials finished so far.  The
+    tuning feed is written once and each round's results are written before
+    the next round is proposed, so no round recomputes an earlier one.
+    """
+    parallelism = parallelism or n_trials
+    feed_path = f"{prepared.run_dir}/tuning_feed"
+    write_table(tuning_feed_of(spark, prepared, settings), feed_path)
+    feed = spark.read.parquet(feed_path)
+    done = 0
+    rounds = []
+    while done < n_trials:
+        size = min(parallelism, n_trials - done)
+        if done < n_startup:
+            size = min(size, n_startup - done)
+            drawn = sample_trials(spark, size, study, first_id=done + 1)
+        else:
+            history = reduce(DataFrame.unionByName, rounds)
+            proposals = propose(spark, history.withColumn("study", F.lit(study)), n_proposals=size)
+            drawn = proposals.select(
+                (F.col("proposal") + F.lit(done)).cast("bigint").alias("trial_id"),
+                "lr", "wd", "dp", "n_layers", "layer_1", "layer_2", "layer_3",
+            )
+        drawn = drawn.withColumn("layers", layers_of("n_layers"))
+        configs = {
+            int(r["trial_id"]): {"lr": r["lr"], "wd": r["wd"], "dp": r["dp"], "layers": list(r["layers"])}
+            for r in drawn.collect()
+        }
+        results = trial_ops.evaluate_trials(feed, configs, settings.epochs)
+        trials = drawn.join(results, "trial_id", "left").select(
+            "trial_id", "lr", "wd", "dp", "n_layers", "layer_1", "layer_2", "layer_3", "layers", "rmse", "status",
+            "fit_rows", "check_rows", F.current_timestamp().alias("finished_at"),
+        )
+        path = f"{prepared.run_dir}/trials/round={len(rounds)}"
+        write_table(trials.coalesce(1), path)
+        rounds.append(spark.read.parquet(path))
+        done += len(configs)
     path = f"{prepared.run_dir}/trials"
-    write_table(trials.coalesce(1), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("round")
 
 
 def pick_best(trials: DataFrame) -> dict:
@@ -157,6 +189,4 @@ def fare_model_end_to_end(spark: SparkSession, data_dir: str, n_trials: int = DE
 
 def tpe_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next 3 configurations per study from its trial history, by TPE density ratios."""
-    from cabmeter.tuning.tpe import propose
-
     return propose(spark, read_tuning_trials(spark, data_dir))

@@ -156,3 +156,17 @@ def test_training_beats_mean_with_several_shards(spark):
     params, _ = fit(spark, feed, 3, config, float(y.mean()), tempfile.mkdtemp(prefix="fit-"))
     pred = nw.predict(params, cats, conts)
     assert np.sqrt(np.mean((pred - y) ** 2)) < 0.8 * np.std(y)
+
+
+def test_validation_metrics_match_single_model_scoring(spark, sf001):
+    from cabmeter.plans import modeling
+
+    metrics = {r["model_id"]: r for r in modeling.validation_metrics(spark, sf001).collect()}
+    assert set(metrics) == {101, 102, 103, 104}
+    rows = modeling.fare_model_scoring(spark, sf001, model_id=102).collect()
+    err = np.array([r["prediction"] - r["fare_amount"] for r in rows])
+    assert metrics[102]["n_rows"] == len(rows)
+    assert metrics[102]["rmse"] == pytest.approx(float(np.sqrt(np.mean(err**2))), rel=1e-9)
+    assert metrics[102]["mean_error"] == pytest.approx(float(err.mean()), rel=1e-9)
+    huber = np.where(np.abs(err) < 1, 0.5 * err**2, np.abs(err) - 0.5)
+    assert metrics[102]["smooth_l1"] == pytest.approx(float(huber.mean()), rel=1e-9)

@@ -45,6 +45,8 @@ CASES = {
     "trial_history_summary": (search.trial_history_summary, search.TRIAL_HISTORY_SUMMARY_SQL),
     "resolve_trial_architecture": (search.resolve_trial_architecture, search.RESOLVE_TRIAL_ARCHITECTURE_SQL),
     "csv_header_validation": (ingest.csv_header_validation, ingest.CSV_HEADER_VALIDATION_SQL),
+    "monthly_fare_trend": (reports.monthly_fare_trend, reports.MONTHLY_FARE_TREND_SQL),
+    "arrival_delay_report": (reports.arrival_delay_report, reports.ARRIVAL_DELAY_REPORT_SQL),
 }
 
 

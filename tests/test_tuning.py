@@ -58,3 +58,18 @@ def test_proposals_follow_good_trials(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, again))
     assert len(got) == 3
     assert all(0.0015 < r["lr"] < 0.006 for r in got)
+
+
+def test_adaptive_search_switches_to_proposals(spark, sf001):
+    from cabmeter.plans.common import features
+    from cabmeter.plans.preparation import prepare
+    from cabmeter.plans.search import run_search
+    from cabmeter.session import new_run_dir
+
+    run = new_run_dir(spark, "adaptive")
+    prepared = prepare(spark, features(spark, sf001), run)
+    trials = run_search(spark, prepared, n_trials=4, parallelism=2, n_startup=2).orderBy("trial_id").collect()
+    assert [r["trial_id"] for r in trials] == [1, 2, 3, 4]
+    assert all(r["status"] in ("ok", "fail") for r in trials)
+    assert all(r["fit_rows"] > 0 and r["check_rows"] > 0 for r in trials)
+    assert all(LR_RANGE[0] <= r["lr"] <= LR_RANGE[1] for r in trials)
