@@ -25,27 +25,36 @@ RULE_NAMES = ("timestamp", "box", "passengers", "fare", "distance")
 
 
 def _in_range(c: Column, lo, hi) -> Column:
-    """Inclusive range test that is false (never NULL) for NULL and NaN."""
-    return F.coalesce(c.between(lo, hi) & ~F.isnan(c.cast("double")), F.lit(False))
+    """Inclusive range test; NULL for NULL input and false for NaN.
 
+    Kept as a plain conjunction so that, used in a filter, the bounds and
+    the not-NULL test reach the Parquet reader as pushed filters.
+    """
+    return (c >= F.lit(lo)) & (c <= F.lit(hi)) & ~F.isnan(c.cast("double"))
+
+
+def _flag(test: Column, as_flag: bool) -> Column:
+    """A rule as a filter condition, or as a flag that is false rather than NULL."""
+    return F.coalesce(test, F.lit(False)) if as_flag else test
 
-def box_passes(rules: CleaningRules = DEFAULT_RULES) -> Column:
-    return (
+
+def box_passes(rules: CleaningRules = DEFAULT_RULES, as_flag: bool = True) -> Column:
+    test = (
         _in_range(F.col("pickup_latitude"), rules.lat_min, rules.lat_max)
         & _in_range(F.col("dropoff_latitude"), rules.lat_min, rules.lat_max)
         & _in_range(F.col("pickup_longitude"), rules.lon_min, rules.lon_max)
         & _in_range(F.col("dropoff_longitude"), rules.lon_min, rules.lon_max)
     )
+    return _flag(test, as_flag)
 
 
-def passengers_pass(rules: CleaningRules = DEFAULT_RULES) -> Column:
-    return F.coalesce(
-        F.col("passenger_count").between(rules.passengers_min, rules.passengers_max), F.lit(False)
-    )
+def passengers_pass(rules: CleaningRules = DEFAULT_RULES, as_flag: bool = True) -> Column:
+    c = F.col("passenger_count")
+    return _flag((c >= F.lit(rules.passengers_min)) & (c <= F.lit(rules.passengers_max)), as_flag)
 
 
-def fare_passes(rules: CleaningRules = DEFAULT_RULES) -> Column:
-    return _in_range(F.col("fare_amount"), rules.fare_min, rules.fare_max)
+def fare_passes(rules: CleaningRules = DEFAULT_RULES, as_flag: bool = True) -> Column:
+    return _flag(_in_range(F.col("fare_amount"), rules.fare_min, rules.fare_max), as_flag)
 
 
 def distance_passes(rules: CleaningRules = DEFAULT_RULES, cap_km=None) -> Column:
@@ -108,9 +117,7 @@ def trip_features(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, extra_co
     range rules are applied before the derived columns so the Parquet reader
     can skip row groups with them.
     """
-    prefilter = (
-        box_passes(rules) & passengers_pass(rules) & fare_passes(rules)
-    )
+    prefilter = box_passes(rules, False) & passengers_pass(rules, False) & fare_passes(rules, False)
     df = with_derivations(raw.where(prefilter))
     df = df.where(timestamp_passes() & distance_passes(rules))
     return df.select(*FEATURE_COLS, *extra_cols)
@@ -118,15 +125,15 @@ def trip_features(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, extra_co
 
 def geo_box_filter(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Rows whose pickup and drop-off both lie in the service box."""
-    return df.where(box_passes(rules))
+    return df.where(box_passes(rules, False))
 
 
 def passenger_count_filter(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    return df.where(passengers_pass(rules))
+    return df.where(passengers_pass(rules, False))
 
 
 def fare_amount_filter(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    return df.where(fare_passes(rules))
+    return df.where(fare_passes(rules, False))
 
 
 def distance_filter(df: DataFrame, rules: CleaningRules = DEFAULT_RULES, cap_km=None) -> DataFrame:

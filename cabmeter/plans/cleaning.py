@@ -239,7 +239,7 @@ def distance_filter_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ranged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows passing box, passenger, fare and timestamp rules, with derivations."""
-    raw = raw_trips(spark, data_dir).where(box_passes() & passengers_pass() & fare_passes())
+    raw = raw_trips(spark, data_dir).where(box_passes(as_flag=False) & passengers_pass(as_flag=False) & fare_passes(as_flag=False))
     return with_derivations(raw).where(timestamp_passes())
 
 
