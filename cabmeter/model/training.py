@@ -222,16 +222,25 @@ def fit(
     label_mean: float,
     run_dir: str,
     params: dict | None = None,
+    grouped_by_shard: bool = False,
 ):
     """Train on a feed of (trip_id, shard, batch_id, cats, conts, y) rows.
 
-    Returns (params, history) where history lists (epoch, rows, mean loss).
+    ``grouped_by_shard`` says every shard already lies whole in one partition
+    (as the per-shard batch window leaves it); otherwise the feed is
+    range-partitioned by shard first.  Returns (params, history) where
+    history lists (epoch, rows, mean loss).
     """
     if n_shards <= 0:
         raise ValueError("cannot train on no rows")
     ship_code()
     columns = feed.select("trip_id", "shard", "batch_id", "cats", "conts", "y")
-    grouped = columns.coalesce(1) if n_shards == 1 else columns.repartitionByRange(n_shards, "shard")
+    if grouped_by_shard:
+        grouped = columns
+    elif n_shards == 1:
+        grouped = columns.coalesce(1)
+    else:
+        grouped = columns.repartitionByRange(n_shards, "shard")
     ordered = grouped.sortWithinPartitions("shard", "batch_id", "trip_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         top = ordered.agg(F.max("batch_id").alias("b"), F.count(F.lit(1)).alias("n")).first()

@@ -211,12 +211,11 @@ def train_and_evaluate(
     means, sds = collect_scaler(spark.read.parquet(prepared.stats_path))
     train_mean = train.agg(F.avg("fare_amount")).first()[0]
 
+    # The batch window leaves each shard whole in one partition, sorted by
+    # batch; fit persists it as it is, so the feed is neither written nor
+    # shuffled again.  Its lineage starts at the written training table.
     feed, k = build_training_feed(train, means, sds, prepared.train_rows, settings)
-    feed_path = f"{prepared.run_dir}/feed"
-    write_table(feed, feed_path, partition_by="shard")
-    params, history = fit(
-        spark, spark.read.parquet(feed_path), k, config, train_mean, f"{prepared.run_dir}/fit"
-    )
+    params, history = fit(spark, feed, k, config, train_mean, f"{prepared.run_dir}/fit", grouped_by_shard=True)
     import numpy as np
 
     params["scaler.mean"] = np.asarray(means, dtype=np.float64)
