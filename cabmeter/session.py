@@ -2,8 +2,9 @@
 
 Jobs write intermediate and result tables under the shared folder that the
 cluster names in ``spark.checkpoint.dir``.  The setting is read from the
-session; a private folder is created only when it is unset (local runs and
-tests), and then also becomes the session's checkpoint folder.
+session.  Only a local-mode session without the setting (local runs and
+tests) gets a private folder, which then also becomes its checkpoint
+folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ def shared_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(conf_value)
         return conf_value.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            f"set {_CHECKPOINT_KEY} to a folder on shared storage; "
+            "a machine-local folder is only used for local runs"
+        )
     local = tempfile.mkdtemp(prefix="cabmeter-")
     spark.conf.set(_CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)

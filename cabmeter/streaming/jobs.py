@@ -145,22 +145,51 @@ def run_csv_load(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoin
     """Load CSV lines as they land, typing each by its own file's header.
 
     Lines of a file may arrive over several batches and before its header.
-    Each batch appends its lines to a line store partitioned by file, then
-    reloads only the files it touched and overwrites their partitions of the
-    trips and quarantine tables, so a line counts once however often its
-    file is revisited or a batch is replayed.
+    A line stored twice is dropped by the stream's deduplication state on
+    (file_name, line_no), so each line is handled once.  Per batch:
+
+    * the batch's lines are staged once as a table partition;
+    * header lines are appended to a header table (one row per file);
+    * data lines whose file's header is known are typed and appended to the
+      trips table (malformed ones to the quarantine table);
+    * data lines of files without a header yet are parked as pending;
+    * when a file's header arrives, its parked lines are loaded once.
+
+    Each batch writes only its own ``batch=<id>`` partitions, replacing them,
+    so a replayed batch leaves the same tables; total work grows with the
+    number of lines, not with how often a file is revisited.
     """
-    lines_path, trips_path, quarantine_path = f"{out_dir}/lines", f"{out_dir}/trips", f"{out_dir}/quarantine"
+    staged_path = f"{out_dir}/arrived"
+    headers_path = f"{out_dir}/headers"
+    pending_path = f"{out_dir}/pending"
+    trips_path, quarantine_path = f"{out_dir}/trips", f"{out_dir}/quarantine"
+    replace = {"partitionOverwriteMode": "dynamic"}
+
+    def write(df: DataFrame, path: str, batch_id: int) -> None:
+        df.withColumn("batch", F.lit(batch_id)).write.options(**replace).mode("overwrite").partitionBy("batch").parquet(path)
+
+    stored = "file_name string, line_no bigint, line string, batch int"
+
+    def read_stored(path: str) -> DataFrame:
+        return spark.read.schema(stored).parquet(path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("file_name", "line_no", "line")
-        batch.write.mode("append").partitionBy("file_name").parquet(lines_path)
-        touched = batch.select("file_name").distinct()
-        stored = spark.read.parquet(lines_path).join(touched, "file_name", "left_semi")
-        good, quarantine = load_lines(stored)
-        with_mode = {"partitionOverwriteMode": "dynamic"}
-        good.write.options(**with_mode).mode("overwrite").partitionBy("file_name").parquet(trips_path)
-        quarantine.write.options(**with_mode).mode("overwrite").partitionBy("file_name").parquet(quarantine_path)
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+        # The micro-batch is evaluated once, into its own staged partition.
+        write(batch.select("file_name", "line_no", "line"), staged_path, batch_id)
+        lines = read_stored(staged_path).where(F.col("batch") == batch_id).drop("batch")
+        new_headers = lines.where(F.col("line_no") == 1)
+        write(new_headers, headers_path, batch_id)
+        known = read_stored(headers_path).where(F.col("batch") <= batch_id).select("file_name").distinct()
+        data = lines.where(F.col("line_no") > 1)
+        ready = data.join(known, "file_name", "left_semi")
+        write(data.join(known, "file_name", "left_anti"), pending_path, batch_id)
+        parked = read_stored(pending_path).where(F.col("batch") < batch_id).drop("batch")
+        ready = ready.unionByName(parked.join(new_headers.select("file_name"), "file_name", "left_semi"))
+        header_rows = read_stored(headers_path).where(F.col("batch") <= batch_id).drop("batch")
+        good, quarantine = load_lines(ready.unionByName(header_rows))
+        write(good, trips_path, batch_id)
+        write(quarantine, quarantine_path, batch_id)
+
+    unique = stream.dropDuplicates(["file_name", "line_no"])
+    writer = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _start(writer, available_now)
