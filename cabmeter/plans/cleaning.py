@@ -253,10 +253,20 @@ def distance_filter_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_quantile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact p99 of distance over raw rows and over clean rows."""
-    raw = haversine_distance(spark, data_dir)
-    raw_p99, raw_n = exact_quantile(raw, "distance_km", 0.99)
-    clean_p99, clean_n = exact_quantile(features(spark, data_dir), "distance_km", 0.99)
+    """Exact p99 of distance over raw rows and over clean rows.
+
+    Both percentiles share their passes: each raw row counts in the 'raw'
+    group and, when clean, also in the 'clean' group.
+    """
+    from cabmeter.operators.cleaning import clean_mask
+    from cabmeter.operators.quantiles import exact_quantiles
+
+    df = with_derivations(raw_trips(spark, data_dir))
+    groups = F.explode(F.array(F.lit("raw"), F.when(clean_mask(), F.lit("clean"))))
+    tagged = df.select("distance_km", groups.alias("set")).where(F.col("set").isNotNull())
+    found = exact_quantiles(tagged, "distance_km", 0.99, "set")
+    raw_p99, raw_n = found.get("raw", (None, 0))
+    clean_p99, clean_n = found.get("clean", (None, 0))
     return one_row(
         spark,
         {"raw_p99": raw_p99, "clean_p99": clean_p99, "raw_rows": raw_n, "clean_rows": clean_n},

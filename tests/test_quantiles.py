@@ -55,3 +55,16 @@ def test_approx_rank_error(spark):
     hi_rank = sum(1 for v in xs if v <= q)
     want = math.ceil(0.99 * n)
     assert min(abs(r - want) for r in (lo_rank, hi_rank)) <= 0.01 * n or lo_rank <= want <= hi_rank
+
+
+def test_groups_share_passes_and_match_brute_force(spark):
+    from cabmeter.operators.quantiles import exact_quantiles
+
+    rng = random.Random(11)
+    rows = [("a", rng.gauss(0, 1)) for _ in range(4000)] + [("b", rng.expovariate(2.0)) for _ in range(3000)]
+    rows += [("c", 7.0) for _ in range(500)] + [("a", None), ("b", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = exact_quantiles(df, "x", 0.9, "g", buckets=8, max_final_rows=40, sketch_accuracy=50)
+    for key in ("a", "b", "c"):
+        values = [v for k, v in rows if k == key]
+        assert got[key][0] == brute(values, 0.9)
