@@ -77,3 +77,19 @@ def test_load_summary_adds_up(spark, odd_dir):
     for r in summary:
         assert r["data_lines"] == r["loaded"] + r["malformed"]
         assert r["loaded"] == by_file.get(r["file_name"], 0)
+
+
+def test_type_inference_agrees_with_the_csv_reader(spark, odd_dir, tmp_path):
+    rows = pq.read_table(f"{odd_dir}/trip_csv_lines.parquet").to_pylist()
+    files: dict[str, dict[int, str]] = {}
+    for r in rows:
+        files.setdefault(r["file_name"], {})[r["line_no"]] = r["line"]
+    mine = {(r["file_name"], r["column_name"]): r["inferred_type"] for r in ingest.trip_csv_schema_inference(spark, odd_dir).collect()}
+    for i, (name, lines) in enumerate(sorted(files.items())):
+        folder = tmp_path / f"f{i}"
+        folder.mkdir()
+        text = [lines[n].removesuffix("\r").removeprefix("﻿") for n in sorted(lines)]
+        (folder / "f.csv").write_text("\n".join(t for j, t in enumerate(text) if j == 0 or t.strip()) + "\n")
+        spark_types = spark.read.option("header", True).option("inferSchema", True).csv(str(folder)).schema
+        for field in spark_types.fields:
+            assert mine[(name, field.name.strip())] == field.dataType.simpleString(), (name, field.name)
