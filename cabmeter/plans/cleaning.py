@@ -1,8 +1,8 @@
 """Feature derivation, cleaning filters and distance quantile jobs.
 
-Reference SQL (DuckDB dialect, tables registered as views under their
-names) states what several jobs return; the test-suite compares the jobs
-with it.
+SQL constants below state, in the DuckDB dialect over tables registered as
+views under their names, what several jobs return; the test-suite compares
+the jobs with them.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from cabmeter.operators.quantiles import approx_quantile, exact_quantile
 from cabmeter.plans.common import RAW_COLS, features, one_row, raw_trips
 from cabmeter.spec import FEATURE_COLS
 
-# --- reference SQL -----------------------------------------------------------
+# --- expected results as SQL (DuckDB dialect) ----------------------------------
 
 # Raw trips with parsed pickup time, local calendar fields and distance.
 TRIP_DERIVATIONS_SQL = r"""
@@ -280,7 +280,7 @@ def distance_quantile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_row(spark, {"p99_km": value, "n": n}, "p99_km double, n bigint")
 
 
-def clean_with_reference_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_with_raw_sketch_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips with a distance cap taken approximately on raw rows before cleaning."""
     cap, _ = approx_quantile(haversine_distance(spark, data_dir), "distance_km", 0.99, 0.01)
     feats = features(spark, data_dir)

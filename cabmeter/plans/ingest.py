@@ -10,7 +10,7 @@ from cabmeter.session import new_run_dir
 from cabmeter.sources import read_trip_csv_lines
 from cabmeter.sources.csv_lines import data_line_counts, headers, infer_column_types, load_lines
 
-# --- reference SQL -----------------------------------------------------------
+# --- expected results as SQL (DuckDB dialect) ----------------------------------
 
 CSV_HEADER_VALIDATION_SQL = r"""
 WITH first AS (SELECT DISTINCT ON (file_name) file_name, line FROM trip_csv_lines WHERE line_no = 1),

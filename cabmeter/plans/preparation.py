@@ -47,7 +47,7 @@ def uniform_sql(purpose_sql: str, id_sql: str = "trip_id") -> str:
     )
 
 
-# --- reference SQL -----------------------------------------------------------
+# --- expected results as SQL (DuckDB dialect) ----------------------------------
 
 CLEAN_AND_SPLIT_TRIPS_SQL = f"""
 SELECT *, CASE WHEN {uniform_sql("'split'")} < 0.95 THEN 'train' ELSE 'valid' END AS split

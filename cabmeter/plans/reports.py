@@ -16,7 +16,7 @@ from cabmeter.operators.splits import TRAIN, VALID, random_split
 from cabmeter.plans.cleaning import TRIP_FEATURES_SQL, TRIP_RULE_FLAGS_SQL
 from cabmeter.plans.common import raw_trips
 
-# --- reference SQL -----------------------------------------------------------
+# --- expected results as SQL (DuckDB dialect) ----------------------------------
 
 STAGE_ROW_COUNTS_SQL = f"""
 WITH f AS ({TRIP_FEATURES_SQL}),

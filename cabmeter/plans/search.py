@@ -23,7 +23,7 @@ from cabmeter.tuning.tpe import propose
 
 DEFAULT_TRIALS = 3
 
-# --- reference SQL -----------------------------------------------------------
+# --- expected results as SQL (DuckDB dialect) ----------------------------------
 
 _DISTINCT_TRIALS_SQL = "SELECT DISTINCT ON (trial_id) * FROM tuning_trials"
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL matches it on the regular and the odd tables."""
+"""Every job that has expected-result SQL matches it on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ CASES = {
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name, which):
+def test_matches_expected_sql(spark, data_root, name, which):
     data_dir = str(data_root / which)
     job, sql = CASES[name]
     assert_same(job(spark, data_dir), duck(data_dir), sql)
