@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from cabmeter.plans.common import write_table
 from cabmeter.session import new_run_dir
 from cabmeter.sources import read_trip_csv_lines
-from cabmeter.sources.csv_lines import data_line_counts, headers, infer_column_types, load_lines
+from cabmeter.sources.csv_lines import (
+    check_lines,
+    data_line_counts,
+    headers,
+    infer_column_types,
+    load_lines,
+    split_outcomes,
+)
 
 # --- expected results as SQL (DuckDB dialect) ----------------------------------
 
@@ -44,11 +51,14 @@ def csv_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_trip_csv(spark: SparkSession, lines: DataFrame, run_dir: str):
-    """Load lines into typed trips, writing the trips and the quarantine as tables."""
-    good, quarantine = load_lines(lines)
-    write_table(good, f"{run_dir}/trips")
-    write_table(quarantine, f"{run_dir}/quarantine")
-    return spark.read.parquet(f"{run_dir}/trips"), spark.read.parquet(f"{run_dir}/quarantine")
+    """Load lines into typed trips and a quarantine, written in one pass.
+
+    The checked lines are written once, partitioned by outcome:
+    ``lines/outcome=loaded`` is the trips table and
+    ``lines/outcome=quarantined`` holds the malformed lines with a reason.
+    """
+    write_table(check_lines(lines), f"{run_dir}/lines", partition_by="outcome")
+    return split_outcomes(spark.read.parquet(f"{run_dir}/lines"))
 
 
 def trip_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

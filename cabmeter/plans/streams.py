@@ -9,6 +9,7 @@ table its sink holds at the end.  The same ``run_*`` functions of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabmeter.model.layout import load_model
 from cabmeter.plans.modeling import DEFAULT_MODEL_ID
@@ -57,7 +58,7 @@ def streaming_csv_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "streaming_csv_file_load")
     stream = jobs.read_stream(spark, table_path(data_dir, "trip_csv_lines"))
     jobs.run_csv_load(spark, stream, f"{run}/out", f"{run}/checkpoint")
-    trips = spark.read.parquet(f"{run}/out/trips")
+    trips = spark.read.parquet(f"{run}/out/checked").where(F.col("outcome") == "loaded")
     return trips.select(
         "file_name", "line_no", "key", "fare_amount", "pickup_datetime", "pickup_longitude", "pickup_latitude",
         "dropoff_longitude", "dropoff_latitude", "passenger_count",

@@ -84,22 +84,25 @@ def _field(fields: Column, position: Column) -> Column:
     return F.when(unquoted != "", unquoted)
 
 
-def load_lines(lines: DataFrame, header_rows: int | None = None):
-    """Return (typed rows, quarantined lines) of stored CSV lines.
+LOADED, QUARANTINED = "loaded", "quarantined"
+TYPED_COLUMNS = ("file_name", "line_no") + TRIP_CSV_COLUMNS
+QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "line")
 
-    Typed rows carry file_name, line_no and the eight trip columns; the
-    quarantine carries file_name, line_no, reason and the line text.
-    ``header_rows`` is the number of files with a header, if already known.
+
+def check_lines(lines: DataFrame, header_rows: int | None = None) -> DataFrame:
+    """Every data line once, typed where it can be, with ``outcome`` and ``reason``.
+
+    ``outcome`` is 'loaded' or 'quarantined'; writing this one frame
+    partitioned by outcome stores both the trips and the quarantine with a
+    single evaluation.  ``header_rows`` is the number of files with a header,
+    if already known.
     """
     unique = distinct_lines(lines)
     hdr = headers(lines).select(
         "file_name",
         "loadable",
         F.size("columns").alias("n_cols"),
-        *[
-            (F.array_position("columns", F.lit(c)).cast("int")).alias(f"pos_{c}")
-            for c in TRIP_CSV_COLUMNS
-        ],
+        *[(F.array_position("columns", F.lit(c)).cast("int")).alias(f"pos_{c}") for c in TRIP_CSV_COLUMNS],
     )
     n_headers = header_rows if header_rows is not None else hdr.count()
     if n_headers <= HEADER_BROADCAST_FILES:
@@ -126,17 +129,33 @@ def load_lines(lines: DataFrame, header_rows: int | None = None):
         .when(F.col("n_fields") != F.col("n_cols"), F.lit("field count differs from header"))
         .when(bad_type, F.lit("field not of its column type"))
     )
-    checked = typed.withColumn("reason", reason)
-    good = checked.where(F.col("reason").isNull()).select(
+    return typed.withColumn("reason", reason).select(
         "file_name",
         "line_no",
         F.col("raw_key").alias("key"),
         *[_typed(c) for c in TRIP_CSV_COLUMNS[1:]],
+        "reason",
+        "line",
+        F.when(F.col("reason").isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED)).alias("outcome"),
     )
-    quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+
+
+def split_outcomes(checked: DataFrame):
+    """(typed rows, quarantined lines) of a checked-lines frame or table."""
+    good = checked.where(F.col("outcome") == LOADED).select(*TYPED_COLUMNS)
+    quarantine = checked.where(F.col("outcome") == QUARANTINED).select(*QUARANTINE_COLUMNS)
     return good, quarantine
 
 
+def load_lines(lines: DataFrame, header_rows: int | None = None):
+    """Return (typed rows, quarantined lines) of stored CSV lines.
+
+    Typed rows carry file_name, line_no and the eight trip columns; the
+    quarantine carries file_name, line_no, reason and the line text.
+    """
+    return split_outcomes(check_lines(lines, header_rows))
+
+
 def _typed(c: str) -> Column:
     raw = F.col(f"raw_{c}")
     if c in DOUBLE_COLUMNS:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cabmeter.model.scoring import score
 from cabmeter.operators.cleaning import trip_features
 from cabmeter.operators.splits import TRAIN, random_split
-from cabmeter.sources.csv_lines import load_lines
+from cabmeter.sources.csv_lines import check_lines
 from cabmeter.spec import CONT_COLS, DEFAULT_RULES
 
 
@@ -151,7 +151,8 @@ def run_csv_load(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoin
     * the batch's lines are staged once as a table partition;
     * header lines are appended to a header table (one row per file);
     * data lines whose file's header is known are typed and appended to the
-      trips table (malformed ones to the quarantine table);
+      checked-lines table, with outcome 'loaded' or 'quarantined' and a
+      reason for the latter;
     * data lines of files without a header yet are parked as pending;
     * when a file's header arrives, its parked lines are loaded once.
 
@@ -162,7 +163,7 @@ def run_csv_load(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoin
     staged_path = f"{out_dir}/arrived"
     headers_path = f"{out_dir}/headers"
     pending_path = f"{out_dir}/pending"
-    trips_path, quarantine_path = f"{out_dir}/trips", f"{out_dir}/quarantine"
+    checked_path = f"{out_dir}/checked"
     replace = {"partitionOverwriteMode": "dynamic"}
 
     def write(df: DataFrame, path: str, batch_id: int) -> None:
@@ -186,9 +187,7 @@ def run_csv_load(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoin
         parked = read_stored(pending_path).where(F.col("batch") < batch_id).drop("batch")
         ready = ready.unionByName(parked.join(new_headers.select("file_name"), "file_name", "left_semi"))
         header_rows = read_stored(headers_path).where(F.col("batch") <= batch_id).drop("batch")
-        good, quarantine = load_lines(ready.unionByName(header_rows))
-        write(good, trips_path, batch_id)
-        write(quarantine, quarantine_path, batch_id)
+        write(check_lines(ready.unionByName(header_rows)), checked_path, batch_id)
 
     unique = stream.dropDuplicates(["file_name", "line_no"])
     writer = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)

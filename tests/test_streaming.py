@@ -96,7 +96,7 @@ def test_csv_stream_with_lines_in_any_order(spark, odd_dir, out):
         lambda s: jobs.run_csv_load(spark, s, f"{out}/tables", f"{out}/ckpt"),
         shuffle=True,
     )
-    got = spark.read.parquet(f"{out}/tables/trips").select(
+    got = spark.read.parquet(f"{out}/tables/checked").where("outcome = 'loaded'").select(
         "file_name", "line_no", "key", "fare_amount", "pickup_datetime", "pickup_longitude",
         "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "passenger_count",
     )
