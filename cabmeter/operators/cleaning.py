@@ -139,3 +139,15 @@ def fare_amount_filter(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
 def distance_filter(df: DataFrame, rules: CleaningRules = DEFAULT_RULES, cap_km=None) -> DataFrame:
     """Rows with distance_km at least the minimum, and at most ``cap_km`` if given."""
     return df.where(distance_passes(rules, cap_km))
+
+
+def with_trip_ids(df: DataFrame, key_col: str = "key") -> DataFrame:
+    """Give rows without a trip id a stable 64-bit one derived from their key.
+
+    The id is a hash of the key text, so it is the same on every read, under
+    any partitioning, and copies of a trip share it; a generated row number
+    would change from one evaluation to the next.
+    """
+    if "trip_id" in df.columns:
+        return df
+    return df.withColumn("trip_id", F.xxhash64(F.col(key_col)))

@@ -85,3 +85,17 @@ def csv_file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type a type-inferring CSV read would give each header column of each file."""
     return infer_column_types(read_trip_csv_lines(spark, data_dir))
+
+
+def csv_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and featurise the trips loaded from CSV drops.
+
+    Loaded rows get a stable id from their key, then pass the same rules as
+    stored trips; re-sent files load as the distinct files they are, so their
+    rows appear once per file.
+    """
+    from cabmeter.operators.cleaning import trip_features, with_trip_ids
+
+    run = new_run_dir(spark, "csv_trip_features")
+    trips, _ = load_trip_csv(spark, read_trip_csv_lines(spark, data_dir), run)
+    return trip_features(with_trip_ids(trips), extra_cols=("file_name", "key"))

@@ -93,3 +93,19 @@ def test_type_inference_agrees_with_the_csv_reader(spark, odd_dir, tmp_path):
         spark_types = spark.read.option("header", True).option("inferSchema", True).csv(str(folder)).schema
         for field in spark_types.fields:
             assert mine[(name, field.name.strip())] == field.dataType.simpleString(), (name, field.name)
+
+
+def test_csv_trips_get_stable_ids_and_clean_features(spark, odd_dir):
+    from cabmeter.operators.cleaning import with_trip_ids
+
+    loaded = ingest.trip_csv_load(spark, odd_dir)
+    a = {(r["file_name"], r["line_no"]): r["trip_id"] for r in with_trip_ids(loaded.repartition(1)).collect()}
+    b = {(r["file_name"], r["line_no"]): r["trip_id"] for r in with_trip_ids(loaded.repartition(5)).collect()}
+    assert a == b
+    by_key = {}
+    for r in with_trip_ids(loaded).select("key", "trip_id").collect():
+        by_key.setdefault(r["key"], set()).add(r["trip_id"])
+    assert all(len(ids) == 1 for ids in by_key.values())
+    feats = ingest.csv_trip_features(spark, odd_dir)
+    assert feats.where("distance_km < 0.01 OR fare_amount < 2.5 OR passenger_count > 6").count() == 0
+    assert 0 < feats.count() <= loaded.count()
