@@ -73,7 +73,8 @@ def csv_file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_trip_csv_lines(spark, data_dir)
     good, _ = load_lines(lines)
     loaded = good.groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded"))
-    counts = data_line_counts(lines).join(loaded, "file_name", "full_outer")
+    files = lines.select("file_name").distinct()
+    counts = files.join(data_line_counts(lines), "file_name", "left").join(loaded, "file_name", "left")
     return counts.select(
         "file_name",
         F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),

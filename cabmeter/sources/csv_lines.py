@@ -29,9 +29,11 @@ TRIP_CSV_COLUMNS = (
 DOUBLE_COLUMNS = ("fare_amount", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
 INT_COLUMNS = ("passenger_count",)
 
-# Text accepted as a double: a decimal number with optional exponent, or NaN / infinity.
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i)(nan|[+-]?inf(inity)?)$"
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# Text accepted as a double: a decimal number with optional exponent, or NaN /
+# infinity; as an int: an optionally signed run of digits.  White space left
+# inside quotes is allowed around the value.
+DOUBLE_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(inity)?))\s*$"
+INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 BOM = "﻿"
 
 HEADER_BROADCAST_FILES = 200_000

@@ -12,8 +12,8 @@ from cabmeter.plans import ingest
 
 COLS = ("key", "fare_amount", "pickup_datetime", "pickup_longitude", "pickup_latitude",
         "dropoff_longitude", "dropoff_latitude", "passenger_count")
-DOUBLE = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i:nan|[+-]?inf(inity)?)$")
-INT = re.compile(r"^[+-]?[0-9]+$")
+DOUBLE = re.compile(r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(inity)?))\s*$")
+INT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
 
 
 def brute_force_load(path: str):
@@ -109,3 +109,26 @@ def test_csv_trips_get_stable_ids_and_clean_features(spark, odd_dir):
     feats = ingest.csv_trip_features(spark, odd_dir)
     assert feats.where("distance_km < 0.01 OR fare_amount < 2.5 OR passenger_count > 6").count() == 0
     assert 0 < feats.count() <= loaded.count()
+
+
+def test_quoted_padding_header_only_files_and_summary(spark, tmp_path):
+    from cabmeter.sources.csv_lines import load_lines
+    from cabmeter.plans.ingest import csv_file_load_summary
+
+    header = "key,fare_amount,pickup_datetime,pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude,passenger_count"
+    # Made-up lines: a quoted padded latitude, a quoted fare, a bad count, and a header-only file.
+    rows = [
+        ("a.csv", 1, header), ("a.csv", 2, 'k1,"7.5",2012-01-08 03:30:00 UTC,-73.9," 40.7 ",-73.9,40.8,1'),
+        ("a.csv", 3, "k2,8.0,2012-01-08 03:31:00 UTC,-73.9,40.7,-73.9,40.8,two"),
+        ("b.csv", 1, header + "\r"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    good, bad = load_lines(lines)
+    got = good.collect()
+    assert [(r["key"], r["fare_amount"], r["pickup_latitude"]) for r in got] == [("k1", 7.5, 40.7)]
+    assert [r["reason"] for r in bad.collect()] == ["field not of its column type"]
+    folder = tmp_path / "d"
+    folder.mkdir()
+    lines.write.parquet(str(folder / "trip_csv_lines.parquet"))
+    summary = {r["file_name"]: (r["data_lines"], r["loaded"], r["malformed"]) for r in csv_file_load_summary(spark, str(folder)).collect()}
+    assert summary == {"a.csv": (2, 1, 1), "b.csv": (0, 0, 0)}
