@@ -26,13 +26,56 @@ from cabmeter.operators.cleaning import (
 )
 from cabmeter.operators.splits import TRAIN, VALID, with_seconds_count
 from cabmeter.operators.stats import collect_scaler
+from cabmeter.plans.cleaning import TRIP_RULE_FLAGS_SQL
 from cabmeter.plans.common import features, write_table
-from cabmeter.plans.preparation import Prepared, build_training_feed, prepare, split_trips
+from cabmeter.plans.preparation import CLEAN_AND_SPLIT_TRIPS_SQL, Prepared, build_training_feed, prepare, split_trips
 from cabmeter.session import new_run_dir
 from cabmeter.sources import read_fare_models, read_fare_requests
 from cabmeter.spec import CAT_COLS, COORD_COLS, DEFAULT_TRAINING, TrainingSettings
 
 DEFAULT_MODEL_ID = 101
+
+# --- expected results as SQL (DuckDB dialect) ----------------------------------
+
+# Embedding rows of model 101 (tables 24 x 12, 2 x 1 and 7 x 4), concatenated.
+EMBEDDING_LOOKUP_SQL = f"""
+WITH m AS (SELECT tensor, weights FROM fare_models WHERE model_id = 101),
+e AS (
+  SELECT (SELECT weights FROM m WHERE tensor = 'emb.0') AS e0,
+         (SELECT weights FROM m WHERE tensor = 'emb.1') AS e1,
+         (SELECT weights FROM m WHERE tensor = 'emb.2') AS e2
+)
+SELECT trip_id, split,
+       list_concat(list_concat(
+         CASE WHEN hour BETWEEN 0 AND 23 THEN e0[hour * 12 + 1 : hour * 12 + 12] ELSE list_transform(range(12), lambda x: 0.0) END,
+         CASE WHEN am_pm BETWEEN 0 AND 1 THEN e1[am_pm + 1 : am_pm + 1] ELSE [0.0] END),
+         CASE WHEN weekday BETWEEN 0 AND 6 THEN e2[weekday * 4 + 1 : weekday * 4 + 4] ELSE list_transform(range(4), lambda x: 0.0) END
+       ) AS embedded
+FROM ({CLEAN_AND_SPLIT_TRIPS_SQL}) s, e
+"""
+
+_REQUEST_FLAGS_SQL = TRIP_RULE_FLAGS_SQL.replace(
+    "FROM trip_records",
+    "FROM (SELECT DISTINCT ON (request_id) *, NULL::DOUBLE AS fare_amount FROM fare_requests)",
+)
+
+FARE_REQUEST_DOMAIN_REPORT_SQL = f"""
+WITH r AS (
+  SELECT *, (pickup_longitude IS NULL OR pickup_latitude IS NULL OR dropoff_longitude IS NULL
+             OR dropoff_latitude IS NULL OR passenger_count IS NULL) AS is_missing
+  FROM ({_REQUEST_FLAGS_SQL})
+), n AS (SELECT count(*) AS n FROM r)
+SELECT reason, requests, CASE WHEN n = 0 THEN NULL ELSE requests / n END AS share
+FROM (
+  SELECT 'timestamp' AS reason, count(*) FILTER (WHERE NOT ok_timestamp) AS requests FROM r
+  UNION ALL SELECT 'missing', count(*) FILTER (WHERE is_missing) FROM r
+  UNION ALL SELECT 'box', count(*) FILTER (WHERE NOT ok_box) FROM r
+  UNION ALL SELECT 'passengers', count(*) FILTER (WHERE NOT ok_passengers) FROM r
+  UNION ALL SELECT 'distance', count(*) FILTER (WHERE NOT ok_distance) FROM r
+  UNION ALL SELECT 'priced_in_domain',
+    count(*) FILTER (WHERE ok_timestamp AND NOT is_missing AND ok_box AND ok_passengers AND ok_distance) FROM r
+), n
+"""
 TRAINED_MODEL_ID = 1
 
 

@@ -171,6 +171,32 @@ SELECT epoch::INT AS epoch, trip_id,
 FROM f, e
 """
 
+MODEL_INPUT_ARRAYS_SQL = f"""
+SELECT trip_id, split, [hour, am_pm, weekday]::BIGINT[] AS cats,
+       [{", ".join(f"({c} - m_{c}) / s_{c}" for c in CONT_COLS)}]::DOUBLE[] AS conts,
+       fare_amount AS y
+FROM ({CLEAN_AND_SPLIT_TRIPS_SQL}) s, ({_STATS_WIDE_SQL}) st
+"""
+
+TRAINING_FEED_SQL = f"""
+WITH a AS ({MODEL_INPUT_ARRAYS_SQL}),
+t AS (SELECT * FROM a WHERE split = 'train'),
+k AS (SELECT ceil(count(*) / 1000000.0)::INT AS k FROM t),
+sh AS (SELECT t.*, (((trip_id % k) + k) % k)::INT AS shard FROM t, k)
+SELECT trip_id, shard,
+       floor((row_number() OVER (PARTITION BY shard ORDER BY trip_id) - 1) / 32768)::INT AS batch_id,
+       cats, conts, y
+FROM sh
+"""
+
+PREPARE_TRAINING_DATA_SQL = f"""
+WITH s AS ({CLEAN_AND_SPLIT_TRIPS_SQL})
+SELECT 'train' AS stage, (SELECT count(*) FROM s WHERE split = 'train') AS row_count
+UNION ALL SELECT 'valid', (SELECT count(*) FROM s WHERE split = 'valid')
+UNION ALL SELECT 'stats', 6::BIGINT
+UNION ALL SELECT 'sample', (SELECT count(*) FROM ({TUNING_SAMPLE_SQL}))
+"""
+
 # --- reusable preparation step -----------------------------------------------
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.model.layout import load_model
+from cabmeter.plans.cleaning import FARE_BY_WEEKDAY_HOUR_SQL, TRIP_FEATURES_SQL
+from cabmeter.plans.preparation import SCALING_STATISTICS_SQL
 from cabmeter.plans.modeling import DEFAULT_MODEL_ID
 from cabmeter.session import new_run_dir
 from cabmeter.sources import read_fare_models
@@ -19,6 +21,12 @@ from cabmeter.sources.tables import table_path
 from cabmeter.spec import FEATURE_COLS
 from cabmeter.streaming import jobs
 
+# Once every row has been read, each stream holds exactly its batch job's
+# result, so the batch jobs' SQL states the streams' expected results.
+STREAMING_TRIP_FEATURES_SQL = TRIP_FEATURES_SQL
+STREAMING_FARE_BY_WEEKDAY_HOUR_SQL = FARE_BY_WEEKDAY_HOUR_SQL
+STREAMING_SCALING_STATISTICS_SQL = SCALING_STATISTICS_SQL
+
 
 def streaming_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of trips cleaned as they arrive, appended to a table."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabmeter.plans import cleaning, ingest, preparation, reports, search
+from cabmeter.plans import cleaning, ingest, modeling, preparation, reports, search, streams
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -47,6 +47,14 @@ CASES = {
     "csv_header_validation": (ingest.csv_header_validation, ingest.CSV_HEADER_VALIDATION_SQL),
     "monthly_fare_trend": (reports.monthly_fare_trend, reports.MONTHLY_FARE_TREND_SQL),
     "arrival_delay_report": (reports.arrival_delay_report, reports.ARRIVAL_DELAY_REPORT_SQL),
+    "model_input_arrays": (preparation.model_input_arrays, preparation.MODEL_INPUT_ARRAYS_SQL),
+    "training_feed": (preparation.training_feed, preparation.TRAINING_FEED_SQL),
+    "prepare_training_data": (preparation.prepare_training_data, preparation.PREPARE_TRAINING_DATA_SQL),
+    "embedding_lookup": (modeling.embedding_lookup, modeling.EMBEDDING_LOOKUP_SQL),
+    "fare_request_domain_report": (modeling.fare_request_domain_report, modeling.FARE_REQUEST_DOMAIN_REPORT_SQL),
+    "streaming_trip_features": (streams.streaming_trip_features, streams.STREAMING_TRIP_FEATURES_SQL),
+    "streaming_fare_by_weekday_hour": (streams.streaming_fare_by_weekday_hour, streams.STREAMING_FARE_BY_WEEKDAY_HOUR_SQL),
+    "streaming_scaling_statistics": (streams.streaming_scaling_statistics, streams.STREAMING_SCALING_STATISTICS_SQL),
 }
 
 
