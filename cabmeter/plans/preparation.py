@@ -197,6 +197,25 @@ UNION ALL SELECT 'stats', 6::BIGINT
 UNION ALL SELECT 'sample', (SELECT count(*) FROM ({TUNING_SAMPLE_SQL}))
 """
 
+_SAMPLE_STATS_SQL = _STATS_WIDE_SQL
+
+TUNING_FEED_SQL = f"""
+WITH h AS ({TUNING_HOLDOUT_SPLIT_SQL}), st AS ({_SAMPLE_STATS_SQL}),
+a AS (
+  SELECT trip_id, holdout, [hour, am_pm, weekday]::BIGINT[] AS cats,
+         [{", ".join(f"({c} - m_{c}) / s_{c}" for c in CONT_COLS)}]::DOUBLE[] AS conts,
+         fare_amount AS y
+  FROM h, st
+),
+e AS (SELECT * FROM range(1, 4) r(epoch))
+SELECT trip_id, holdout, epoch::INT AS epoch,
+       floor((row_number() OVER (PARTITION BY epoch ORDER BY {uniform_sql("'batch:' || epoch::VARCHAR")}, trip_id) - 1) / 4096)::INT AS batch_id,
+       cats, conts, y
+FROM a, e WHERE holdout = 'fit'
+UNION ALL
+SELECT trip_id, holdout, NULL::INT, NULL::INT, cats, conts, y FROM a WHERE holdout = 'check'
+"""
+
 # --- reusable preparation step -----------------------------------------------
 
 

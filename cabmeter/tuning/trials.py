@@ -22,6 +22,8 @@ from cabmeter.session import ship_code
 from cabmeter.tuning.space import layers_of
 
 FINAL_LR_MULTIPLIER = 8.0
+_CAT_FLAT = ("cat_0", "cat_1", "cat_2")
+_CONT_FLAT = tuple(f"cont_{i}" for i in range(6))
 
 
 def finite(c) -> F.Column:
@@ -117,8 +119,8 @@ def _run_trial(configs: dict, epochs: int, seed: int):
         result = {"trial_id": trial_id, "fit_rows": n_fit, "check_rows": len(check), "rmse": float("nan"), "status": "fail"}
         if n_fit == 0 or len(check) == 0:
             return pd.DataFrame([result])
-        cats = np.stack(fit["cats"].to_numpy()).astype(np.int64)
-        conts = np.stack(fit["conts"].to_numpy()).astype(np.float64)
+        cats = fit[list(_CAT_FLAT)].to_numpy(dtype=np.int64)
+        conts = fit[list(_CONT_FLAT)].to_numpy(dtype=np.float64)
         y = fit["y"].to_numpy(dtype=np.float64)
         epoch = fit["epoch"].to_numpy()
         batch = fit["batch_id"].to_numpy()
@@ -144,8 +146,8 @@ def _run_trial(configs: dict, epochs: int, seed: int):
         if ok:
             pred = predict(
                 params,
-                np.stack(check["cats"].to_numpy()).astype(np.int64),
-                np.stack(check["conts"].to_numpy()).astype(np.float64),
+                check[list(_CAT_FLAT)].to_numpy(dtype=np.int64),
+                check[list(_CONT_FLAT)].to_numpy(dtype=np.float64),
             )
             err = pred - check["y"].to_numpy(dtype=np.float64)
             rmse = float(np.sqrt(np.mean(err * err)))
@@ -167,7 +169,14 @@ def evaluate_trials(feed: DataFrame, configs: dict, epochs: int = 3, seed: int =
     """
     ship_code()
     ids = sorted(configs)
-    repeated = feed.withColumn("trial_id", F.explode(F.array(*[F.lit(int(t)).cast("bigint") for t in ids])))
+    # Arrays become plain numeric columns, which reach pandas column by
+    # column instead of as per-row objects.
+    flat = feed.select(
+        "trip_id", "holdout", "epoch", "batch_id", "y",
+        *[F.col("cats")[i].alias(c) for i, c in enumerate(_CAT_FLAT)],
+        *[F.col("conts")[i].alias(c) for i, c in enumerate(_CONT_FLAT)],
+    )
+    repeated = flat.withColumn("trial_id", F.explode(F.array(*[F.lit(int(t)).cast("bigint") for t in ids])))
     return (
         repeated.repartition(len(ids), "trial_id")
         .groupBy("trial_id")

@@ -49,6 +49,7 @@ CASES = {
     "arrival_delay_report": (reports.arrival_delay_report, reports.ARRIVAL_DELAY_REPORT_SQL),
     "model_input_arrays": (preparation.model_input_arrays, preparation.MODEL_INPUT_ARRAYS_SQL),
     "training_feed": (preparation.training_feed, preparation.TRAINING_FEED_SQL),
+    "tuning_feed": (preparation.tuning_feed, preparation.TUNING_FEED_SQL),
     "prepare_training_data": (preparation.prepare_training_data, preparation.PREPARE_TRAINING_DATA_SQL),
     "embedding_lookup": (modeling.embedding_lookup, modeling.EMBEDDING_LOOKUP_SQL),
     "fare_request_domain_report": (modeling.fare_request_domain_report, modeling.FARE_REQUEST_DOMAIN_REPORT_SQL),

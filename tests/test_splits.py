@@ -105,3 +105,36 @@ def test_statistics_floor_and_sizes(spark):
     wide = spark.createDataFrame([(199, 0, 0)], "hour int, am_pm int, weekday int")
     assert {r["feature"]: r["width"] for r in embedding_sizes(wide).collect()}["hour"] == 50
     assert embedding_sizes(wide.where("false")).count() == 0
+
+
+def test_approximate_chronological_split_laws(spark, sf001):
+    import math
+
+    from cabmeter.plans.preparation import chronological_split_approx
+
+    rows = chronological_split_approx(spark, sf001).select("seconds_count", "split").collect()
+    secs = sorted(r[0] for r in rows)
+    n = len(secs)
+    lo_v, hi_v = secs[math.ceil(0.94 * n) - 1], secs[math.ceil(0.96 * n) - 1]
+    side = {}
+    for s, split in rows:
+        if s < lo_v:
+            assert split == "train"
+        if s >= hi_v:
+            assert split == "valid"
+        side.setdefault(s, set()).add(split)
+    assert all(len(v) == 1 for v in side.values())
+
+
+def test_reference_cap_rank_tolerance(spark, sf001):
+    import math
+
+    from cabmeter.plans.cleaning import distance_quantile_approx, haversine_distance
+
+    row = distance_quantile_approx(spark, sf001).first()
+    xs = sorted(r["distance_km"] for r in haversine_distance(spark, sf001).collect() if r["distance_km"] is not None and not math.isnan(r["distance_km"]))
+    assert row["n"] == len(xs)
+    first = sum(1 for x in xs if x < row["p99_km"]) + 1
+    last = sum(1 for x in xs if x <= row["p99_km"])
+    target = math.ceil(0.99 * len(xs))
+    assert any(abs(r - target) <= 0.01 * len(xs) for r in range(first, last + 1))
