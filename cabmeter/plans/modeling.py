@@ -10,12 +10,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions import smooth_l1
 from cabmeter.model.layout import load_model, save_model, validate_models
 from cabmeter.model.scoring import score, score_many
+from cabmeter.operators.pricing import price_requests
 from cabmeter.model.training import FitConfig, fit
 from cabmeter.operators.cleaning import (
     box_passes,
@@ -180,17 +183,6 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_derivations(requests)
 
 
-def request_domain(df: DataFrame) -> Column:
-    """True when a request passes every cleaning rule except the fare rule."""
-    return timestamp_passes() & box_passes() & passengers_pass() & distance_passes()
-
-
-def price_requests(derived: DataFrame, params: dict) -> DataFrame:
-    """(request_id, in_domain, prediction) for derived request rows."""
-    flagged = derived.withColumn("in_domain", request_domain(derived))
-    return score(flagged, params, keep=("request_id", "in_domain"))
-
-
 def fare_request_scoring(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Price each distinct request with a saved model; write predictions keyed by request_id."""
     params = load_model(read_fare_models(spark, data_dir), model_id)
@@ -259,8 +251,6 @@ def train_and_evaluate(
     # shuffled again.  Its lineage starts at the written training table.
     feed, k = build_training_feed(train, means, sds, prepared.train_rows, settings)
     params, history = fit(spark, feed, k, config, train_mean, f"{prepared.run_dir}/fit", grouped_by_shard=True)
-    import numpy as np
-
     params["scaler.mean"] = np.asarray(means, dtype=np.float64)
     params["scaler.stddev"] = np.asarray(sds, dtype=np.float64)
     model_path = f"{prepared.run_dir}/model"

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.model.scoring import score
+from cabmeter.operators.cleaning import with_derivations
+from cabmeter.operators.pricing import price_requests
 from cabmeter.operators.cleaning import trip_features
 from cabmeter.operators.splits import TRAIN, random_split
 from cabmeter.sources.csv_lines import check_lines
@@ -127,9 +128,6 @@ def run_request_scoring(stream: DataFrame, params: dict, sink: str, checkpoint:
     Seen request ids are kept in the streaming deduplication state, spread
     over the state store's partitions by id.
     """
-    from cabmeter.plans.modeling import price_requests
-    from cabmeter.operators.cleaning import with_derivations
-
     unique = stream.dropDuplicates(["request_id"])
     priced = price_requests(with_derivations(unique), params)
     writer = (

@@ -7,7 +7,6 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cabmeter.model import network as nw
 from cabmeter.model.layout import load_model, model_rows, save_model, validate_models, MODEL_TABLE_DDL
