@@ -57,11 +57,90 @@ SELECT trip_id, split,
 FROM ({CLEAN_AND_SPLIT_TRIPS_SQL}) s, e
 """
 
+def one_layer_scoring_sql(rows_sql: str, keep: str, model_id: int = 101) -> str:
+    """DuckDB text scoring ``rows_sql`` with a saved model that has one hidden layer.
+
+    ``rows_sql`` must yield hour, am_pm, weekday and the six raw continuous
+    columns; ``keep`` lists the columns to carry through.  The prediction is
+    NULL when any feature is NULL.
+    """
+    tensors = {
+        "mean": "scaler.mean", "sd": "scaler.stddev", "crm": "bn_cont.running_mean",
+        "crv": "bn_cont.running_var", "cw": "bn_cont.weight", "cb": "bn_cont.bias",
+        "e0": "emb.0", "e1": "emb.1", "e2": "emb.2", "w0": "layers.0.weight", "b0": "layers.0.bias",
+        "rm0": "layers.0.bn.running_mean", "rv0": "layers.0.bn.running_var", "g0": "layers.0.bn.weight",
+        "be0": "layers.0.bn.bias", "wo": "out.weight", "bo": "out.bias",
+    }
+    params = ",\n    ".join(f"(SELECT weights FROM m WHERE tensor = '{t}') AS {a}" for a, t in tensors.items())
+    conts = "[pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude, passenger_count::DOUBLE, distance_km]"
+    return f"""
+WITH m AS (SELECT tensor, weights FROM fare_models WHERE model_id = {model_id}),
+p AS (SELECT
+    {params}),
+r AS (SELECT * FROM ({rows_sql})),
+v AS (
+  SELECT {keep},
+         hour IS NULL OR am_pm IS NULL OR weekday IS NULL OR pickup_latitude IS NULL OR pickup_longitude IS NULL
+           OR dropoff_latitude IS NULL OR dropoff_longitude IS NULL OR passenger_count IS NULL
+           OR distance_km IS NULL AS missing,
+         list_concat(list_concat(list_concat(
+           CASE WHEN hour BETWEEN 0 AND 23 THEN e0[hour * 12 + 1 : hour * 12 + 12] ELSE list_transform(range(12), lambda x: 0.0) END,
+           CASE WHEN am_pm BETWEEN 0 AND 1 THEN e1[am_pm + 1 : am_pm + 1] ELSE [0.0] END),
+           CASE WHEN weekday BETWEEN 0 AND 6 THEN e2[weekday * 4 + 1 : weekday * 4 + 4] ELSE list_transform(range(4), lambda x: 0.0) END),
+           list_transform(range(6), lambda i: ((({conts}[i + 1] - mean[i + 1]) / greatest(sd[i + 1], 1e-5)) - crm[i + 1])
+                                                / sqrt(crv[i + 1] + 1e-5) * cw[i + 1] + cb[i + 1])) AS v,
+         w0, b0, rm0, rv0, g0, be0, wo, bo
+  FROM r, p
+),
+h AS (
+  SELECT *, list_transform(range(len(b0)), lambda j:
+           (greatest(0, list_sum(list_transform(range(len(v)), lambda i: w0[j * len(v) + i + 1] * v[i + 1])) + b0[j + 1])
+            - rm0[j + 1]) / sqrt(rv0[j + 1] + 1e-5) * g0[j + 1] + be0[j + 1]) AS h
+  FROM v
+)
+SELECT {keep},
+       CASE WHEN missing THEN NULL ELSE list_sum(list_transform(range(len(h)), lambda j: wo[j + 1] * h[j + 1])) + bo[1] END AS prediction
+FROM h
+"""
+
+
 _REQUEST_FLAGS_SQL = TRIP_RULE_FLAGS_SQL.replace(
     "FROM trip_records",
     "FROM (SELECT DISTINCT ON (request_id) *, NULL::DOUBLE AS fare_amount FROM fare_requests)",
 )
 
+FARE_MODEL_SCORING_SQL = one_layer_scoring_sql(
+    f"SELECT * FROM ({CLEAN_AND_SPLIT_TRIPS_SQL}) WHERE split = 'valid'", "trip_id, fare_amount"
+)
+
+RESIDUALS_BY_HOUR_SQL = f"""
+SELECT hour, count(*) AS n_rows, avg(prediction - fare_amount) AS mean_error,
+       sqrt(avg((prediction - fare_amount) * (prediction - fare_amount))) AS rmse
+FROM ({one_layer_scoring_sql(f"SELECT * FROM ({CLEAN_AND_SPLIT_TRIPS_SQL}) WHERE split = 'valid'", "hour, fare_amount")})
+GROUP BY hour
+"""
+
+RESIDUALS_BY_DISTANCE_BAND_SQL = f"""
+SELECT band_no::INT AS band_no, ([0.0, 1.0, 2.0, 5.0, 10.0, 20.0]::DOUBLE[])[band_no + 1] AS lower_km,
+       ([1.0, 2.0, 5.0, 10.0, 20.0, 'Infinity'::DOUBLE]::DOUBLE[])[band_no + 1] AS upper_km,
+       count(*) AS n_rows, avg(prediction - fare_amount) AS mean_error,
+       sqrt(avg((prediction - fare_amount) * (prediction - fare_amount))) AS rmse
+FROM (
+  SELECT *, CASE WHEN distance_km < 1 THEN 0 WHEN distance_km < 2 THEN 1 WHEN distance_km < 5 THEN 2
+                 WHEN distance_km < 10 THEN 3 WHEN distance_km < 20 THEN 4 ELSE 5 END AS band_no
+  FROM ({one_layer_scoring_sql(f"SELECT * FROM ({CLEAN_AND_SPLIT_TRIPS_SQL}) WHERE split = 'valid'", "distance_km, fare_amount")})
+) GROUP BY band_no
+"""
+
+FARE_REQUEST_SCORING_SQL = one_layer_scoring_sql(
+    f"""SELECT *, ok_timestamp AND ok_box AND ok_passengers AND ok_distance AS in_domain
+        FROM ({TRIP_RULE_FLAGS_SQL.replace(
+            "FROM trip_records",
+            "FROM (SELECT DISTINCT ON (request_id) *, NULL::DOUBLE AS fare_amount FROM fare_requests)",
+        )})""",
+    "request_id, in_domain",
+)
+
 FARE_REQUEST_DOMAIN_REPORT_SQL = f"""
 WITH r AS (
   SELECT *, (pickup_longitude IS NULL OR pickup_latitude IS NULL OR dropoff_longitude IS NULL

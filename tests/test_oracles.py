@@ -53,6 +53,11 @@ CASES = {
     "prepare_training_data": (preparation.prepare_training_data, preparation.PREPARE_TRAINING_DATA_SQL),
     "embedding_lookup": (modeling.embedding_lookup, modeling.EMBEDDING_LOOKUP_SQL),
     "fare_request_domain_report": (modeling.fare_request_domain_report, modeling.FARE_REQUEST_DOMAIN_REPORT_SQL),
+    "fare_model_scoring": (modeling.fare_model_scoring, modeling.FARE_MODEL_SCORING_SQL),
+    "residuals_by_hour": (modeling.residuals_by_hour, modeling.RESIDUALS_BY_HOUR_SQL),
+    "residuals_by_distance_band": (modeling.residuals_by_distance_band, modeling.RESIDUALS_BY_DISTANCE_BAND_SQL),
+    "fare_request_scoring": (modeling.fare_request_scoring, modeling.FARE_REQUEST_SCORING_SQL),
+    "streaming_request_scoring": (streams.streaming_request_scoring, streams.STREAMING_REQUEST_SCORING_SQL),
     "streaming_trip_features": (streams.streaming_trip_features, streams.STREAMING_TRIP_FEATURES_SQL),
     "streaming_fare_by_weekday_hour": (streams.streaming_fare_by_weekday_hour, streams.STREAMING_FARE_BY_WEEKDAY_HOUR_SQL),
     "streaming_scaling_statistics": (streams.streaming_scaling_statistics, streams.STREAMING_SCALING_STATISTICS_SQL),
