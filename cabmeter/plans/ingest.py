@@ -10,6 +10,7 @@ from cabmeter.operators.cleaning import trip_features, with_trip_ids
 from cabmeter.plans.common import write_table
 from cabmeter.session import new_run_dir
 from cabmeter.sources import read_trip_csv_lines
+from cabmeter.sources.csv_lines import TRIP_CSV_COLUMNS as TRIP_CSV_NAMES
 from cabmeter.sources.csv_lines import (
     check_lines,
     data_line_counts,
@@ -44,6 +45,60 @@ SELECT file_name, columns, bom, crlf,
 FROM h
 """
 
+_NUMBER_RE = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(inity)?))\s*$"
+_INT_RE = r"^\s*[+-]?[0-9]+\s*$"
+
+# Every well-formed data line of every file, typed by its own header.
+TRIP_CSV_LOAD_SQL = rf"""
+WITH l AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM trip_csv_lines),
+h AS (
+  SELECT file_name,
+         list_transform(string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), ''), ','),
+                        lambda x: trim(x)) AS cols
+  FROM l WHERE line_no = 1
+),
+hv AS (
+  SELECT *, len(cols) AS n_cols,
+    {" AND ".join(f"len(list_filter(cols, lambda x: x = '{c}')) = 1" for c in TRIP_CSV_NAMES)} AS loadable
+  FROM h
+),
+d AS (
+  SELECT l.file_name, l.line_no, string_split(regexp_replace(l.line, '\r$', ''), ',') AS fields
+  FROM l WHERE l.line_no > 1 AND regexp_replace(l.line, '\r$', '') <> ''
+),
+raw AS (
+  SELECT d.file_name, d.line_no,
+    {", ".join(f"nullif(regexp_replace(trim(fields[list_position(cols, '{c}')]), '^\"(.*)\"$', '\\1'), '') AS r_{c}" for c in TRIP_CSV_NAMES)}
+  FROM d JOIN hv USING (file_name)
+  WHERE hv.loadable AND len(d.fields) = hv.n_cols
+)
+SELECT file_name, line_no, r_key AS key,
+  {", ".join(
+      f"TRY_CAST(r_{c} AS INTEGER) AS {c}" if c == "passenger_count"
+      else (f"r_{c} AS {c}" if c == "pickup_datetime" else f"TRY_CAST(r_{c} AS DOUBLE) AS {c}")
+      for c in TRIP_CSV_NAMES[1:]
+  )}
+FROM raw
+WHERE {" AND ".join(
+    f"(r_{c} IS NULL OR (regexp_full_match(r_{c}, '{_INT_RE}') AND TRY_CAST(r_{c} AS INTEGER) IS NOT NULL))"
+    if c == "passenger_count" else f"(r_{c} IS NULL OR regexp_full_match(r_{c}, '{_NUMBER_RE}'))"
+    for c in TRIP_CSV_NAMES if c not in ("key", "pickup_datetime")
+)}
+"""
+
+CSV_FILE_LOAD_SUMMARY_SQL = rf"""
+WITH l AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM trip_csv_lines),
+files AS (SELECT DISTINCT file_name FROM trip_csv_lines),
+data AS (
+  SELECT file_name, count(*) AS data_lines FROM l
+  WHERE line_no > 1 AND regexp_replace(line, '\r$', '') <> '' GROUP BY file_name
+),
+loaded AS (SELECT file_name, count(*) AS loaded FROM ({TRIP_CSV_LOAD_SQL}) GROUP BY file_name)
+SELECT files.file_name, coalesce(data_lines, 0) AS data_lines, coalesce(loaded, 0) AS loaded,
+       coalesce(data_lines, 0) - coalesce(loaded, 0) AS malformed
+FROM files LEFT JOIN data USING (file_name) LEFT JOIN loaded USING (file_name)
+"""
+
 # --- jobs --------------------------------------------------------------------
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cabmeter.model.layout import load_model
 from cabmeter.plans.cleaning import FARE_BY_WEEKDAY_HOUR_SQL, TRIP_FEATURES_SQL
 from cabmeter.plans.preparation import SCALING_STATISTICS_SQL
+from cabmeter.plans.ingest import TRIP_CSV_LOAD_SQL
 from cabmeter.plans.modeling import DEFAULT_MODEL_ID, FARE_REQUEST_SCORING_SQL
 from cabmeter.session import new_run_dir
 from cabmeter.sources import read_fare_models
@@ -27,6 +28,7 @@ STREAMING_TRIP_FEATURES_SQL = TRIP_FEATURES_SQL
 STREAMING_FARE_BY_WEEKDAY_HOUR_SQL = FARE_BY_WEEKDAY_HOUR_SQL
 STREAMING_SCALING_STATISTICS_SQL = SCALING_STATISTICS_SQL
 STREAMING_REQUEST_SCORING_SQL = FARE_REQUEST_SCORING_SQL
+STREAMING_CSV_FILE_LOAD_SQL = TRIP_CSV_LOAD_SQL
 
 
 def streaming_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,9 @@ CASES = {
     "trial_history_summary": (search.trial_history_summary, search.TRIAL_HISTORY_SUMMARY_SQL),
     "resolve_trial_architecture": (search.resolve_trial_architecture, search.RESOLVE_TRIAL_ARCHITECTURE_SQL),
     "csv_header_validation": (ingest.csv_header_validation, ingest.CSV_HEADER_VALIDATION_SQL),
+    "trip_csv_load": (ingest.trip_csv_load, ingest.TRIP_CSV_LOAD_SQL),
+    "csv_file_load_summary": (ingest.csv_file_load_summary, ingest.CSV_FILE_LOAD_SUMMARY_SQL),
+    "streaming_csv_file_load": (streams.streaming_csv_file_load, streams.STREAMING_CSV_FILE_LOAD_SQL),
     "monthly_fare_trend": (reports.monthly_fare_trend, reports.MONTHLY_FARE_TREND_SQL),
     "arrival_delay_report": (reports.arrival_delay_report, reports.ARRIVAL_DELAY_REPORT_SQL),
     "model_input_arrays": (preparation.model_input_arrays, preparation.MODEL_INPUT_ARRAYS_SQL),
