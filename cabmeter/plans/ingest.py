@@ -114,8 +114,7 @@ def load_trip_csv(spark: SparkSession, lines: DataFrame, run_dir: str):
     ``lines/outcome=loaded`` is the trips table and
     ``lines/outcome=quarantined`` holds the malformed lines with a reason.
     """
-    write_table(check_lines(lines), f"{run_dir}/lines", partition_by="outcome")
-    return split_outcomes(spark.read.parquet(f"{run_dir}/lines"))
+    return split_outcomes(write_table(check_lines(lines), f"{run_dir}/lines", partition_by="outcome"))
 
 
 def trip_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,14 @@ from cabmeter.operators.splits import TRAIN, VALID, with_seconds_count
 from cabmeter.operators.stats import collect_scaler
 from cabmeter.plans.cleaning import TRIP_RULE_FLAGS_SQL
 from cabmeter.plans.common import features, write_table
-from cabmeter.plans.preparation import CLEAN_AND_SPLIT_TRIPS_SQL, Prepared, build_training_feed, prepare, split_trips
+from cabmeter.plans.preparation import (
+    CLEAN_AND_SPLIT_TRIPS_SQL,
+    Prepared,
+    build_training_feed,
+    prepare,
+    read_trips,
+    split_trips,
+)
 from cabmeter.session import new_run_dir
 from cabmeter.sources import read_fare_models, read_fare_requests
 from cabmeter.spec import CAT_COLS, COORD_COLS, DEFAULT_TRAINING, TrainingSettings
@@ -267,8 +274,7 @@ def fare_request_scoring(spark: SparkSession, data_dir: str, model_id: int = DEF
     params = load_model(read_fare_models(spark, data_dir), model_id)
     priced = price_requests(_requests(spark, data_dir), params)
     run = new_run_dir(spark, "fare_request_scoring")
-    write_table(priced.sortWithinPartitions("request_id"), f"{run}/predictions")
-    return spark.read.parquet(f"{run}/predictions")
+    return write_table(priced.sortWithinPartitions("request_id"), f"{run}/predictions")
 
 
 def fare_request_domain_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +323,7 @@ def train_and_evaluate(
     settings: TrainingSettings = DEFAULT_TRAINING,
 ) -> TrainResult:
     """Fit on the written training side, save the model with its scaler, and score validation rows."""
-    trips = spark.read.parquet(prepared.trips_path)
+    trips = read_trips(spark, prepared)
     train = trips.where(F.col("split") == TRAIN).drop("split")
     valid = trips.where(F.col("split") == VALID).drop("split")
     if prepared.train_rows == 0:

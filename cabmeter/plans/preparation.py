@@ -8,10 +8,12 @@ The other jobs here expose each preparation step on its own.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabmeter.operators.batching import assign_shards, consecutive_batches, epoch_batches, shard_count
 from cabmeter.operators.splits import (
@@ -34,7 +36,7 @@ from cabmeter.operators.stats import (
 )
 from cabmeter.functions import smooth_l1
 from cabmeter.plans.cleaning import TRIP_FEATURES_SQL, TRIP_RULE_FLAGS_SQL
-from cabmeter.plans.common import features, write_table
+from cabmeter.plans.common import features, read_written, write_table
 from cabmeter.session import new_run_dir
 from cabmeter.spec import CAT_COLS, CONT_COLS, DEFAULT_TRAINING, FEATURE_COLS, TrainingSettings
 
@@ -225,6 +227,7 @@ class Prepared:
 
     run_dir: str
     trips_path: str
+    trips_schema: str
     stats_path: str
     sample_path: str
     train_rows: int
@@ -249,7 +252,7 @@ def publish_views(spark: SparkSession, prepared: Prepared) -> dict:
 
     Later steps in the same session can read them with ``spark.table(name)``.
     """
-    trips = spark.read.parquet(prepared.trips_path)
+    trips = read_trips(spark, prepared)
     trips.where(F.col("split") == TRAIN).drop("split").createOrReplaceTempView(STAGE_VIEWS["train"])
     trips.where(F.col("split") == VALID).drop("split").createOrReplaceTempView(STAGE_VIEWS["valid"])
     spark.read.parquet(prepared.stats_path).createOrReplaceTempView(STAGE_VIEWS["stats"])
@@ -264,10 +267,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def read_trips(spark: SparkSession, prepared: Prepared) -> DataFrame:
+    """The written split (feature columns and ``split``)."""
+    return read_written(spark, prepared.trips_path, T.StructType.fromJson(json.loads(prepared.trips_schema)))
+
+
 def read_side(spark: SparkSession, prepared: Prepared, side: str) -> DataFrame:
     """Read one side of the written split, with the ``split`` column restored."""
-    df = spark.read.parquet(prepared.trips_path)
-    return df.where(F.col("split") == side)
+    return read_trips(spark, prepared).where(F.col("split") == side)
 
 
 def prepare(
@@ -287,14 +294,13 @@ def prepare(
         # feature_rows must carry seconds_count; the threshold needs its own
         # passes, so the rows are staged once and both passes read the copy.
         staged = f"{run_dir}/features"
-        write_table(feature_rows, staged)
-        split, _ = chronological_split(spark.read.parquet(staged), settings.train_fraction, exact=True)
+        staged_rows = write_table(feature_rows, staged)
+        split, _ = chronological_split(staged_rows, settings.train_fraction, exact=True)
         split = split.drop("seconds_count")
     else:
         split = random_split(feature_rows, settings.train_fraction)
     trips_path = f"{run_dir}/trips"
-    write_table(split, trips_path, partition_by="split")
-    trips = spark.read.parquet(trips_path)
+    trips = write_table(split, trips_path, partition_by="split")
     counts = {r["split"]: r["n"] for r in trips.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     train_rows, valid_rows = int(counts.get(TRAIN, 0)), int(counts.get(VALID, 0))
     train = trips.where(F.col("split") == TRAIN).drop("split")
@@ -306,7 +312,9 @@ def prepare(
     if with_sample:
         write_table(capped_sample(train, train_rows, settings.tuning_rows), sample_path)
         sample_rows = spark.read.parquet(sample_path).count()
-    return Prepared(run_dir, trips_path, stats_path, sample_path, train_rows, valid_rows, sample_rows)
+    return Prepared(
+        run_dir, trips_path, trips.schema.json(), stats_path, sample_path, train_rows, valid_rows, sample_rows
+    )
 
 
 # --- jobs --------------------------------------------------------------------
@@ -328,17 +336,15 @@ def clean_and_split_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     ``split=valid`` are the two side tables) and returns it read back.
     """
     run = new_run_dir(spark, "clean_and_split_trips")
-    write_table(split_trips(spark, data_dir), f"{run}/trips", partition_by="split")
-    return spark.read.parquet(f"{run}/trips").select(*FEATURE_COLS, "split")
+    return write_table(split_trips(spark, data_dir), f"{run}/trips", partition_by="split")
 
 
 def _chronological(spark: SparkSession, data_dir: str, exact: bool, job: str) -> DataFrame:
     run = new_run_dir(spark, job)
     rows = with_seconds_count(features(spark, data_dir, extra_cols=("local_pickup",))).drop("local_pickup")
-    write_table(rows, f"{run}/features")
-    split, _ = chronological_split(spark.read.parquet(f"{run}/features"), 0.95, exact=exact)
-    write_table(split, f"{run}/trips", partition_by="split")
-    return spark.read.parquet(f"{run}/trips").select(*FEATURE_COLS, "seconds_count", "split")
+    staged = write_table(rows, f"{run}/features")
+    split, _ = chronological_split(staged, 0.95, exact=exact)
+    return write_table(split, f"{run}/trips", partition_by="split").select(*FEATURE_COLS, "seconds_count", "split")
 
 
 def clean_and_split_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,8 +462,7 @@ def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "tuning_sample")
     sample, _ = _sample(spark, data_dir)
-    write_table(sample, f"{run}/sample")
-    written = spark.read.parquet(f"{run}/sample")
+    written = write_table(sample, f"{run}/sample")
     return holdout_split(written, DEFAULT_TRAINING.holdout_fraction)
 
 
@@ -503,12 +508,12 @@ def training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final fit's input, written as a table partitioned by shard."""
     run = new_run_dir(spark, "training_feed")
     train = _train(spark, data_dir)
-    write_table(train, f"{run}/train")
-    train = spark.read.parquet(f"{run}/train")
+    train = write_table(train, f"{run}/train")
     means, sds = collect_scaler(scaling_statistics_of(train))
     feed, _ = build_training_feed(train, means, sds, train.count())
-    write_table(feed, f"{run}/feed", partition_by="shard")
-    return spark.read.parquet(f"{run}/feed").select("trip_id", "shard", "batch_id", "cats", "conts", "y")
+    return write_table(feed, f"{run}/feed", partition_by="shard").select(
+        "trip_id", "shard", "batch_id", "cats", "conts", "y"
+    )
 
 
 def build_tuning_feed(holdout: DataFrame, means, sds, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:

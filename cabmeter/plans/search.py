@@ -102,8 +102,7 @@ def run_search(
     """
     parallelism = parallelism or n_trials
     feed_path = f"{prepared.run_dir}/tuning_feed"
-    write_table(tuning_feed_of(spark, prepared, settings), feed_path)
-    feed = spark.read.parquet(feed_path)
+    feed = write_table(tuning_feed_of(spark, prepared, settings), feed_path)
     done = 0
     rounds = []
     while done < n_trials:
@@ -129,11 +128,9 @@ def run_search(
             "fit_rows", "check_rows", F.current_timestamp().alias("finished_at"),
         )
         path = f"{prepared.run_dir}/trials/round={len(rounds)}"
-        write_table(trials.coalesce(1), path)
-        rounds.append(spark.read.parquet(path))
+        rounds.append(write_table(trials.coalesce(1), path))
         done += len(configs)
-    path = f"{prepared.run_dir}/trials"
-    return spark.read.parquet(path).drop("round")
+    return reduce(DataFrame.unionByName, rounds)
 
 
 def pick_best(trials: DataFrame) -> dict:

@@ -21,3 +21,14 @@ def test_command_line_lists_jobs(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
     assert "fare_by_weekday_hour" in out and "fare_model_end_to_end" in out
+
+
+def test_package_imports_without_a_session():
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent.parent
+    out = subprocess.run([sys.executable, "-m", "cabmeter", "--list"], cwd=root, capture_output=True, text=True, timeout=120)
+    assert out.returncode == 0, out.stderr
+    assert len(out.stdout.splitlines()) >= 60
