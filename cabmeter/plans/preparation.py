@@ -500,7 +500,13 @@ def tuning_epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_training_feed(train: DataFrame, means, sds, n_rows: int, settings: TrainingSettings = DEFAULT_TRAINING):
     """Scaled, packed training rows with their shard and batch."""
     k = shard_count(n_rows, settings.max_rows_per_shard)
-    rows = consecutive_batches(assign_shards(standardize(train, means, sds), k), settings.batch_size)
+    sharded = assign_shards(standardize(train, means, sds), k)
+    # k partitions by shard: the batch window needs no further shuffle, each
+    # training task gets about one shard, and the explicit count keeps
+    # adaptive execution from merging shards into fewer tasks.
+    if k > 0:
+        sharded = sharded.repartition(k, "shard")
+    rows = consecutive_batches(sharded, settings.batch_size)
     return assemble_inputs(rows, keep=("trip_id", "shard", "batch_id")), k
 
 
