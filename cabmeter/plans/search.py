@@ -122,7 +122,7 @@ def run_search(
             int(r["trial_id"]): {"lr": r["lr"], "wd": r["wd"], "dp": r["dp"], "layers": list(r["layers"])}
             for r in drawn.collect()
         }
-        results = trial_ops.evaluate_trials(feed, configs, settings.epochs)
+        results = trial_ops.evaluate_trials(feed, configs, settings.epochs, parallelism=parallelism)
         trials = drawn.join(results, "trial_id", "left").select(
             "trial_id", "lr", "wd", "dp", "n_layers", "layer_1", "layer_2", "layer_3", "layers", "rmse", "status",
             "fit_rows", "check_rows", F.current_timestamp().alias("finished_at"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -109,10 +111,10 @@ TRIAL_RESULT_SCHEMA = T.StructType(
 )
 
 
-def _run_trial(configs: dict, epochs: int, seed: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        trial_id = int(pdf["trial_id"].iloc[0])
-        cfg = configs[trial_id]
+def _fit_trial(trial_id: int, cfg: dict, epochs: int, seed: int):
+    """The task of one trial: fit on its 'fit' rows, score its 'check' rows."""
+
+    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         fit = pdf[pdf["holdout"] == "fit"].sort_values(["epoch", "batch_id", "trip_id"])
         check = pdf[pdf["holdout"] == "check"]
         n_fit = int((fit["epoch"] == fit["epoch"].min()).sum()) if len(fit) else 0
@@ -154,21 +156,31 @@ def _run_trial(configs: dict, epochs: int, seed: int):
             result.update(rmse=rmse, status="ok" if np.isfinite(rmse) else "fail")
         return pd.DataFrame([result])
 
+    def run(batches):
+        frames = [b for b in batches if len(b)]
+        columns = ["trip_id", "holdout", "epoch", "batch_id", "y", *_CAT_FLAT, *_CONT_FLAT]
+        yield fit_one(pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=columns))
+
     return run
 
 
-def evaluate_trials(feed: DataFrame, configs: dict, epochs: int = 3, seed: int = 42) -> DataFrame:
+def evaluate_trials(
+    feed: DataFrame, configs: dict, epochs: int = 3, seed: int = 42, parallelism: int | None = None
+) -> DataFrame:
     """Fit every configuration on the feed's 'fit' rows and score its 'check' rows.
 
     ``feed`` is the tuning feed (trip_id, holdout, epoch, batch_id, cats,
-    conts, y); ``configs`` maps trial_id -> {lr, wd, dp, layers}.  Each trial
-    runs in its own task: the feed is repeated once per trial and grouped by
-    trial_id.  A trial sees the whole tuning sample, whose expected size is
-    capped (100,000 rows by default), so a group stays bounded whatever the
-    size of the training data.  The one-cycle rate of a trial peaks at its lr.
+    conts, y), best read from a written table; ``configs`` maps trial_id ->
+    {lr, wd, dp, layers}.  Each trial is one Spark job with one task: the
+    feed is read, coalesced into one partition and fitted there.  Up to
+    ``parallelism`` trial jobs run at once (all of them by default), and each
+    returns a single result row.  A trial sees the whole tuning sample, whose
+    expected size is capped (100,000 rows by default), so a task's input
+    stays bounded whatever the size of the training data.  The one-cycle
+    rate of a trial peaks at its lr.
     """
     ship_code()
-    ids = sorted(configs)
+    spark = feed.sparkSession
     # Arrays become plain numeric columns, which reach pandas column by
     # column instead of as per-row objects.
     flat = feed.select(
@@ -176,9 +188,13 @@ def evaluate_trials(feed: DataFrame, configs: dict, epochs: int = 3, seed: int =
         *[F.col("cats")[i].alias(c) for i, c in enumerate(_CAT_FLAT)],
         *[F.col("conts")[i].alias(c) for i, c in enumerate(_CONT_FLAT)],
     )
-    repeated = flat.withColumn("trial_id", F.explode(F.array(*[F.lit(int(t)).cast("bigint") for t in ids])))
-    return (
-        repeated.repartition(len(ids), "trial_id")
-        .groupBy("trial_id")
-        .applyInPandas(_run_trial(configs, epochs, seed), TRIAL_RESULT_SCHEMA)
-    )
+    ids = sorted(configs)
+
+    def run(trial_id):
+        job = flat.coalesce(1).mapInPandas(_fit_trial(int(trial_id), configs[trial_id], epochs, seed), TRIAL_RESULT_SCHEMA)
+        return job.collect()
+
+    workers = max(1, min(len(ids), parallelism or len(ids)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        rows = [row for result in pool.map(run, ids) for row in result]
+    return spark.createDataFrame(rows, TRIAL_RESULT_SCHEMA)
