@@ -317,6 +317,30 @@ def prepare(
     )
 
 
+def load_prepared(spark: SparkSession, run_dir: str) -> Prepared:
+    """Reopen the tables an earlier :func:`prepare` wrote under ``run_dir``.
+
+    The tables keep fixed names inside the run folder (``trips`` partitioned
+    by split, ``stats``, ``sample``), so tuning and training can start from a
+    preparation made earlier without reading the raw source again.
+    """
+    trips_path = f"{run_dir}/trips"
+    trips = spark.read.parquet(trips_path)
+    counts = {r["split"]: r["n"] for r in trips.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sample_path = f"{run_dir}/sample"
+    sample_rows = spark.read.parquet(sample_path).count() if _exists(spark, sample_path) else 0
+    return Prepared(
+        run_dir,
+        trips_path,
+        trips.schema.json(),
+        f"{run_dir}/stats",
+        sample_path,
+        int(counts.get(TRAIN, 0)),
+        int(counts.get(VALID, 0)),
+        sample_rows,
+    )
+
+
 # --- jobs --------------------------------------------------------------------
 
 

@@ -73,3 +73,18 @@ def test_adaptive_search_switches_to_proposals(spark, sf001):
     assert all(r["status"] in ("ok", "fail") for r in trials)
     assert all(r["fit_rows"] > 0 and r["check_rows"] > 0 for r in trials)
     assert all(LR_RANGE[0] <= r["lr"] <= LR_RANGE[1] for r in trials)
+
+
+def test_prepared_tables_reopen_for_training(spark, sf001):
+    from cabmeter.model.training import FitConfig
+    from cabmeter.plans.common import features
+    from cabmeter.plans.modeling import train_and_evaluate
+    from cabmeter.plans.preparation import load_prepared, prepare
+    from cabmeter.session import new_run_dir
+
+    run = new_run_dir(spark, "reopen")
+    first = prepare(spark, features(spark, sf001), run)
+    again = load_prepared(spark, run)
+    assert (again.train_rows, again.valid_rows, again.sample_rows) == (first.train_rows, first.valid_rows, first.sample_rows)
+    result = train_and_evaluate(spark, again, FitConfig(epochs=1, batch_size=4096), model_id=5)
+    assert result.train_rows == first.train_rows and result.rmse < result.baseline_rmse
