@@ -223,13 +223,15 @@ def fit(
     run_dir: str,
     params: dict | None = None,
     grouped_by_shard: bool = False,
+    on_round=None,
 ):
     """Train on a feed of (trip_id, shard, batch_id, cats, conts, y) rows.
 
     ``grouped_by_shard`` says every shard already lies whole in one partition
     (as the per-shard batch window leaves it); otherwise the feed is
-    range-partitioned by shard first.  Returns (params, history) where
-    history lists (epoch, rows, mean loss).
+    range-partitioned by shard first.  ``on_round(epoch, params)`` is called
+    after each round's averaging.  Returns (params, history) where history
+    lists (epoch, rows, mean loss).
     """
     if n_shards <= 0:
         raise ValueError("cannot train on no rows")
@@ -258,6 +260,8 @@ def fit(
             out.write.mode("overwrite").parquet(out_path)
             state, rows, loss = average_states(spark, spark.read.parquet(out_path), n_shards)
             history.append((epoch, rows, loss))
+            if on_round is not None:
+                on_round(epoch, codec.decode(state)[0])
         params, _ = codec.decode(state)
         return params, history
     finally:

@@ -54,6 +54,7 @@ JOBS = {
     "fare_request_domain_report": modeling.fare_request_domain_report,
     "fare_model_training": modeling.fare_model_training,
     "fare_model_chronological_training": modeling.fare_model_chronological_training,
+    "fare_model_training_history": modeling.fare_model_training_history,
     "resolve_trial_architecture": search.resolve_trial_architecture,
     "best_trial": search.best_trial,
     "trial_history_summary": search.trial_history_summary,

@@ -313,6 +313,8 @@ class TrainResult:
     smooth_l1: float
     baseline_rmse: float
     history: tuple
+    shards: int = 1
+    valid_rmse_by_epoch: tuple = ()
 
 
 def train_and_evaluate(
@@ -321,8 +323,13 @@ def train_and_evaluate(
     config: FitConfig,
     model_id: int,
     settings: TrainingSettings = DEFAULT_TRAINING,
+    track_validation: bool = False,
 ) -> TrainResult:
-    """Fit on the written training side, save the model with its scaler, and score validation rows."""
+    """Fit on the written training side, save the model with its scaler, and score validation rows.
+
+    With ``track_validation`` the validation RMSE is also measured after
+    every epoch (one extra pass over the validation rows per epoch).
+    """
     trips = read_trips(spark, prepared)
     train = trips.where(F.col("split") == TRAIN).drop("split")
     valid = trips.where(F.col("split") == VALID).drop("split")
@@ -335,7 +342,17 @@ def train_and_evaluate(
     # batch; fit persists it as it is, so the feed is neither written nor
     # shuffled again.  Its lineage starts at the written training table.
     feed, k = build_training_feed(train, means, sds, prepared.train_rows, settings)
-    params, history = fit(spark, feed, k, config, train_mean, f"{prepared.run_dir}/fit", grouped_by_shard=True)
+    per_epoch = []
+
+    def measure(epoch: int, params: dict) -> None:
+        scaled = dict(params, **{"scaler.mean": np.asarray(means), "scaler.stddev": np.asarray(sds)})
+        err = F.col("prediction") - F.col("fare_amount")
+        per_epoch.append(score(valid, scaled, keep=("fare_amount",)).agg(F.sqrt(F.avg(err * err))).first()[0])
+
+    params, history = fit(
+        spark, feed, k, config, train_mean, f"{prepared.run_dir}/fit", grouped_by_shard=True,
+        on_round=measure if track_validation else None,
+    )
     params["scaler.mean"] = np.asarray(means, dtype=np.float64)
     params["scaler.stddev"] = np.asarray(sds, dtype=np.float64)
     model_path = f"{prepared.run_dir}/model"
@@ -360,6 +377,8 @@ def train_and_evaluate(
         m["smooth_l1"],
         m["baseline"],
         tuple(history),
+        k,
+        tuple(per_epoch),
     )
 
 
@@ -389,3 +408,23 @@ def fare_model_chronological_training(
     rows = with_seconds_count(features(spark, data_dir, extra_cols=("local_pickup",))).drop("local_pickup")
     prepared = prepare(spark, rows, run, chronological=True, with_sample=False)
     return _training_row(spark, train_and_evaluate(spark, prepared, config, model_id))
+
+
+def fare_model_training_history(
+    spark: SparkSession, data_dir: str, config: FitConfig = FitConfig(), model_id: int = TRAINED_MODEL_ID
+) -> DataFrame:
+    """Per epoch of the final fit: training rows, shards, mean training Smooth L1 loss and validation RMSE.
+
+    Shows whether the few large-batch epochs have converged and how far
+    averaging across shards moves the loss.
+    """
+    run = new_run_dir(spark, "fare_model_training_history")
+    prepared = prepare(spark, features(spark, data_dir), run, with_sample=False)
+    result = train_and_evaluate(spark, prepared, config, model_id, track_validation=True)
+    rows = [
+        (int(epoch) + 1, int(n), int(result.shards), float(loss), float(rmse))
+        for (epoch, n, loss), rmse in zip(result.history, result.valid_rmse_by_epoch)
+    ]
+    return spark.createDataFrame(
+        rows, "epoch int, train_rows bigint, shards int, train_loss double, valid_rmse double"
+    )

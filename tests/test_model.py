@@ -169,3 +169,13 @@ def test_validation_metrics_match_single_model_scoring(spark, sf001):
     assert metrics[102]["mean_error"] == pytest.approx(float(err.mean()), rel=1e-9)
     huber = np.where(np.abs(err) < 1, 0.5 * err**2, np.abs(err) - 0.5)
     assert metrics[102]["smooth_l1"] == pytest.approx(float(huber.mean()), rel=1e-9)
+
+
+def test_training_history_tracks_each_epoch(spark, sf001):
+    from cabmeter.plans import modeling
+
+    config = FitConfig(epochs=2, batch_size=4096)
+    rows = modeling.fare_model_training_history(spark, sf001, config=config).orderBy("epoch").collect()
+    assert [r["epoch"] for r in rows] == [1, 2]
+    assert all(r["shards"] == 1 and r["train_rows"] > 0 for r in rows)
+    assert all(np.isfinite(r["train_loss"]) and np.isfinite(r["valid_rmse"]) for r in rows)
