@@ -241,3 +241,24 @@ def count_trainable(widths) -> int:
         total += fan_in * h + h + 2 * h
         fan_in = h
     return total + fan_in + 1
+
+
+def batch_norm_inputs(params: dict, cats: np.ndarray, conts: np.ndarray) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """Per-batch mean and unbiased variance of every BatchNorm input, in training mode without dropout.
+
+    Returns (tensor prefix, mean, variance) for ``bn_cont`` and each hidden
+    layer, in order; averaging these over all batches of the training data
+    gives population statistics for the running mean and variance.
+    """
+    b = conts.shape[0]
+    scale = b / max(b - 1, 1)
+    out = []
+    chat, mu, var, _ = _bn_train(conts)
+    out.append(("bn_cont", mu, var * scale))
+    h = np.concatenate([embed(params, cats), chat * params["bn_cont.weight"] + params["bn_cont.bias"]], axis=1)
+    for k in range(layer_count(params)):
+        a = np.maximum(h @ params[f"layers.{k}.weight"].T + params[f"layers.{k}.bias"], 0.0)
+        ahat, mu, var, _ = _bn_train(a)
+        out.append((f"layers.{k}.bn", mu, var * scale))
+        h = ahat * params[f"layers.{k}.bn.weight"] + params[f"layers.{k}.bn.bias"]
+    return out

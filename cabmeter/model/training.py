@@ -8,9 +8,12 @@ batch_id, trip_id) once, and kept persisted.  Each round is one epoch:
    is shipped with the task closure;
 2. every task streams its shards' rows in Arrow batches and takes one
    optimiser step per mini-batch, holding at most one mini-batch in memory;
-3. each shard emits its final state and row count, and a Spark aggregation
-   averages the states position by position, weighted by rows (local SGD
-   with periodic averaging).
+3. each shard emits its final state and row count, and the states are
+   averaged position by position, weighted by rows (local SGD with periodic
+   averaging).
+
+After the last round one more pass, with the weights frozen, replaces the
+BatchNorm running statistics by population statistics of the final network.
 
 With one shard this is exactly sequential mini-batch training.  Each task
 seeds its dropout from (seed, epoch, shard), so a retried task reproduces
@@ -29,7 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmeter.session import ship_code
-from cabmeter.model.network import OneCycle, adam_step, init_params, loss_and_grads, trainable_names
+from cabmeter.model.network import (
+    OneCycle,
+    adam_step,
+    batch_norm_inputs,
+    init_params,
+    loss_and_grads,
+    trainable_names,
+)
 
 
 @dataclass(frozen=True)
@@ -49,6 +59,7 @@ class FitConfig:
     lr_multiplier: float = 8.0
     seed: int = 42
     min_batch_rows: int = 2
+    recalibrate_batch_norm: bool = True
     extra: dict = field(default_factory=dict)
 
     @property
@@ -179,6 +190,82 @@ def _round_fn(codec: StateCodec, state: np.ndarray, config: FitConfig, epoch: in
     return run
 
 
+def _bn_stats_fn(params: dict, min_rows: int):
+    """Per-partition function summing every batch's BatchNorm input statistics."""
+    arrow_schema = pa.schema(
+        [("shard", pa.int32()), ("rows", pa.int64()), ("loss_sum", pa.float64()), ("state", pa.list_(pa.float64()))]
+    )
+
+    def run(batches):
+        total = None
+        rows = 0
+        pending = []
+        current = None
+
+        def flush():
+            nonlocal total, rows
+            if not pending:
+                return
+            cats = np.concatenate([p[0] for p in pending])
+            conts = np.concatenate([p[1] for p in pending])
+            pending.clear()
+            if cats.shape[0] < min_rows:
+                return
+            vec = np.concatenate([np.concatenate([m, v]) for _, m, v in batch_norm_inputs(params, cats, conts)])
+            total = vec * cats.shape[0] if total is None else total + vec * cats.shape[0]
+            rows += cats.shape[0]
+
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            shard = rb.column(rb.schema.get_field_index("shard")).to_numpy()
+            batch = rb.column(rb.schema.get_field_index("batch_id")).to_numpy()
+            cats = rb.column(rb.schema.get_field_index("cats")).flatten().to_numpy().reshape(-1, 3).astype(np.int64)
+            conts = rb.column(rb.schema.get_field_index("conts")).flatten().to_numpy().reshape(-1, 6)
+            cuts = np.flatnonzero((np.diff(shard) != 0) | (np.diff(batch) != 0)) + 1
+            bounds = np.concatenate([[0], cuts, [rb.num_rows]])
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                key = (shard[lo], batch[lo])
+                if current is not None and key != current:
+                    flush()
+                current = key
+                pending.append((cats[lo:hi], conts[lo:hi]))
+        flush()
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([0], pa.int32()), pa.array([rows], pa.int64()), pa.array([0.0], pa.float64()),
+                 pa.array([total / rows], pa.list_(pa.float64()))],
+                schema=arrow_schema,
+            )
+
+    return run
+
+
+def recalibrate_batch_norm(spark: SparkSession, ordered: DataFrame, params: dict, n_shards: int, run_dir: str, min_rows: int = 2) -> dict:
+    """Set every BatchNorm's running mean and variance to population statistics.
+
+    With the weights frozen, one pass over the training batches averages each
+    batch's BatchNorm input mean and variance (training-mode forward, no
+    dropout), weighted by batch size.  Few updates per epoch leave the
+    momentum-averaged running statistics behind the weights; this replaces
+    them with statistics of the final network.
+    """
+    out_path = f"{run_dir}/batch_norm"
+    ordered.mapInArrow(_bn_stats_fn(params, min_rows), _ROUND_SCHEMA).write.mode("overwrite").parquet(out_path)
+    vec, rows, _ = average_states(spark, spark.read.parquet(out_path), n_shards)
+    if rows == 0:
+        return params
+    updated = dict(params)
+    pos = 0
+    prefixes = ["bn_cont"] + [f"layers.{k}.bn" for k in range(sum(1 for n in params if n.endswith(".bn.weight")))]
+    for prefix in prefixes:
+        width = params[f"{prefix}.running_mean"].shape[0]
+        updated[f"{prefix}.running_mean"] = vec[pos : pos + width].copy()
+        updated[f"{prefix}.running_var"] = vec[pos + width : pos + 2 * width].copy()
+        pos += 2 * width
+    return updated
+
+
 # Up to this many shard states are averaged on the Spark driver; more are
 # averaged by a Spark aggregation.  Each state is a few thousand numbers.
 DRIVER_AVERAGE_SHARDS = 64
@@ -263,6 +350,8 @@ def fit(
             if on_round is not None:
                 on_round(epoch, codec.decode(state)[0])
         params, _ = codec.decode(state)
+        if config.recalibrate_batch_norm:
+            params = recalibrate_batch_norm(spark, ordered, params, n_shards, run_dir, config.min_batch_rows)
         return params, history
     finally:
         ordered.unpersist()

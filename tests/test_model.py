@@ -123,7 +123,7 @@ def test_one_shard_fit_equals_local_loop(spark):
         for i in order
     ]
     feed = spark.createDataFrame(rows, "trip_id long, shard int, batch_id int, cats array<bigint>, conts array<double>, y double")
-    config = FitConfig(lr=0.01, wd=0.01, dp=0.0, widths=(6,), epochs=2, batch_size=size)
+    config = FitConfig(lr=0.01, wd=0.01, dp=0.0, widths=(6,), epochs=2, batch_size=size, recalibrate_batch_norm=False)
     got, history = fit(spark, feed.repartition(3), 1, config, float(y.mean()), tempfile.mkdtemp(prefix="fit-"))
 
     params = nw.init_params([6], np.random.default_rng(config.seed), float(y.mean()))
@@ -179,3 +179,26 @@ def test_training_history_tracks_each_epoch(spark, sf001):
     assert [r["epoch"] for r in rows] == [1, 2]
     assert all(r["shards"] == 1 and r["train_rows"] > 0 for r in rows)
     assert all(np.isfinite(r["train_loss"]) and np.isfinite(r["valid_rmse"]) for r in rows)
+
+
+def test_batch_norm_recalibration_uses_population_statistics(spark):
+    from cabmeter.model.training import recalibrate_batch_norm
+
+    rng = np.random.default_rng(8)
+    cats, conts, y = _batch(rng, 1000)
+    rows = [
+        (int(i), 0, int(i // 250), [int(c) for c in cats[i]], [float(v) for v in conts[i]], float(y[i]))
+        for i in range(1000)
+    ]
+    feed = spark.createDataFrame(rows, "trip_id long, shard int, batch_id int, cats array<bigint>, conts array<double>, y double")
+    params = nw.init_params([5], np.random.default_rng(2), 5.0)
+    got = recalibrate_batch_norm(spark, feed.coalesce(1).sortWithinPartitions("shard", "batch_id", "trip_id"), params, 1, tempfile.mkdtemp(prefix="bn-"))
+    means, variances = [], []
+    for b in range(4):
+        sl = slice(b * 250, (b + 1) * 250)
+        stats = nw.batch_norm_inputs(params, cats[sl], conts[sl])
+        means.append([m for _, m, _ in stats])
+        variances.append([v for _, _, v in stats])
+    np.testing.assert_allclose(got["bn_cont.running_mean"], np.mean([m[0] for m in means], axis=0), rtol=1e-9, atol=1e-12)
+    np.testing.assert_allclose(got["layers.0.bn.running_var"], np.mean([v[1] for v in variances], axis=0), rtol=1e-9)
+    assert got["layers.0.weight"] is params["layers.0.weight"]
