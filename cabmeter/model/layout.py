@@ -38,17 +38,16 @@ def _expected_tensors() -> Column:
     fixed += [(f"emb.{i}", _shape(n, w)) for i, (n, w) in enumerate(EMB_SHAPES)]
     fixed += [(f"bn_cont.{part}", _shape(N_CONT)) for part in _BN_PARTS]
     items = [F.struct(F.lit(name).alias("tensor"), shape.alias("shape")) for name, shape in fixed]
-    widths = F.col("widths")
     for k in range(MAX_HIDDEN_LAYERS):
-        h = F.element_at(widths, F.lit(k))
-        w = F.lit(INPUT_WIDTH) if k == 0 else F.element_at(widths, F.lit(k - 1))
+        h = F.col(f"w{k}")
+        w = F.lit(INPUT_WIDTH) if k == 0 else F.col(f"w{k - 1}")
         per_layer = [(f"layers.{k}.weight", _shape(h, w)), (f"layers.{k}.bias", _shape(h))]
         per_layer += [(f"layers.{k}.bn.{part}", _shape(h)) for part in _BN_PARTS]
         for name, shape in per_layer:
             items.append(
                 F.when(F.col("L") > k, F.struct(F.lit(name).alias("tensor"), shape.alias("shape")))
             )
-    last = F.element_at(widths, F.col("L") - 1)
+    last = F.coalesce(*[F.when(F.col("L") == k + 1, F.col(f"w{k}")) for k in range(MAX_HIDDEN_LAYERS)])
     items.append(F.struct(F.lit("out.weight").alias("tensor"), _shape(F.lit(1), last).alias("shape")))
     items.append(F.struct(F.lit("out.bias").alias("tensor"), _shape(1).alias("shape")))
     return F.filter(F.array(*items), lambda s: s.isNotNull())
@@ -86,7 +85,10 @@ def validate_models(models: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_weight_rows"),
         F.min("k").alias("k_min"),
         F.max("k").alias("k_max"),
-        F.map_from_entries(F.collect_list(F.struct("k", F.try_element_at("shape", F.lit(1))))).alias("widths"),
+        *[
+            F.max(F.when(F.col("k") == k, F.try_element_at("shape", F.lit(1)))).alias(f"w{k}")
+            for k in range(MAX_HIDDEN_LAYERS)
+        ],
     )
     info = ids.join(layers, "model_id", "left")
     layer_ok = (

@@ -82,6 +82,8 @@ def test_validation_finds_problems(spark):
     assert not nan["complete"]
     gap = _broken(spark, params, lambda rows: [(m, t.replace("layers.0.", "layers.1."), s, w) for m, t, s, w in rows])
     assert not gap["complete"]
+    twice = _broken(spark, params, lambda rows: rows + [r for r in rows if r[1] == "layers.0.weight"])
+    assert not twice["complete"] and "twice" in twice["problem"]
 
 
 def test_scoring_matches_numpy(spark, sf001):
