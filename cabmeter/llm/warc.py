@@ -110,7 +110,7 @@ def write_archive(
             done.append((name, temporary, size, records))
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*done), (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["name", "temporary", "bytes", "records"]) if done else pa.record_batch({"name": pa.array([], pa.string()), "temporary": pa.array([], pa.string()), "bytes": pa.array([], pa.int64()), "records": pa.array([], pa.int64())})
 
-    placed = both.repartitionById(shards, "shard").sortWithinPartitions("page_id", "digest", F.col("payload").isNotNull())
+    placed = both.repartitionById(shards, "shard").sortWithinPartitions("page_id", "digest", F.col("payload").isNotNull(), "url")
     files = written(placed.mapInArrow(write, MANIFEST), "archive-files")
 
     def commit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
