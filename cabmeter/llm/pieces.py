@@ -26,7 +26,16 @@ from cabmeter.llm.common import fresh
 #: Spaces belong to the word they precede; line breaks stand alone.
 WORD = re.compile(r" *[^ \n]+|\n| +")
 #: Characters handled at once.
-CHUNK = 8_000_000
+CHUNK = 1_500_000
+
+
+def spellings(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """Return the bytes that each piece stands for; control pieces stand for nothing."""
+    silent = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(model.vocab_size())]
+    text = [b"" if s else model.id_to_piece(i).replace("▁", " ").encode() for i, s in enumerate(silent)]
+    for b in range(256):
+        text[model.piece_to_id(f"<0x{b:02X}>")] = bytes([b])
+    return text
 
 
 class PieceVocabulary:
@@ -40,11 +49,9 @@ class PieceVocabulary:
     def __init__(self, path: str, sharpness: float = 1.0):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.vocab_size()
-        special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i) for i in range(size)]
-        self.text = [b"" if s else model.id_to_piece(i).replace("▁", " ").encode() for i, s in enumerate(special)]
+        self.text = spellings(model)
         self.byte = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-        for b, i in enumerate(self.byte):
-            self.text[i] = bytes([b])
+        special = [not t or model.is_byte(i) for i, t in enumerate(self.text)]
         nodes: dict[tuple[int, int], int] = {}
         ends: dict[int, int] = {}
         for i in range(size):
@@ -221,7 +228,7 @@ def decode_pieces(encoded: DataFrame, model: str, pieces: str = "pieces") -> Dat
     schema = T.StructType([*encoded.schema.fields, T.StructField(name, T.StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = PieceVocabulary(model).text
+        spelling = spellings(sentencepiece.SentencePieceProcessor(model_file=model))
         for batch in batches:
             column = batch.column(at)
             texts = [None if not ids.is_valid else b"".join([spelling[i] for i in ids.values.to_numpy().tolist()])[1:].decode("utf-8", "surrogatepass") for ids in column]
