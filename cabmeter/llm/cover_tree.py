@@ -27,72 +27,104 @@ SHARD_ROWS, PIVOTS = 8_192, 256
 RADII = (1.0, 0.5, 0.25)
 #: Slack for rounding when whole nodes are dropped or linked.
 SLACK = 1e-6
+#: Slack for squared distances in single precision, where pairs are only ruled out.
+ROUGH = 1e-4
+#: Links held before they are merged into sets.
+LINKS = 2_000_000
 
 
 class CoverTree:
     """Nested levels of centres over the rows of a matrix of unit vectors.
 
-    ``centres[k]`` are rows, each within ``RADII[k-1]`` of its parent; every
-    centre stays one on the levels below.  ``reach[k]`` is the distance from a
-    centre to its farthest descendant.
+    The rows below a centre of level ``k`` lie within ``RADII[k]`` of it; every
+    centre stays one on the levels below.  ``centres[k]`` are rows,
+    ``parent[k]`` the centres above them, and ``reach[k]`` their distances to
+    the farthest row below them.
     """
 
     def __init__(self, points: np.ndarray):
         self.points = points
-        self.centres: list[np.ndarray] = []
-        self.parent: list[np.ndarray] = []
-        self.reach: list[np.ndarray] = []
-        held = np.empty(0, np.int64)
-        under = []
-        for radius in RADII:
-            held, nearest = self._cover(held, radius)
-            self.parent.append(under[-1][held] if under else np.zeros(len(held), np.int64))
-            under.append(nearest)
-            self.centres.append(held)
-        node = under[-1]  # of each row, on the lowest level
+        self._rough = points.astype(np.float32)
+        centres, node = self._cover(1 - RADII[0] ** 2 / 2)
+        self.centres, self.parent, under = [centres], [np.zeros(len(centres), np.int64)], [node]
+        for radius in RADII[1:]:
+            centres, parent, node = self._split(centres, node, 1 - radius**2 / 2)
+            self.centres.append(centres)
+            self.parent.append(parent)
+            under.append(node)
+        self.reach = []
+        for centres, node in zip(self.centres, under):
+            reach = np.zeros(len(centres))
+            np.maximum.at(reach, node, np.linalg.norm(points - points[centres[node]], axis=1))
+            self.reach.append(reach)
         self.members = np.argsort(node, kind="stable")
-        self.bounds = np.searchsorted(node[self.members], np.arange(len(held) + 1))
-        for k in reversed(range(len(RADII))):
-            apart = np.linalg.norm(points - points[self.centres[k][node]], axis=1)
-            reach = np.zeros(len(self.centres[k]))
-            np.maximum.at(reach, node, apart)
-            self.reach.insert(0, reach)
-            node = self.parent[k][node]
-
-    def _cover(self, held: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Add centres until each row has one within ``radius``; return them and each row's centre."""
-        least = 1 - radius * radius / 2
-        nearest = np.zeros(len(self.points), np.int64)
-        centres = held.tolist()
-        for start in range(0, len(self.points), 512):
-            block = self.points[start : start + 512]
+        self.bounds = np.searchsorted(node[self.members], np.arange(len(centres) + 1))
+
+    def _cover(self, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pick centres until each row has one with at least this cosine; return them and each row's centre."""
+        node = np.zeros(len(self.points), np.int64)
+        centres: list[int] = []
+        for start in range(0, len(node), 512):
+            block = self._rough[start : start + 512]
             best = np.full(len(block), -2.0)
             if centres:
-                cosine = block @ self.points[centres].T
-                nearest[start : start + 512] = cosine.argmax(axis=1)
-                best = cosine.max(axis=1)
+                cosine = block @ self._rough[centres].T
+                nearest = cosine.argmax(axis=1)
+                node[start : start + 512] = nearest
+                best = cosine[np.arange(len(block)), nearest]
             loose = np.flatnonzero(best < least)
             near = block[loose] @ block[loose].T >= least
             open_ = np.ones(len(loose), bool)
             for i in range(len(loose)):
                 if open_[i]:
-                    nearest[start + loose[near[i] & open_]] = len(centres)
+                    node[start + loose[near[i] & open_]] = len(centres)
                     open_ &= ~near[i]
-                    nearest[start + loose[i]] = len(centres)
-                    open_[i] = False
                     centres.append(start + loose[i])
-        return np.array(centres, np.int64), nearest
+        return np.array(centres, np.int64), node
+
+    def _split(self, centres: np.ndarray, node: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Split each node into nodes of a smaller radius, the first around its old centre."""
+        new, parent = centres.tolist(), list(range(len(centres)))
+        below = node.copy()
+        order = np.argsort(node, kind="stable")
+        bounds = np.searchsorted(node[order], np.arange(len(centres) + 1))
+        for i in np.flatnonzero(np.diff(bounds) > 1).tolist():
+            rows = order[bounds[i] : bounds[i + 1]]
+            rows = rows[self._rough[rows] @ self._rough[centres[i]] < least]
+            while len(rows):
+                near = self._rough[rows] @ self._rough[rows[0]] >= least
+                near[0] = True
+                below[rows[near]] = len(new)
+                new.append(int(rows[0]))
+                parent.append(i)
+                rows = rows[~near]
+        return np.array(new, np.int64), np.array(parent, np.int64), below
 
     def children(self, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return positions in ``nodes`` and the nodes of the next level below them."""
         order = np.argsort(self.parent[level + 1], kind="stable")
         bounds = np.searchsorted(self.parent[level + 1][order], np.arange(len(self.centres[level]) + 1))
-        sizes = (bounds[1:] - bounds[:-1])[nodes]
+        sizes = np.diff(bounds)[nodes]
         at = np.repeat(np.arange(len(nodes)), sizes)
         step = np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         return at, order[bounds[nodes][at] + step]
 
 
+def close_tops(a: CoverTree, b: CoverTree, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return the pairs of top nodes that may hold rows within ``limit`` of each other.
+
+    A pair may if the distance of its centres is at most ``limit`` plus both
+    reaches.  Squared and written out, this is one product of vectors with
+    three more components.
+    """
+    far = limit + a.reach[0]
+    left = np.column_stack([a.points[a.centres[0]], far, far**2 / 2, np.ones(len(far))]).astype(np.float32)
+    reach = b.reach[0]
+    right = np.column_stack([b.points[b.centres[0]], reach, np.ones(len(reach)), reach**2 / 2]).astype(np.float32).T.copy()
+    pairs = [np.nonzero(left[start : start + 512] @ right >= 1 - ROUGH) for start in range(0, len(left), 512)]
+    return np.concatenate([x + 512 * i for i, (x, _) in enumerate(pairs)]), np.concatenate([y for _, y in pairs])
+
+
 def linked_rows(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Walk two trees together and link all rows with at least this cosine.
 
@@ -103,36 +135,33 @@ def linked_rows(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray,
     limit = math.sqrt(2 - 2 * cosine)
     offset = 0 if a is b else len(a.points)
     links_a, links_b = np.zeros(len(a.points), np.int64), np.zeros(len(b.points), np.int64)
-    root = np.arange(offset + len(b.points))
-    tops = b.points[b.centres[0]]
-    pairs = []
-    for start in range(0, len(a.centres[0]), 512):
-        apart = 2 - 2 * (a.points[a.centres[0][start : start + 512]] @ tops.T)
-        most = limit + SLACK + a.reach[0][start : start + 512, None] + b.reach[0]
-        x, y = np.nonzero(apart <= most * most)
-        pairs.append((x + start, y))
-    x, y = (np.concatenate(p) for p in zip(*pairs))
-    for level in range(len(RADII) - 1):
-        at, x = a.children(level, x)
-        y = y[at]
-        at, y = b.children(level, y)
+    x, y = close_tops(a, b, limit)
+    for level in range(1, len(RADII)):
+        at, x = a.children(level - 1, x)
+        at, y = b.children(level - 1, y[at])
         x = x[at]
-        kept = []
+        kept = [np.empty(0, bool)]
         for start in range(0, len(x), 100_000):
             i, j = x[start : start + 100_000], y[start : start + 100_000]
-            apart = np.linalg.norm(a.points[a.centres[level + 1][i]] - b.points[b.centres[level + 1][j]], axis=1)
-            kept.append(apart <= limit + SLACK + a.reach[level + 1][i] + b.reach[level + 1][j])
-        if kept:
-            kept = np.concatenate(kept)
-            x, y = x[kept], y[kept]
+            near = np.einsum("ij,ij->i", a._rough[a.centres[level][i]], b._rough[b.centres[level][j]])
+            kept.append(2 - 2 * near <= (limit + a.reach[level][i] + b.reach[level][j]) ** 2 + ROUGH)
+        kept = np.concatenate(kept)
+        x, y = x[kept], y[kept]
     low, high = a.centres[-1][x], b.centres[-1][y]
-    whole = np.linalg.norm(a.points[low] - b.points[high], axis=1) + a.reach[-1][x] + b.reach[-1][y] <= limit - SLACK
-    for i, j, close in zip(x.tolist(), y.tolist(), whole.tolist()):
+    near = np.einsum("ij,ij->i", a.points[low], b.points[high])
+    whole = np.sqrt(np.maximum(0, 2 - 2 * near)) + a.reach[-1][x] + b.reach[-1][y] <= limit - SLACK
+    single = (np.diff(a.bounds)[x] == 1) & (np.diff(b.bounds)[y] == 1)
+    pair = single & (near >= cosine)
+    np.add.at(links_a, low[pair], 1)
+    np.add.at(links_b, high[pair], 1)
+    root = star_roots(np.arange(offset + len(b.points)), low[pair], high[pair] + offset)
+    found, held = [(low[:0], high[:0])], 0
+    for i, j, close in zip(x[~single].tolist(), y[~single].tolist(), whole[~single].tolist()):
         left, right = a.members[a.bounds[i] : a.bounds[i + 1]], b.members[b.bounds[j] : b.bounds[j + 1]]
         if close:
             links_a[left] += len(right)
             links_b[right] += len(left)
-            root = star_roots(root, np.append(left, np.full(len(right), left[0])), np.append(np.full(len(left), right[0]), right) + offset)
+            found.append((np.append(left, np.full(len(right), left[0])), np.append(np.full(len(left), right[0]), right)))
             continue
         for start in range(0, len(left), 1024):
             rows = left[start : start + 1024]
@@ -140,8 +169,16 @@ def linked_rows(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray,
             links_a[rows] += near.sum(axis=1)
             links_b[right] += near.sum(axis=0)
             p, q = np.nonzero(near)
-            root = star_roots(root, rows[p], right[q] + offset)
-    return links_a, links_b, root
+            found.append((rows[p], right[q]))
+            held += len(p)
+            if held > LINKS:
+                root, found, held = star_roots(root, *_joined(found, offset)), found[:1], 0
+    return links_a, links_b, star_roots(root, *_joined(found, offset))
+
+
+def _joined(found: list[tuple[np.ndarray, np.ndarray]], offset: int) -> tuple[np.ndarray, np.ndarray]:
+    left, right = (np.concatenate(f) for f in zip(*found))
+    return left, right + offset
 
 
 def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
