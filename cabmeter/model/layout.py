@@ -58,94 +58,69 @@ def shape_txt(c: Column) -> Column:
 
 
 def validate_models(models: DataFrame) -> DataFrame:
-    """One row per model_id: complete, hidden_layers (L when complete) and the first problem found."""
-    t = models.select(
-        "model_id",
-        "tensor",
+    """One row per model_id: complete, hidden_layers (L when complete) and the first problem found.
+
+    One grouping gathers each model's tensor names, shapes and value counts
+    (never its weights); array functions check them.  Tensors with other names
+    do no harm unless they belong to a layer beyond the last.
+    """
+    finite = F.filter("weights", lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    tensor = F.struct(
+        F.col("tensor").alias("name"),
         F.col("shape").cast("array<int>").alias("shape"),
-        F.size("weights").alias("n_values"),
-        F.size(
-            F.filter("weights", lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-        ).alias("n_finite"),
-        F.aggregate("shape", F.lit(1).cast("bigint"), lambda acc, x: acc * x.cast("bigint")).alias("n_expected"),
-        F.regexp_extract("tensor", _LAYER_RE, 1).alias("_k"),
+        F.size("weights").alias("values"),
+        F.size(finite).alias("finite"),
+        F.aggregate("shape", F.lit(1).cast("bigint"), lambda acc, x: acc * x.cast("bigint")).alias("wanted"),
+        F.expr(f"try_cast(regexp_extract(tensor, '{_LAYER_RE}', 1) AS int)").alias("layer"),
     )
-    ids = t.select("model_id").distinct()
-
-    dups = (
-        t.groupBy("model_id", "tensor")
-        .count()
-        .where(F.col("count") > 1)
-        .select("model_id", F.lit(1).alias("prio"), F.concat(F.lit("tensor appears twice: "), "tensor").alias("msg"))
+    held = models.groupBy("model_id").agg(F.array_sort(F.collect_list(tensor)).alias("held"))
+    names = held.withColumn("names", F.transform("held", lambda t: t["name"])).withColumn(
+        "numbers", F.transform(F.filter("held", lambda t: t["name"].rlike(r"^layers\.[0-9]+\.weight$")), lambda t: t["layer"])
     )
 
-    weights = t.where(F.col("tensor").rlike(r"^layers\.[0-9]+\.weight$")).withColumn("k", F.col("_k").cast("int"))
-    layers = weights.groupBy("model_id").agg(
-        F.count_distinct("k").alias("L"),
-        F.count(F.lit(1)).alias("n_weight_rows"),
-        F.min("k").alias("k_min"),
-        F.max("k").alias("k_max"),
-        *[
-            F.max(F.when(F.col("k") == k, F.try_element_at("shape", F.lit(1)))).alias(f"w{k}")
-            for k in range(MAX_HIDDEN_LAYERS)
-        ],
-    )
-    info = ids.join(layers, "model_id", "left")
-    layer_ok = (
-        F.col("L").between(1, MAX_HIDDEN_LAYERS)
-        & (F.col("k_min") == 0)
-        & (F.col("k_max") == F.col("L") - 1)
-        & (F.col("n_weight_rows") == F.col("L"))
-    )
-    bad_layers = info.where(~F.coalesce(layer_ok, F.lit(False))).select(
-        "model_id",
-        F.lit(2).alias("prio"),
-        F.concat(
-            F.lit("hidden layers must be numbered 0 to L-1 with L from 1 to 3, found "),
-            F.coalesce(F.col("L").cast("string"), F.lit("0")),
-        ).alias("msg"),
-    )
+    def width(k: int) -> Column:
+        found = F.filter("held", lambda t: t["name"] == F.lit(f"layers.{k}.weight"))
+        return F.try_element_at(F.try_element_at(found, F.lit(1))["shape"], F.lit(1))
 
-    expected = info.where(layer_ok).select("model_id", "L", F.inline(_expected_tensors()))
-    expected = expected.select("model_id", "tensor", F.col("shape").alias("want"))
-    checked_ids = info.where(layer_ok).select("model_id")
-    actual = t.join(checked_ids, "model_id", "inner")
-    both = expected.join(actual, ["model_id", "tensor"], "full_outer")
-    mismatch = both.select(
-        "model_id",
-        F.when(F.col("n_values").isNull(), F.lit(3))
-        .when(F.col("want").isNull(), F.lit(4))
-        .when(F.col("want") != F.col("shape"), F.lit(5))
-        .when((F.col("n_values") != F.col("n_expected")) | (F.col("n_finite") != F.col("n_expected")), F.lit(6))
-        .alias("prio"),
-        F.when(F.col("n_values").isNull(), F.concat(F.lit("missing tensor "), "tensor"))
-        .when(F.col("want").isNull(), F.concat(F.lit("unexpected tensor "), "tensor"))
-        .when(
-            F.col("want") != F.col("shape"),
-            F.concat(F.lit("tensor "), "tensor", F.lit(" has shape "), shape_txt(F.col("shape")),
-                     F.lit(", expected "), shape_txt(F.col("want"))),
-        )
-        .otherwise(
-            F.concat(F.lit("tensor "), "tensor", F.lit(" holds "), F.col("n_finite").cast("string"),
-                     F.lit(" finite of "), F.col("n_values").cast("string"), F.lit(" values, expected "),
-                     F.col("n_expected").cast("string"))
-        )
-        .alias("msg"),
-    ).where(F.col("prio").isNotNull())
-
-    problems = (
-        dups.unionByName(bad_layers)
-        .unionByName(mismatch)
-        .groupBy("model_id")
-        .agg(F.min(F.struct("prio", "msg")).alias("first"))
+    layers = names.withColumn("L", F.size(F.array_distinct("numbers"))).withColumns(
+        {f"w{k}": width(k) for k in range(MAX_HIDDEN_LAYERS)}
+    )
+    numbered = F.col("L").between(1, MAX_HIDDEN_LAYERS) & (F.array_max("numbers") == F.col("L") - 1)
+    expected = layers.withColumn("expected", F.when(numbered, _expected_tensors()))
+
+    def first(items: Column, text) -> Column:
+        return F.try_element_at(F.transform(items, text), F.lit(1))
+
+    def held_shape(name: Column) -> Column:
+        return F.try_element_at(F.filter("held", lambda t: t["name"] == name), F.lit(1))["shape"]
+
+    twice = F.filter(F.array_distinct("names"), lambda n: F.size(F.filter("names", lambda m: m == n)) > 1)
+    missing = F.filter("expected", lambda e: ~F.array_contains("names", e["tensor"]))
+    beyond = F.filter("held", lambda t: t["layer"] >= F.col("L"))
+    misshapen = F.filter("expected", lambda e: ~held_shape(e["tensor"]).eqNullSafe(e["shape"]))
+    partial = F.filter("held", lambda t: ~(t["values"].eqNullSafe(t["wanted"]) & t["finite"].eqNullSafe(t["wanted"])))
+    problem = F.coalesce(
+        first(twice, lambda n: F.concat(F.lit("tensor appears twice: "), n)),
+        F.when(
+            ~F.coalesce(numbered, F.lit(False)),
+            F.concat(F.lit("hidden layers must be numbered 0 to L-1 with L from 1 to 3, found "), F.col("L").cast("string")),
+        ),
+        first(missing, lambda e: F.concat(F.lit("missing tensor "), e["tensor"])),
+        first(beyond, lambda t: F.concat(F.lit("unexpected tensor "), t["name"])),
+        first(misshapen, lambda e: F.concat(
+            F.lit("tensor "), e["tensor"], F.lit(" has shape "), F.coalesce(shape_txt(held_shape(e["tensor"])), F.lit("NULL")),
+            F.lit(", expected "), shape_txt(e["shape"]),
+        )),
+        first(partial, lambda t: F.concat(
+            F.lit("tensor "), F.coalesce(t["name"], F.lit("NULL")), F.lit(" holds "), t["finite"].cast("string"), F.lit(" finite of "),
+            t["values"].cast("string"), F.lit(" values, expected "), F.coalesce(t["wanted"].cast("string"), F.lit("NULL")),
+        )),
     )
-    out = info.join(problems, "model_id", "left")
-    complete = F.col("first").isNull()
-    return out.select(
+    return expected.withColumn("problem", problem).select(
         "model_id",
-        complete.alias("complete"),
-        F.when(complete, F.col("L")).cast("int").alias("hidden_layers"),
-        F.col("first.msg").alias("problem"),
+        F.col("problem").isNull().alias("complete"),
+        F.when(F.col("problem").isNull(), F.col("L")).cast("int").alias("hidden_layers"),
+        "problem",
     )
 
 

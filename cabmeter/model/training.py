@@ -1,7 +1,7 @@
 """Data-parallel training of the fare network over shards.
 
 The training feed carries one row per training row with its ``shard`` and
-``batch_id``.  It is range-partitioned by shard and sorted by (shard,
+``batch_id``.  It is partitioned by shard and sorted by (shard,
 batch_id, trip_id) once, and kept persisted.  Each round is one epoch:
 
 1. the current state (weights, Adam moments, BatchNorm running statistics)
@@ -22,7 +22,8 @@ its result.  After every round the state is written under the run folder.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +59,7 @@ class FitConfig:
     batch_size: int = 32768
     lr_multiplier: float = 8.0
     seed: int = 42
-    min_batch_rows: int = 2
     recalibrate_batch_norm: bool = True
-    extra: dict = field(default_factory=dict)
 
     @property
     def lr_max(self) -> float:
@@ -112,6 +111,51 @@ _ROUND_SCHEMA = T.StructType(
 )
 
 
+def whole_batches(record_batches):
+    """Regroup sorted feed rows into (shard, batch_id, cats, conts, y), one per mini-batch.
+
+    A batch of a single row, which has no spread to normalise by, joins the
+    batch before it in its shard; it stays alone only if the shard has no other row.
+    """
+    ready, open_ = None, None
+
+    def close():
+        shard, batch, parts = open_
+        done = (shard, batch, *(np.concatenate(x) for x in zip(*parts)))
+        if ready is not None and ready[0] == shard and len(done[4]) == 1:
+            return None, (*ready[:2], *(np.concatenate(x) for x in zip(ready[2:], done[2:])))
+        return ready, done
+
+    for rb in record_batches:
+        if rb.num_rows == 0:
+            continue
+        shard = rb.column(rb.schema.get_field_index("shard")).to_numpy()
+        batch = rb.column(rb.schema.get_field_index("batch_id")).to_numpy()
+        cats = rb.column(rb.schema.get_field_index("cats")).flatten().to_numpy().reshape(-1, 3).astype(np.int64)
+        conts = rb.column(rb.schema.get_field_index("conts")).flatten().to_numpy().reshape(-1, 6)
+        y = rb.column(rb.schema.get_field_index("y")).to_numpy()
+        cuts = np.flatnonzero((np.diff(shard) != 0) | (np.diff(batch) != 0)) + 1
+        bounds = np.concatenate([[0], cuts, [rb.num_rows]])
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            if open_ is not None and open_[:2] != (shard[lo], batch[lo]):
+                out, ready = close()
+                open_ = None
+                if out is not None:
+                    yield out
+            open_ = open_ or (shard[lo], batch[lo], [])
+            open_[2].append((cats[lo:hi], conts[lo:hi], y[lo:hi]))
+    if open_ is not None:
+        out, ready = close()
+        if out is not None:
+            yield out
+        yield ready
+
+
+def at_least_two(*columns):
+    """Repeat a single row, so that a batch always has a (possibly zero) spread."""
+    return columns if len(columns[0]) > 1 else tuple(np.repeat(c, 2, axis=0) for c in columns)
+
+
 def _round_fn(codec: StateCodec, state: np.ndarray, config: FitConfig, epoch: int, steps_per_epoch: int):
     """Build the per-partition function of one training round."""
     schedule = OneCycle(config.lr_max, config.epochs * steps_per_epoch)
@@ -130,118 +174,61 @@ def _round_fn(codec: StateCodec, state: np.ndarray, config: FitConfig, epoch: in
         def start(shard):
             params, moments = codec.decode(state)
             rng = np.random.default_rng([config.seed, epoch, int(shard)])
-            return {"shard": int(shard), "params": params, "moments": moments, "rng": rng, "rows": 0, "loss": 0.0,
-                    "batch": None, "parts": []}
-
-        def step(lr_state):
-            parts = lr_state["parts"]
-            lr_state["parts"] = []
-            if not parts:
-                return
-            cats = np.concatenate([p[0] for p in parts])
-            conts = np.concatenate([p[1] for p in parts])
-            y = np.concatenate([p[2] for p in parts])
-            lr_state["rows"] += y.shape[0]
-            if y.shape[0] < config.min_batch_rows:
-                return
-            t = epoch * steps_per_epoch + int(lr_state["batch"])
-            lr, mom = schedule.at(t)
-            loss, grads = loss_and_grads(lr_state["params"], cats, conts, y, config.dp, lr_state["rng"])
-            adam_step(lr_state["params"], grads, lr_state["moments"], t + 1, lr, mom, config.wd)
-            lr_state["loss"] += loss * y.shape[0]
+            return {"shard": int(shard), "params": params, "moments": moments, "rng": rng, "rows": 0, "loss": 0.0}
 
-        def finish(lr_state):
-            step(lr_state)
-            vec = codec.encode(lr_state["params"], lr_state["moments"])
+        def finish(learner):
+            vec = codec.encode(learner["params"], learner["moments"])
             return pa.RecordBatch.from_arrays(
                 [
-                    pa.array([lr_state["shard"]], pa.int32()),
-                    pa.array([lr_state["rows"]], pa.int64()),
-                    pa.array([lr_state["loss"]], pa.float64()),
+                    pa.array([learner["shard"]], pa.int32()),
+                    pa.array([learner["rows"]], pa.int64()),
+                    pa.array([learner["loss"]], pa.float64()),
                     pa.array([vec], pa.list_(pa.float64())),
                 ],
                 schema=arrow_schema,
             )
 
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            shard = rb.column(rb.schema.get_field_index("shard")).to_numpy()
-            batch = rb.column(rb.schema.get_field_index("batch_id")).to_numpy()
-            cats = rb.column(rb.schema.get_field_index("cats")).flatten().to_numpy().reshape(-1, 3).astype(np.int64)
-            conts = rb.column(rb.schema.get_field_index("conts")).flatten().to_numpy().reshape(-1, 6)
-            y = rb.column(rb.schema.get_field_index("y")).to_numpy()
-            cuts = np.flatnonzero((np.diff(shard) != 0) | (np.diff(batch) != 0)) + 1
-            bounds = np.concatenate([[0], cuts, [rb.num_rows]])
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                s, b = shard[lo], batch[lo]
-                if learner is not None and learner["shard"] != s:
-                    yield finish(learner)
-                    learner = None
-                if learner is None:
-                    learner = start(s)
-                if learner["batch"] is not None and learner["batch"] != b:
-                    step(learner)
-                learner["batch"] = b
-                learner["parts"].append((cats[lo:hi], conts[lo:hi], y[lo:hi]))
+        for shard, batch, cats, conts, y in whole_batches(batches):
+            if learner is not None and learner["shard"] != shard:
+                yield finish(learner)
+                learner = None
+            learner = learner or start(shard)
+            t = epoch * steps_per_epoch + int(batch)
+            lr, mom = schedule.at(t)
+            loss, grads = loss_and_grads(learner["params"], *at_least_two(cats, conts, y), config.dp, learner["rng"])
+            adam_step(learner["params"], grads, learner["moments"], t + 1, lr, mom, config.wd)
+            learner["rows"] += len(y)
+            learner["loss"] += loss * len(y)
         if learner is not None:
             yield finish(learner)
 
     return run
 
 
-def _bn_stats_fn(params: dict, min_rows: int):
-    """Per-partition function summing every batch's BatchNorm input statistics."""
-    arrow_schema = pa.schema(
-        [("shard", pa.int32()), ("rows", pa.int64()), ("loss_sum", pa.float64()), ("state", pa.list_(pa.float64()))]
-    )
+def _bn_stats_fn(params: dict):
+    """Per-partition function averaging every batch's BatchNorm input statistics."""
 
     def run(batches):
-        total = None
-        rows = 0
-        pending = []
-        current = None
-
-        def flush():
-            nonlocal total, rows
-            if not pending:
-                return
-            cats = np.concatenate([p[0] for p in pending])
-            conts = np.concatenate([p[1] for p in pending])
-            pending.clear()
-            if cats.shape[0] < min_rows:
-                return
-            vec = np.concatenate([np.concatenate([m, v]) for _, m, v in batch_norm_inputs(params, cats, conts)])
-            total = vec * cats.shape[0] if total is None else total + vec * cats.shape[0]
-            rows += cats.shape[0]
-
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            shard = rb.column(rb.schema.get_field_index("shard")).to_numpy()
-            batch = rb.column(rb.schema.get_field_index("batch_id")).to_numpy()
-            cats = rb.column(rb.schema.get_field_index("cats")).flatten().to_numpy().reshape(-1, 3).astype(np.int64)
-            conts = rb.column(rb.schema.get_field_index("conts")).flatten().to_numpy().reshape(-1, 6)
-            cuts = np.flatnonzero((np.diff(shard) != 0) | (np.diff(batch) != 0)) + 1
-            bounds = np.concatenate([[0], cuts, [rb.num_rows]])
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                key = (shard[lo], batch[lo])
-                if current is not None and key != current:
-                    flush()
-                current = key
-                pending.append((cats[lo:hi], conts[lo:hi]))
-        flush()
+        total, rows = 0.0, 0
+        for _, _, cats, conts, _ in whole_batches(batches):
+            inputs = batch_norm_inputs(params, *at_least_two(cats, conts))
+            total = total + len(cats) * np.concatenate([np.concatenate([m, v]) for _, m, v in inputs])
+            rows += len(cats)
         if rows:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([0], pa.int32()), pa.array([rows], pa.int64()), pa.array([0.0], pa.float64()),
-                 pa.array([total / rows], pa.list_(pa.float64()))],
-                schema=arrow_schema,
-            )
+            yield _state_row(total / rows, rows, 0.0)
 
     return run
 
 
-def recalibrate_batch_norm(spark: SparkSession, ordered: DataFrame, params: dict, n_shards: int, run_dir: str, min_rows: int = 2) -> dict:
+def _state_row(state: np.ndarray, rows: int, loss_sum: float) -> pa.RecordBatch:
+    return pa.record_batch(
+        [pa.array([0], pa.int32()), pa.array([rows], pa.int64()), pa.array([loss_sum], pa.float64()),
+         pa.array([state], pa.list_(pa.float64()))],
+        ["shard", "rows", "loss_sum", "state"],
+    )
+
+
+def recalibrate_batch_norm(spark: SparkSession, ordered: DataFrame, params: dict, n_shards: int, run_dir: str) -> dict:
     """Set every BatchNorm's running mean and variance to population statistics.
 
     With the weights frozen, one pass over the training batches averages each
@@ -251,8 +238,8 @@ def recalibrate_batch_norm(spark: SparkSession, ordered: DataFrame, params: dict
     them with statistics of the final network.
     """
     out_path = f"{run_dir}/batch_norm"
-    ordered.mapInArrow(_bn_stats_fn(params, min_rows), _ROUND_SCHEMA).write.mode("overwrite").parquet(out_path)
-    vec, rows, _ = average_states(spark, spark.read.parquet(out_path), n_shards)
+    ordered.mapInArrow(_bn_stats_fn(params), _ROUND_SCHEMA).write.mode("overwrite").parquet(out_path)
+    vec, rows, _ = average_states(spark.read.parquet(out_path), n_shards)
     if rows == 0:
         return params
     updated = dict(params)
@@ -266,39 +253,28 @@ def recalibrate_batch_norm(spark: SparkSession, ordered: DataFrame, params: dict
     return updated
 
 
-# Up to this many shard states are averaged on the Spark driver; more are
-# averaged by a Spark aggregation.  Each state is a few thousand numbers.
-DRIVER_AVERAGE_SHARDS = 64
+def average_states(states: DataFrame, n_shards: int) -> tuple[np.ndarray | None, int, float]:
+    """Row-weighted average of shard states: (state vector, rows, mean loss).
 
+    Tasks first average about as many states as there are tasks, and the Spark
+    driver averages their results, so either side handles the square root of
+    the number of shards.  Without rows the state is None.
+    """
 
-def average_states(spark: SparkSession, round_out: DataFrame, n_shards: int) -> tuple[np.ndarray, int, float]:
-    """Row-weighted average of shard states.
+    def add(batches):
+        total, rows, loss = 0.0, 0, 0.0
+        for rb in batches:
+            for n, part, state in zip(*(rb.column(c).to_pylist() for c in ("rows", "loss_sum", "state"))):
+                total, rows, loss = total + n * np.array(state), rows + n, loss + part
+        if rows:
+            yield _state_row(total / rows, rows, loss)
 
-    Returns (state vector, rows, mean loss).  With at most
-    DRIVER_AVERAGE_SHARDS shards the states themselves are small enough to
-    collect; beyond that a Spark aggregation averages them position by
-    position and only the averaged vector reaches the Spark driver.
-    """
-    if n_shards <= DRIVER_AVERAGE_SHARDS:
-        rows = round_out.collect()
-        weights = np.array([r["rows"] for r in rows], dtype=np.float64)
-        total = float(weights.sum())
-        if total == 0:
-            raise ValueError("cannot train on no rows")
-        states = np.array([r["state"] for r in rows], dtype=np.float64)
-        vec = (states * weights[:, None]).sum(axis=0) / total
-        return vec, int(total), sum(r["loss_sum"] for r in rows) / total
-    totals = round_out.agg(F.sum("rows").alias("rows"), F.sum("loss_sum").alias("loss")).first()
-    weighted = round_out.select("rows", F.posexplode("state").alias("pos", "v"))
-    avg = (
-        weighted.groupBy("pos")
-        .agg((F.sum(F.col("v") * F.col("rows")) / F.sum("rows")).alias("v"))
-        .orderBy("pos")
-        .collect()
-    )
-    vec = np.array([r["v"] for r in avg], dtype=np.float64)
-    rows = int(totals["rows"] or 0)
-    return vec, rows, (float(totals["loss"]) / rows if rows else float("nan"))
+    parts = states.repartition(math.isqrt(max(1, n_shards) - 1) + 1).mapInArrow(add, _ROUND_SCHEMA).collect()
+    rows = sum(p["rows"] for p in parts)
+    if not rows:
+        return None, 0, float("nan")
+    vec = sum(p["rows"] * np.array(p["state"]) for p in parts) / rows
+    return vec, rows, sum(p["loss_sum"] for p in parts) / rows
 
 
 def fit(
@@ -316,7 +292,7 @@ def fit(
 
     ``grouped_by_shard`` says every shard already lies whole in one partition
     (as the per-shard batch window leaves it); otherwise the feed is
-    range-partitioned by shard first.  ``on_round(epoch, params)`` is called
+    partitioned by shard first.  ``on_round(epoch, params)`` is called
     after each round's averaging.  Returns (params, history) where history
     lists (epoch, rows, mean loss).
     """
@@ -329,7 +305,7 @@ def fit(
     elif n_shards == 1:
         grouped = columns.coalesce(1)
     else:
-        grouped = columns.repartitionByRange(n_shards, "shard")
+        grouped = columns.repartitionById(n_shards, "shard")
     ordered = grouped.sortWithinPartitions("shard", "batch_id", "trip_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         top = ordered.agg(F.max("batch_id").alias("b"), F.count(F.lit(1)).alias("n")).first()
@@ -345,13 +321,13 @@ def fit(
             out = ordered.mapInArrow(_round_fn(codec, state, config, epoch, steps_per_epoch), _ROUND_SCHEMA)
             out_path = f"{run_dir}/rounds/epoch={epoch}"
             out.write.mode("overwrite").parquet(out_path)
-            state, rows, loss = average_states(spark, spark.read.parquet(out_path), n_shards)
+            state, rows, loss = average_states(spark.read.parquet(out_path), n_shards)
             history.append((epoch, rows, loss))
             if on_round is not None:
                 on_round(epoch, codec.decode(state)[0])
         params, _ = codec.decode(state)
         if config.recalibrate_batch_norm:
-            params = recalibrate_batch_norm(spark, ordered, params, n_shards, run_dir, config.min_batch_rows)
+            params = recalibrate_batch_norm(spark, ordered, params, n_shards, run_dir)
         return params, history
     finally:
         ordered.unpersist()

@@ -175,14 +175,3 @@ def exact_quantiles(
                     st["value"] = row["x"]
                     break
     return {k: (st["value"], st["n"]) for k, st in state.items()}
-
-
-def _finish(inside: DataFrame, rank_in_bracket: int):
-    """Walk the distinct values of a small bracket to the wanted rank."""
-    rows = inside.groupBy("x").agg(F.count("x").alias("c")).orderBy("x").collect()
-    seen = 0
-    for row in rows:
-        seen += int(row["c"])
-        if seen >= rank_in_bracket:
-            return row["x"]
-    return rows[-1]["x"] if rows else None

@@ -72,10 +72,13 @@ def embedding_sizes(train: DataFrame) -> DataFrame:
 
 
 def standardize(df: DataFrame, means, stddevs) -> DataFrame:
-    """Scale the six continuous columns as (x - mean) / stddev with given statistics."""
+    """Scale the six continuous columns as (x - mean) / stddev with given statistics.
+
+    A statistic that is None (there were no rows to take it from) gives NULL.
+    """
     return df.withColumns(
         {
-            c: (F.col(c).cast("double") - F.lit(float(m))) / F.lit(float(s))
+            c: (F.col(c).cast("double") - F.lit(m).cast("double")) / F.lit(s).cast("double")
             for c, m, s in zip(CONT_COLS, means, stddevs)
         }
     )

@@ -223,7 +223,9 @@ def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "model_id bigint, n_rows bigint, rmse double, smooth_l1 double, mean_error double")
     params = {model_id: load_model(models, model_id, require_complete=False) for model_id in ids}
     scored = score_many(_valid_side(spark, data_dir), params, keep=("fare_amount",))
-    return scored.groupBy("model_id").agg(*_error_metrics(scored))
+    measured = scored.groupBy("model_id").agg(*_error_metrics(scored))
+    complete = spark.createDataFrame([(i,) for i in ids], "model_id bigint")
+    return complete.join(measured, "model_id", "left").fillna(0, ["n_rows"])
 
 
 def residuals_by_hour(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:

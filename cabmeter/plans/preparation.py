@@ -525,11 +525,10 @@ def build_training_feed(train: DataFrame, means, sds, n_rows: int, settings: Tra
     """Scaled, packed training rows with their shard and batch."""
     k = shard_count(n_rows, settings.max_rows_per_shard)
     sharded = assign_shards(standardize(train, means, sds), k)
-    # k partitions by shard: the batch window needs no further shuffle, each
-    # training task gets about one shard, and the explicit count keeps
-    # adaptive execution from merging shards into fewer tasks.
+    # Shard i lies in partition i: the batch window needs no further shuffle,
+    # and each shard has a training task of its own.
     if k > 0:
-        sharded = sharded.repartition(k, "shard")
+        sharded = sharded.repartitionById(k, "shard")
     rows = consecutive_batches(sharded, settings.batch_size)
     return assemble_inputs(rows, keep=("trip_id", "shard", "batch_id")), k
 

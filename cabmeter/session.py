@@ -9,7 +9,6 @@ folder; on a cluster the setting is required.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,12 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """Return a fresh folder (as a path string) for one run of ``job``."""
-    base = shared_dir(spark)
-    path = f"{base}/cabmeter-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Return the path of a fresh folder for one run of ``job``; Spark creates it on the first write."""
+    return f"{shared_dir(spark)}/cabmeter-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_code() -> None:

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,7 @@ from cabmeter.model.network import (
     loss_and_grads,
     predict,
 )
+from cabmeter.model.training import at_least_two
 from cabmeter.session import ship_code
 from cabmeter.tuning.space import layers_of
 
@@ -134,13 +136,14 @@ def _fit_trial(trial_id: int, cfg: dict, epochs: int, seed: int):
         rng = np.random.default_rng([seed, trial_id, 1])
         cuts = np.flatnonzero((np.diff(epoch) != 0) | (np.diff(batch) != 0)) + 1
         bounds = np.concatenate([[0], cuts, [len(y)]])
+        # A single last row of an epoch joins the batch before it.
+        alone = [i for i in range(1, len(bounds) - 1) if bounds[i + 1] - bounds[i] == 1 and epoch[bounds[i]] == epoch[bounds[i] - 1]]
+        bounds = np.delete(bounds, alone)
         ok = True
         for lo, hi in zip(bounds[:-1], bounds[1:]):
-            if hi - lo < 2:
-                continue
             t = (int(epoch[lo]) - 1) * steps_per_epoch + int(batch[lo])
             lr, mom = schedule.at(t)
-            loss, grads = loss_and_grads(params, cats[lo:hi], conts[lo:hi], y[lo:hi], cfg["dp"], rng)
+            loss, grads = loss_and_grads(params, *at_least_two(cats[lo:hi], conts[lo:hi], y[lo:hi]), cfg["dp"], rng)
             if not np.isfinite(loss):
                 ok = False
                 break
@@ -196,5 +199,5 @@ def evaluate_trials(
 
     workers = max(1, min(len(ids), parallelism or len(ids)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        rows = [row for result in pool.map(run, ids) for row in result]
+        rows = [row for result in pool.map(inheritable_thread_target(run), ids) for row in result]
     return spark.createDataFrame(rows, TRIAL_RESULT_SCHEMA)

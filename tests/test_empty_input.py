@@ -22,6 +22,13 @@ def test_row_jobs_are_empty(spark, empty_dir):
     assert preparation.embedding_sizes(spark, empty_dir).count() == 0
     assert preparation.training_shards(spark, empty_dir).count() == 0
     assert preparation.tuning_sample(spark, empty_dir).count() == 0
+    for job in ("standardized_features", "model_input_arrays", "training_feed", "tuning_feed"):
+        assert getattr(preparation, job)(spark, empty_dir).count() == 0
+
+
+def test_models_without_validation_rows_have_no_metrics(spark, empty_dir):
+    got = modeling.validation_metrics(spark, empty_dir).collect()
+    assert len(got) == 4 and all(r["n_rows"] == 0 and r["rmse"] is None and r["mean_error"] is None for r in got)
 
 
 def test_counts_and_statistics(spark, empty_dir):

@@ -12,6 +12,7 @@ from cabmeter.model import network as nw
 from cabmeter.model.layout import load_model, model_rows, save_model, validate_models, MODEL_TABLE_DDL
 from cabmeter.model.scoring import score
 from cabmeter.model.training import FitConfig, fit
+from cabmeter.sources.tables import read_fare_models
 
 
 def _batch(rng, b=64):
@@ -204,3 +205,50 @@ def test_batch_norm_recalibration_uses_population_statistics(spark):
     np.testing.assert_allclose(got["bn_cont.running_mean"], np.mean([m[0] for m in means], axis=0), rtol=1e-9, atol=1e-12)
     np.testing.assert_allclose(got["layers.0.bn.running_var"], np.mean([v[1] for v in variances], axis=0), rtol=1e-9)
     assert got["layers.0.weight"] is params["layers.0.weight"]
+
+
+def _feed(spark, labels, batch_size, shards=1):
+    """Made-up feed rows with the given labels, dealt to shards by position."""
+    rows = [
+        (i, i % shards, i // shards // batch_size, [i % 24, i % 2, i % 7], [float((i * k) % 5) for k in range(1, 7)], float(y))
+        for i, y in enumerate(labels)
+    ]
+    return spark.createDataFrame(
+        rows, "trip_id long, shard int, batch_id int, cats array<long>, conts array<double>, y double"
+    )
+
+
+@pytest.mark.parametrize("n", [17, 1])
+def test_a_lone_last_row_is_trained_on(spark, n):
+    config = FitConfig(widths=(4,), epochs=1, batch_size=8, dp=0.0)
+    fits = []
+    for last in (1.0, 1000.0):
+        feed = _feed(spark, [5.0] * (n - 1) + [last], 8)
+        params, history = fit(spark, feed, 1, config, 5.0, tempfile.mkdtemp(prefix="lone-"))
+        assert history[0][1] == n
+        fits.append(params)
+    assert any(not np.allclose(fits[0][k], fits[1][k]) for k in fits[0])
+
+
+@pytest.mark.parametrize("shards", [3, 70])
+def test_shard_states_average_by_rows(spark, shards):
+    from cabmeter.model.training import average_states
+
+    rng = np.random.default_rng(0)
+    rows = [(i, int(rng.integers(0, 9)) + (i == 0), float(i), rng.normal(size=5).tolist()) for i in range(shards)]
+    states = spark.createDataFrame(rows, "shard int, rows long, loss_sum double, state array<double>")
+    vec, n, loss = average_states(states, shards)
+    weights = np.array([r[1] for r in rows])
+    assert n == weights.sum()
+    assert np.allclose(vec, weights @ np.array([r[3] for r in rows]) / n)
+    assert np.isclose(loss, sum(r[2] for r in rows if r[1]) / n) or np.isclose(loss, sum(r[2] for r in rows) / n)
+
+
+def test_model_check_takes_one_shuffle_and_ignores_unrelated_tensors(spark, sf001):
+    models = read_fare_models(spark, sf001)
+    extra = spark.createDataFrame([(101, "notes", [1], [1.0]), (102, "layers.7.bias", [1], [1.0])], models.schema)
+    checked = validate_models(models.unionByName(extra))
+    got = {r.model_id: r for r in checked.collect()}
+    assert got[101].complete and not got[102].complete and "layers.7.bias" in got[102].problem
+    plan = checked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
