@@ -67,6 +67,9 @@ JOBS = {
     "csv_file_load_summary": ingest.csv_file_load_summary,
     "trip_csv_schema_inference": ingest.trip_csv_schema_inference,
     "csv_trip_features": ingest.csv_trip_features,
+    "merged_trip_table": ingest.merged_trip_table,
+    "request_drift_report": modeling.request_drift_report,
+    "price_requests_with_new_model": search.price_requests_with_new_model,
     "streaming_trip_features": streams.streaming_trip_features,
     "streaming_fare_by_weekday_hour": streams.streaming_fare_by_weekday_hour,
     "streaming_scaling_statistics": streams.streaming_scaling_statistics,

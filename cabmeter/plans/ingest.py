@@ -9,7 +9,7 @@ from cabmeter.operators.cleaning import trip_features, with_trip_ids
 
 from cabmeter.plans.common import write_table
 from cabmeter.session import new_run_dir
-from cabmeter.sources import read_trip_csv_lines
+from cabmeter.sources import read_trip_csv_lines, read_trip_records
 from cabmeter.sources.csv_lines import TRIP_CSV_COLUMNS as TRIP_CSV_NAMES
 from cabmeter.sources.csv_lines import (
     check_lines,
@@ -154,3 +154,36 @@ def csv_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "csv_trip_features")
     trips, _ = load_trip_csv(spark, read_trip_csv_lines(spark, data_dir), run)
     return trip_features(with_trip_ids(trips), extra_cols=("file_name", "key"))
+
+
+_TRIP_VALUES = (
+    "fare_amount", "pickup_datetime", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+    "passenger_count",
+)
+
+
+def merged_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip of the stored records and the CSV drops once, with its number of copies.
+
+    Trips are told apart by their key.  A stored record goes before CSV rows,
+    a later arrival before an earlier one, and a later file and line before
+    earlier ones.  The merged trips and the CSV rows without a key are written
+    as tables.
+    """
+    run = new_run_dir(spark, "merged_trip_table")
+    dropped, _ = load_trip_csv(spark, read_trip_csv_lines(spark, data_dir), run)
+    write_table(dropped.where("key IS NULL"), f"{run}/without_key")
+    stored = read_trip_records(spark, data_dir).select(
+        "key", F.lit(1).alias("stored"), "ingested_at", "source_file", F.lit(None).cast("bigint").alias("line_no"), *_TRIP_VALUES
+    )
+    loaded = dropped.select(
+        "key", F.lit(0).alias("stored"), F.lit(None).cast("timestamp").alias("ingested_at"),
+        F.col("file_name").alias("source_file"), F.col("line_no").cast("bigint").alias("line_no"), *_TRIP_VALUES,
+    )
+    rows = stored.unionByName(loaded).where("key IS NOT NULL")
+    merged = rows.groupBy("key").agg(
+        F.max(F.struct(*[c for c in rows.columns if c != "key"])).alias("row"), F.count(F.lit(1)).alias("copies")
+    )
+    return write_table(
+        merged.select("key", *[F.col(f"row.{c}") for c in (*_TRIP_VALUES, "source_file")], "copies"), f"{run}/merged"
+    )

@@ -12,13 +12,13 @@ from functools import reduce
 
 import numpy as np
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions import smooth_l1
 from cabmeter.model.layout import load_model, save_model, validate_models
 from cabmeter.model.scoring import score, score_many
-from cabmeter.operators.pricing import price_requests
+from cabmeter.operators.pricing import price_requests, request_domain
 from cabmeter.model.training import FitConfig, fit
 from cabmeter.operators.cleaning import (
     box_passes,
@@ -41,7 +41,7 @@ from cabmeter.plans.preparation import (
 )
 from cabmeter.session import new_run_dir
 from cabmeter.sources import read_fare_models, read_fare_requests
-from cabmeter.spec import CAT_COLS, COORD_COLS, DEFAULT_TRAINING, TrainingSettings
+from cabmeter.spec import CAT_COLS, CONT_COLS, COORD_COLS, DEFAULT_TRAINING, TrainingSettings
 
 DEFAULT_MODEL_ID = 101
 
@@ -265,7 +265,7 @@ def residuals_by_distance_band(spark: SparkSession, data_dir: str, model_id: int
     )
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests (retried copies are identical) with derived features."""
     requests = read_fare_requests(spark, data_dir).dropDuplicates(["request_id"])
     return with_derivations(requests)
@@ -274,14 +274,14 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_request_scoring(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Price each distinct request with a saved model; write predictions keyed by request_id."""
     params = load_model(read_fare_models(spark, data_dir), model_id)
-    priced = price_requests(_requests(spark, data_dir), params)
+    priced = price_requests(distinct_requests(spark, data_dir), params)
     run = new_run_dir(spark, "fare_request_scoring")
     return write_table(priced.sortWithinPartitions("request_id"), f"{run}/predictions")
 
 
 def fare_request_domain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests that cannot be priced or fall outside the training domain, by reason."""
-    df = _requests(spark, data_dir)
+    df = distinct_requests(spark, data_dir)
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in (*COORD_COLS, "passenger_count")])
     reasons = {
         "timestamp": ~timestamp_passes(),
@@ -302,6 +302,49 @@ def fare_request_domain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far requests have moved from the training trips, per model feature.
+
+    Drift is the largest gap between the two cumulative distributions
+    (Kolmogorov-Smirnov).  Values are counted, dealt out in ranges and summed
+    within each range; the ranges' totals then give every range its start.
+    """
+    requests = distinct_requests(spark, data_dir)
+    sides = split_trips(spark, data_dir).where(F.col("split") == TRAIN).withColumn("trips", F.lit(1)).select(
+        *CAT_COLS, *CONT_COLS, "trips"
+    ).unionByName(requests.where(request_domain(requests)).withColumn("trips", F.lit(0)).select(*CAT_COLS, *CONT_COLS, "trips"))
+    names = (*CAT_COLS, *CONT_COLS)
+    stacked = sides.select("trips", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in names
+    ])))
+    counted = stacked.groupBy("feature", "value").agg(F.sum("trips").alias("t"), F.sum(1 - F.col("trips")).alias("r"))
+    run = new_run_dir(spark, "request_drift_report")
+    ranges = write_table(
+        counted.repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id()), f"{run}/values"
+    )
+    totals = ranges.groupBy("feature", "range").agg(
+        F.sum("t").alias("t"), F.sum("r").alias("r"), F.sum(F.col("t") * F.col("value")).alias("tv"), F.sum(F.col("r") * F.col("value")).alias("rv")
+    )
+    earlier = Window.partitionBy("feature").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("feature", "range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}0") for c in ("t", "r")])
+    sums = totals.groupBy("feature").agg(*[F.sum(c).alias(f"{c}_all") for c in ("t", "r", "tv", "rv")])
+    so_far = Window.partitionBy("feature", "range").orderBy("value")
+    shares = ranges.join(starts, ["feature", "range"]).join(sums, "feature").select(
+        "feature",
+        *[F.try_divide(F.col(f"{c}0") + F.sum(c).over(so_far), F.col(f"{c}_all")).alias(c) for c in ("t", "r")],
+    )
+    gaps = shares.groupBy("feature").agg(F.max(F.abs(F.col("t") - F.col("r"))).alias("drift"))
+    every = spark.createDataFrame([(c,) for c in names], "feature string")
+    return every.join(sums, "feature", "left").join(gaps, "feature", "left").select(
+        "feature",
+        F.coalesce("t_all", F.lit(0)).alias("train_rows"),
+        F.coalesce("r_all", F.lit(0)).alias("requests"),
+        F.try_divide("tv_all", "t_all").alias("train_mean"),
+        F.try_divide("rv_all", "r_all").alias("request_mean"),
+        "drift",
+    )
+
+
 # --- training ----------------------------------------------------------------
 
 

@@ -3,18 +3,22 @@ point, and the whole prepare-tune-train run."""
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabmeter.model.layout import load_model
 from cabmeter.model.training import FitConfig
+from cabmeter.operators.pricing import price_requests
 from cabmeter.operators.splits import holdout_split
 from cabmeter.operators.stats import collect_scaler
 from cabmeter.plans.common import features, write_table
-from cabmeter.plans.modeling import train_and_evaluate
-from cabmeter.plans.preparation import Prepared, build_tuning_feed, prepare
-from cabmeter.session import new_run_dir
+from cabmeter.plans.modeling import distinct_requests, train_and_evaluate
+from cabmeter.plans.preparation import Prepared, build_tuning_feed, load_prepared, prepare
+from cabmeter.session import new_run_dir, shared_dir
 from cabmeter.sources import read_tuning_trials
 from cabmeter.spec import DEFAULT_TRAINING, TrainingSettings
 from cabmeter.tuning import trials as trial_ops
@@ -184,6 +188,48 @@ def fare_model_end_to_end(spark: SparkSession, data_dir: str, n_trials: int = DE
     )
 
 
+def publish_model(spark: SparkSession, model_path: str, name: str) -> None:
+    """Save a model under ``name``; the newest version of a name is the one in use."""
+    version = f"{shared_dir(spark)}/cabmeter-models/{name}/saved_at={time.time_ns()}"
+    spark.read.parquet(model_path).coalesce(1).write.parquet(version)
+
+
+def load_named_model(spark: SparkSession, name: str) -> dict:
+    """Load the newest model saved under ``name``."""
+    versions = spark.read.parquet(f"{shared_dir(spark)}/cabmeter-models/{name}")
+    newest = versions.agg(F.max("saved_at")).first()[0]
+    model = versions.where(F.col("saved_at") == newest).drop("saved_at")
+    return load_model(model, model.first()["model_id"])
+
+
+def price_requests_by_name(spark: SparkSession, data_dir: str, model_name: str = "fare_model") -> DataFrame:
+    """Price each distinct request with the model saved under ``model_name``."""
+    return price_requests(distinct_requests(spark, data_dir), load_named_model(spark, model_name))
+
+
+def price_requests_with_new_model(
+    spark: SparkSession, data_dir: str, model_name: str = "fare_model", prepared: str | None = None, epochs: int = 3,
+    n_trials: int = DEFAULT_TRIALS,
+) -> DataFrame:
+    """Prepare, tune, train and save a model under ``model_name``, then price all requests with it.
+
+    ``prepared`` names the run folder of an earlier preparation, whose tables
+    are then used instead of preparing again.
+    """
+    if prepared is None:
+        tables = prepare(spark, features(spark, data_dir), new_run_dir(spark, "price_requests_with_new_model"))
+    else:
+        tables = replace(load_prepared(spark, prepared), run_dir=new_run_dir(spark, "price_requests_with_new_model"))
+    if not tables.train_rows:
+        raise ValueError("cannot train a fare model on no training rows")
+    best = pick_best(run_search(spark, tables, n_trials))
+    config = FitConfig(lr=best["lr"], wd=best["wd"], dp=best["dp"], widths=tuple(best["layers"]), epochs=epochs)
+    result = train_and_evaluate(spark, tables, config, model_id=int(best["trial_id"]))
+    write_table(spark.createDataFrame([(model_name, result.rmse)], "model_name string, rmse double"), f"{tables.run_dir}/validation")
+    publish_model(spark, result.model_path, model_name)
+    return price_requests_by_name(spark, data_dir, model_name)
+
+
 def tpe_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next 3 configurations per study from its trial history, by TPE density ratios."""
     return propose(spark, read_tuning_trials(spark, data_dir))

@@ -199,5 +199,5 @@ def evaluate_trials(
 
     workers = max(1, min(len(ids), parallelism or len(ids)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        rows = [row for result in pool.map(inheritable_thread_target(run), ids) for row in result]
+        rows = [row for result in pool.map(inheritable_thread_target(spark)(run), ids) for row in result]
     return spark.createDataFrame(rows, TRIAL_RESULT_SCHEMA)
