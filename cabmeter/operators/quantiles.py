@@ -28,7 +28,7 @@ def approx_quantile(df: DataFrame, column, p: float, rank_error: float = 0.01):
     Uses Spark's mergeable quantile sketch; ``n`` counts non-NULL, non-NaN
     values exactly.  ``value`` is None when ``n`` is 0.
     """
-    accuracy = max(1, int(round(1.0 / rank_error)))
+    accuracy = max(1, math.ceil(2.0 / rank_error))  # half the allowed error, to leave room for rounding
     x = _clean(column)
     row = df.select(x.alias("x")).agg(
         F.percentile_approx("x", F.lit(p), F.lit(accuracy)).alias("q"), F.count("x").alias("n")
