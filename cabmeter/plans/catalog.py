@@ -1,78 +1,44 @@
-"""Every named job of the package, by name, for the command line."""
+"""The package's jobs by name, for the command line.
+
+A job is a public function of a plans module whose first parameters are
+``spark`` and ``data_dir``; any further parameters are its settings.
+"""
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+
 from cabmeter.plans import cleaning, ingest, modeling, preparation, reports, search, streams
 
-JOBS = {
-    "trip_features": cleaning.trip_features,
-    "fare_by_weekday_hour": cleaning.fare_by_weekday_hour,
-    "haversine_distance": cleaning.haversine_distance,
-    "pickup_time_parse": cleaning.pickup_time_parse,
-    "local_calendar_features": cleaning.local_calendar_features,
-    "pickup_epoch_seconds": cleaning.pickup_epoch_seconds,
-    "geo_box_filter": cleaning.geo_box_filter_job,
-    "passenger_count_filter": cleaning.passenger_count_filter_job,
-    "fare_amount_filter": cleaning.fare_amount_filter_job,
-    "distance_filter_uncapped": cleaning.distance_filter_uncapped,
-    "distance_filter_capped": cleaning.distance_filter_capped,
-    "distance_quantile_exact": cleaning.distance_quantile_exact,
-    "distance_quantile_approx": cleaning.distance_quantile_approx,
-    "clean_with_reference_cap": cleaning.clean_with_raw_sketch_cap,
-    "stage_row_counts": reports.stage_row_counts,
-    "cleaning_rule_report": reports.cleaning_rule_report,
-    "raw_column_profile": reports.raw_column_profile,
-    "source_file_summary": reports.source_file_summary,
-    "duplicate_trip_report": reports.duplicate_trip_report,
-    "monthly_fare_trend": reports.monthly_fare_trend,
-    "arrival_delay_report": reports.arrival_delay_report,
-    "clean_and_split_trips": preparation.clean_and_split_trips,
-    "clean_and_split_chronological": preparation.clean_and_split_chronological,
-    "chronological_split_approx": preparation.chronological_split_approx,
-    "split_summary": preparation.split_summary,
-    "scaling_statistics": preparation.scaling_statistics,
-    "embedding_sizes": preparation.embedding_sizes,
-    "category_value_coverage": preparation.category_value_coverage,
-    "standardized_features": preparation.standardized_features,
-    "model_input_arrays": preparation.model_input_arrays,
-    "mean_predictor_baseline": preparation.mean_predictor_baseline,
-    "tuning_sample": preparation.tuning_sample,
-    "tuning_holdout_split": preparation.tuning_holdout_split,
-    "training_shards": preparation.training_shards,
-    "training_batches": preparation.training_batches,
-    "tuning_epoch_batches": preparation.tuning_epoch_batches,
-    "training_feed": preparation.training_feed,
-    "tuning_feed": preparation.tuning_feed,
-    "prepare_training_data": preparation.prepare_training_data,
-    "fare_model_validation": modeling.fare_model_validation,
-    "fare_model_scoring": modeling.fare_model_scoring,
-    "embedding_lookup": modeling.embedding_lookup,
-    "validation_metrics": modeling.validation_metrics,
-    "residuals_by_hour": modeling.residuals_by_hour,
-    "residuals_by_distance_band": modeling.residuals_by_distance_band,
-    "fare_request_scoring": modeling.fare_request_scoring,
-    "fare_request_domain_report": modeling.fare_request_domain_report,
-    "fare_model_training": modeling.fare_model_training,
-    "fare_model_chronological_training": modeling.fare_model_chronological_training,
-    "fare_model_training_history": modeling.fare_model_training_history,
-    "resolve_trial_architecture": search.resolve_trial_architecture,
-    "best_trial": search.best_trial,
-    "trial_history_summary": search.trial_history_summary,
-    "evaluate_trials": search.evaluate_trials,
-    "hyperparameter_search": search.hyperparameter_search,
-    "tpe_proposal": search.tpe_proposal,
-    "fare_model_end_to_end": search.fare_model_end_to_end,
-    "csv_header_validation": ingest.csv_header_validation,
-    "trip_csv_load": ingest.trip_csv_load,
-    "csv_file_load_summary": ingest.csv_file_load_summary,
-    "trip_csv_schema_inference": ingest.trip_csv_schema_inference,
-    "csv_trip_features": ingest.csv_trip_features,
-    "merged_trip_table": ingest.merged_trip_table,
-    "request_drift_report": modeling.request_drift_report,
-    "price_requests_with_new_model": search.price_requests_with_new_model,
-    "streaming_trip_features": streams.streaming_trip_features,
-    "streaming_fare_by_weekday_hour": streams.streaming_fare_by_weekday_hour,
-    "streaming_scaling_statistics": streams.streaming_scaling_statistics,
-    "streaming_request_scoring": streams.streaming_request_scoring,
-    "streaming_csv_file_load": streams.streaming_csv_file_load,
-}
+
+def jobs() -> dict[str, Callable]:
+    """Every job by its function's name, without the suffix ``_job``."""
+    found = {}
+    for module in (cleaning, reports, preparation, modeling, search, ingest, streams):
+        for name, function in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(function) or function.__module__ != module.__name__:
+                continue
+            if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and function.__doc__:
+                found[name.removesuffix("_job")] = function
+    return found
+
+
+def settings(job: Callable) -> dict[str, inspect.Parameter]:
+    """The settings of a job that text can give: those whose default is a number, a text, a flag or None."""
+    rest = list(inspect.signature(job).parameters.items())[2:]
+    return {name: p for name, p in rest if p.default is None or isinstance(p.default, (bool, int, float, str))}
+
+
+def parse_setting(job: Callable, text: str) -> tuple[str, object]:
+    """Turn ``name=value`` into a setting of ``job``, typed like its default."""
+    name, equals, value = text.partition("=")
+    known = settings(job)
+    if not equals or name not in known:
+        raise ValueError(f"unknown setting {text!r}; this job takes {', '.join(known) or 'none'}")
+    default = known[name].default
+    if isinstance(default, bool):
+        if value.lower() not in ("true", "false"):
+            raise ValueError(f"{name} is true or false, not {value!r}")
+        return name, value.lower() == "true"
+    return name, value if default is None else type(default)(value)

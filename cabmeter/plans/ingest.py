@@ -12,11 +12,10 @@ from cabmeter.session import new_run_dir
 from cabmeter.sources import read_trip_csv_lines, read_trip_records
 from cabmeter.sources.csv_lines import TRIP_CSV_COLUMNS as TRIP_CSV_NAMES
 from cabmeter.sources.csv_lines import (
+    LOADED,
     check_lines,
-    data_line_counts,
     headers,
     infer_column_types,
-    load_lines,
     split_outcomes,
 )
 
@@ -127,15 +126,13 @@ def trip_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: data lines, lines loaded and lines set aside as malformed."""
     lines = read_trip_csv_lines(spark, data_dir)
-    good, _ = load_lines(lines)
-    loaded = good.groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded"))
-    files = lines.select("file_name").distinct()
-    counts = files.join(data_line_counts(lines), "file_name", "left").join(loaded, "file_name", "left")
-    return counts.select(
-        "file_name",
-        F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
-        F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
-        (F.coalesce("data_lines", F.lit(0)) - F.coalesce("loaded", F.lit(0))).cast("bigint").alias("malformed"),
+    checked = check_lines(lines).select("file_name", (F.col("outcome") == LOADED).alias("good"))
+    # One row without an outcome per header keeps files that hold nothing else.
+    others = lines.where("line_no <= 1 OR line IN ('', '\r')").select("file_name", F.lit(None).cast("boolean").alias("good"))
+    return checked.unionByName(others).groupBy("file_name").agg(
+        F.count("good").alias("data_lines"),
+        F.count_if("good").alias("loaded"),
+        F.count_if(~F.col("good")).alias("malformed"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -284,11 +284,13 @@ def prepare(
     settings: TrainingSettings = DEFAULT_TRAINING,
     chronological: bool = False,
     with_sample: bool = True,
+    split_by="trip_id",
 ) -> Prepared:
     """Split feature rows, then write trips (partitioned by split), stats and sample.
 
     The source is read once, by the split write; statistics, the sample and
-    all counts come from the written training table.
+    all counts come from the written training table.  A random split hashes
+    ``split_by``, a column or its name.
     """
     if chronological:
         # feature_rows must carry seconds_count; the threshold needs its own
@@ -298,7 +300,7 @@ def prepare(
         split, _ = chronological_split(staged_rows, settings.train_fraction, exact=True)
         split = split.drop("seconds_count")
     else:
-        split = random_split(feature_rows, settings.train_fraction)
+        split = random_split(feature_rows, settings.train_fraction, split_by)
     trips_path = f"{run_dir}/trips"
     trips = write_table(split, trips_path, partition_by="split")
     counts = {r["split"]: r["n"] for r in trips.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -383,28 +385,18 @@ def chronological_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct trips, mean fare and mean distance of each side (both always present)."""
-    df = split_trips(spark, data_dir)
-    aggs = []
-    for side in (TRAIN, VALID):
-        on = F.col("split") == side
-        aggs += [
-            F.count(F.when(on, 1)).alias(f"{side}_n"),
-            F.count_distinct(F.when(on, F.col("trip_id"))).alias(f"{side}_trips"),
-            F.avg(F.when(on, F.col("fare_amount"))).alias(f"{side}_fare"),
-            F.avg(F.when(on, F.col("distance_km"))).alias(f"{side}_km"),
-        ]
-    one = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(side).alias("split"),
-            F.col(f"{side}_n").cast("bigint").alias("n_rows"),
-            F.col(f"{side}_trips").cast("bigint").alias("trips"),
-            F.col(f"{side}_fare").alias("mean_fare"),
-            F.col(f"{side}_km").alias("mean_distance_km"),
-        )
-        for side in (TRAIN, VALID)
-    ]
-    return one.select(F.inline(F.array(*structs)))
+    # Copies of a trip share a side, so one row per trip and side is enough to count trips.
+    trips = split_trips(spark, data_dir).groupBy("split", "trip_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("fare_amount").alias("fare"), F.sum("distance_km").alias("km")
+    )
+    by_side = trips.groupBy("split").agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("trips"),
+        (F.sum("fare") / F.sum("n")).alias("mean_fare"),
+        (F.sum("km") / F.sum("n")).alias("mean_distance_km"),
+    )
+    sides = spark.range(1).select(F.explode(F.array(F.lit(TRAIN), F.lit(VALID))).alias("split"))
+    return sides.join(by_side, "split", "left").fillna(0, ["n_rows", "trips"])
 
 
 def scaling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,9 +411,7 @@ def embedding_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_value_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validation counts of each category code and whether the embeddings cover it."""
-    split = split_trips(spark, data_dir)
-    sizes = embedding_sizes_of(split.where(F.col("split") == TRAIN))
-    codes = split.select(
+    codes = split_trips(spark, data_dir).select(
         "split",
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("code")) for c in CAT_COLS])),
     )
@@ -429,14 +419,14 @@ def category_value_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("split") == TRAIN, 1)).alias("train_rows"),
         F.count(F.when(F.col("split") == VALID, 1)).alias("valid_rows"),
     )
-    # sizes holds at most one row per categorical feature.
-    joined = counted.join(F.broadcast(sizes.select("feature", "n")), "feature", "left")
-    return joined.select(
+    # The tables reach up to the largest training code; a feature has at most 24 codes.
+    largest = F.max(F.when(F.col("train_rows") > 0, F.col("code"))).over(Window.partitionBy("feature"))
+    return counted.select(
         "feature",
         F.col("code").cast("int").alias("code"),
         "train_rows",
         "valid_rows",
-        F.coalesce(F.col("code") < F.col("n"), F.lit(False)).alias("covered"),
+        F.coalesce(F.col("code") <= largest, F.lit(False)).alias("covered"),
     )
 
 

@@ -188,22 +188,23 @@ _TRIP_VALUE_COLS = (
 def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips stored more than once: copies, distinct files, and whether copies agree.
 
-    Agreement is decided per column from count, min and max, so it needs no
-    per-trip list of values: a column agrees when it is NULL in every copy, or
-    non-NULL in every copy with min equal to max (NaN equals NaN in Spark).
+    Copies agree when two 64-bit hashes of their values do, NULL being a value
+    of its own and NaN equal to NaN; so four numbers a trip are shuffled
+    instead of every column.
     """
-    raw = raw_trips(spark, data_dir)
-    aggs = [F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files")]
-    for c in _TRIP_VALUE_COLS:
-        aggs += [F.count(c).alias(f"{c}__n"), F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi")]
-    grouped = raw.groupBy("trip_id").agg(*aggs).where(F.col("copies") > 1)
-    agree = F.lit(True)
-    for c in _TRIP_VALUE_COLS:
-        col_agrees = (F.col(f"{c}__n") == 0) | (
-            (F.col(f"{c}__n") == F.col("copies")) & (F.col(f"{c}__lo") == F.col(f"{c}__hi"))
+    values = [x for c in _TRIP_VALUE_COLS for x in (F.col(c).isNull(), F.col(c))]
+    rows = raw_trips(spark, data_dir).select(
+        "trip_id", "source_file", F.xxhash64(*values).alias("a"), F.xxhash64(F.lit("second"), *values).alias("b")
+    )
+    return (
+        rows.groupBy("trip_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct("source_file").alias("files"),
+            ((F.min("a") == F.max("a")) & (F.min("b") == F.max("b"))).alias("consistent"),
         )
-        agree = agree & col_agrees
-    return grouped.select("trip_id", "copies", "files", agree.alias("consistent"))
+        .where("copies > 1")
+    )
 
 
 # --- trends and arrival ---------------------------------------------------------

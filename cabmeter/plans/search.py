@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from cabmeter.model.layout import load_model
 from cabmeter.model.training import FitConfig
+from cabmeter.operators.cleaning import trip_features
 from cabmeter.operators.pricing import price_requests
-from cabmeter.operators.splits import holdout_split
+from cabmeter.operators.splits import holdout_split, with_seconds_count
 from cabmeter.operators.stats import collect_scaler
 from cabmeter.plans.common import features, write_table
-from cabmeter.plans.modeling import distinct_requests, train_and_evaluate
+from cabmeter.plans.ingest import load_trip_csv
+from cabmeter.plans.modeling import TrainResult, distinct_requests, train_and_evaluate
 from cabmeter.plans.preparation import Prepared, build_tuning_feed, load_prepared, prepare
 from cabmeter.session import new_run_dir, shared_dir
-from cabmeter.sources import read_tuning_trials
+from cabmeter.sources import read_trip_csv_lines, read_tuning_trials
 from cabmeter.spec import DEFAULT_TRAINING, TrainingSettings
 from cabmeter.tuning import trials as trial_ops
 from cabmeter.tuning.space import layers_of, sample_trials
@@ -220,14 +222,60 @@ def price_requests_with_new_model(
         tables = prepare(spark, features(spark, data_dir), new_run_dir(spark, "price_requests_with_new_model"))
     else:
         tables = replace(load_prepared(spark, prepared), run_dir=new_run_dir(spark, "price_requests_with_new_model"))
+    _, result = tune_train_publish(spark, tables, model_name, epochs, n_trials)
+    write_table(spark.createDataFrame([(model_name, result.rmse)], "model_name string, rmse double"), f"{tables.run_dir}/validation")
+    return price_requests_by_name(spark, data_dir, model_name)
+
+
+def tune_train_publish(
+    spark: SparkSession, tables: Prepared, model_name: str, epochs: int, n_trials: int, parallelism: int | None = None
+) -> tuple[dict, TrainResult]:
+    """Tune and train on prepared tables and save the model under ``model_name``: (best trial, result)."""
     if not tables.train_rows:
         raise ValueError("cannot train a fare model on no training rows")
-    best = pick_best(run_search(spark, tables, n_trials))
+    best = pick_best(run_search(spark, tables, n_trials, parallelism=parallelism))
     config = FitConfig(lr=best["lr"], wd=best["wd"], dp=best["dp"], widths=tuple(best["layers"]), epochs=epochs)
     result = train_and_evaluate(spark, tables, config, model_id=int(best["trial_id"]))
-    write_table(spark.createDataFrame([(model_name, result.rmse)], "model_name string, rmse double"), f"{tables.run_dir}/validation")
     publish_model(spark, result.model_path, model_name)
-    return price_requests_by_name(spark, data_dir, model_name)
+    return best, result
+
+
+def fare_model_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    train_fraction: float = 0.95,
+    chronological_split: bool = False,
+    trials: int = DEFAULT_TRIALS,
+    parallelism: int = 1,
+    epochs: int = 3,
+    model_name: str = "fare_model",
+) -> DataFrame:
+    """Load dropped CSV files, clean, split, tune, train, save under ``model_name`` and validate.
+
+    The random split hashes each trip's key, so re-sent copies of a trip share
+    a side.  Trips and malformed lines, the sides, statistics, the tuning
+    sample and the trials are written under the run folder.  Without training
+    rows the job raises a ValueError.
+    """
+    run = new_run_dir(spark, "fare_model_from_csv")
+    loaded, _ = load_trip_csv(spark, read_trip_csv_lines(spark, data_dir), run)
+    # Rows without a key get an id of their own, so that they spread over samples and shards.
+    ident = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64("file_name", "line_no"))
+    rows = trip_features(loaded.withColumn("trip_id", ident), extra_cols=("key", "local_pickup"))
+    if chronological_split:
+        rows = with_seconds_count(rows)
+    tables = prepare(
+        spark, rows.drop("local_pickup"), run, replace(DEFAULT_TRAINING, train_fraction=train_fraction),
+        chronological=chronological_split, split_by=F.coalesce("key", F.lit("")),
+    )
+    best, result = tune_train_publish(spark, tables, model_name, epochs, trials, parallelism)
+    return spark.createDataFrame(
+        [(
+            model_name, loaded.count(), result.train_rows, result.valid_rows, best["lr"], result.rmse, result.baseline_rmse,
+        )],
+        "model_name string, loaded_rows bigint, train_rows bigint, valid_rows bigint, lr double, rmse double, "
+        "baseline_rmse double",
+    )
 
 
 def tpe_proposal(spark: SparkSession, data_dir: str) -> DataFrame:

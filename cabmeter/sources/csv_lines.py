@@ -40,8 +40,8 @@ HEADER_BROADCAST_FILES = 200_000
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """A line stored twice (same file_name and line_no) counts once."""
-    return lines.dropDuplicates(["file_name", "line_no"])
+    """A line stored twice counts once; rows equal in file_name and line_no hold the same text."""
+    return lines.select("file_name", "line_no", "line").distinct()
 
 
 def _text(line_no: Column, line: Column) -> Column:
@@ -167,14 +167,6 @@ def _typed(c: str) -> Column:
     return raw.alias(c)
 
 
-def data_line_counts(lines: DataFrame) -> DataFrame:
-    """Per file: distinct data lines (line_no > 1) that are not empty once a trailing CR is removed."""
-    data = distinct_lines(lines).where(F.col("line_no") > 1)
-    return data.where(_text(F.col("line_no"), F.col("line")) != "").groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines")
-    )
-
-
 # Inferred types from narrowest to widest within the numeric family.
 _NUMERIC = {1: "int", 2: "bigint", 3: "double"}
 

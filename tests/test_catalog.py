@@ -4,17 +4,32 @@ from __future__ import annotations
 
 import inspect
 
-from cabmeter.plans.catalog import JOBS
+import pytest
+
+from cabmeter.plans import search
+from cabmeter.plans.catalog import jobs, parse_setting
 
 
 def test_every_job_takes_spark_and_a_data_folder():
-    assert len(JOBS) >= 60
-    for name, job in JOBS.items():
+    known = jobs()
+    assert len(known) >= 60
+    for name, job in known.items():
         params = list(inspect.signature(job).parameters)
         assert params[:2] == ["spark", "data_dir"], name
         assert job.__doc__, name
 
 
+def test_settings_take_the_type_of_their_default():
+    job = search.fare_model_from_csv
+    texts = ["epochs=30", "train_fraction=0.9", "chronological_split=true", "model_name=june"]
+    assert dict(parse_setting(job, t) for t in texts) == {
+        "epochs": 30, "train_fraction": 0.9, "chronological_split": True, "model_name": "june"
+    }
+    for wrong in ("epochs=many", "speed=3", "epochs", "chronological_split=perhaps"):
+        with pytest.raises(ValueError):
+            parse_setting(job, wrong)
+
+
 def test_command_line_lists_jobs(capsys):
     from cabmeter.__main__ import main
 
