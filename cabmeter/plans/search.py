@@ -21,7 +21,7 @@ from cabmeter.plans.ingest import load_trip_csv
 from cabmeter.plans.modeling import TrainResult, distinct_requests, train_and_evaluate
 from cabmeter.plans.preparation import Prepared, build_tuning_feed, load_prepared, prepare
 from cabmeter.session import new_run_dir, shared_dir
-from cabmeter.sources import read_trip_csv_lines, read_tuning_trials
+from cabmeter.sources import read_search_trials, read_trip_csv_lines, read_tuning_trials
 from cabmeter.spec import DEFAULT_TRAINING, TrainingSettings
 from cabmeter.tuning import trials as trial_ops
 from cabmeter.tuning.space import layers_of, sample_trials
@@ -62,6 +62,18 @@ SELECT trial_id, layers, 8 * lr AS final_lr,
 FROM (SELECT *, [layer_1, layer_2, layer_3][1:n_layers]::INT[] AS layers FROM ({_DISTINCT_TRIALS_SQL}))
 """
 
+SEGMENT_SEARCH_PROGRESS_SQL = """
+WITH t AS (SELECT DISTINCT ON (trial_id) * FROM search_trials),
+b AS (
+  SELECT DISTINCT ON (study) study, trial_id, rmse, finished_at FROM t
+  WHERE status = 'ok' AND rmse IS NOT NULL AND NOT isnan(rmse) AND NOT isinf(rmse)
+  ORDER BY study, rmse, finished_at, trial_id
+)
+SELECT t.study, count(*) AS trials, any_value(b.trial_id) AS best_trial, any_value(b.rmse) AS best_rmse,
+       count(*) FILTER (WHERE b.study IS NULL OR t.finished_at > b.finished_at) AS trials_since_best
+FROM t LEFT JOIN b ON b.study = t.study GROUP BY t.study
+"""
+
 # --- history reports -----------------------------------------------------------
 
 
@@ -281,3 +293,13 @@ def fare_model_from_csv(
 def tpe_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next 3 configurations per study from its trial history, by TPE density ratios."""
     return propose(spark, read_tuning_trials(spark, data_dir))
+
+
+def segment_search_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next 3 configurations for the search of each segment of trips, by TPE density ratios."""
+    return propose(spark, read_search_trials(spark, data_dir))
+
+
+def segment_search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment's search: trials, the best trial, and trials finished since, to tell when to stop."""
+    return trial_ops.search_progress(read_search_trials(spark, data_dir))

@@ -8,6 +8,8 @@ table its sink holds at the end.  The same ``run_*`` functions of
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,12 +60,13 @@ RESULT_SCHEMAS = {
 }
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema, read=None) -> DataFrame:
     """A sink's table, or an empty frame of its schema when nothing was written."""
+    read = read or spark.read.schema(schema).parquet
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     if hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path):
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return read(path).select(*schema.fieldNames())
     return spark.createDataFrame([], schema)
 
 
@@ -82,7 +85,7 @@ def streaming_fare_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFr
     run = new_run_dir(spark, "streaming_fare_by_weekday_hour")
     stream = jobs.read_stream(spark, table_path(data_dir, "trip_records"))
     jobs.run_fare_by_weekday_hour(stream, f"{run}/result", f"{run}/checkpoint")
-    return _read_or_empty(spark, f"{run}/result", RESULT_SCHEMAS["weekday_hour"])
+    return _read_or_empty(spark, f"{run}/result", RESULT_SCHEMAS["weekday_hour"], partial(jobs.read_published, spark))
 
 
 def streaming_scaling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +93,7 @@ def streaming_scaling_statistics(spark: SparkSession, data_dir: str) -> DataFram
     run = new_run_dir(spark, "streaming_scaling_statistics")
     stream = jobs.read_stream(spark, table_path(data_dir, "trip_records"))
     jobs.run_scaling_statistics(stream, f"{run}/result", f"{run}/checkpoint")
-    return _read_or_empty(spark, f"{run}/result", RESULT_SCHEMAS["scaling"])
+    return _read_or_empty(spark, f"{run}/result", RESULT_SCHEMAS["scaling"], partial(jobs.read_published, spark))
 
 
 def streaming_request_scoring(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:

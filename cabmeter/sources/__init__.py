@@ -3,6 +3,7 @@
 from cabmeter.sources.tables import (
     read_fare_models,
     read_fare_requests,
+    read_search_trials,
     read_table,
     read_trip_csv_lines,
     read_trip_records,
@@ -12,6 +13,7 @@ from cabmeter.sources.tables import (
 __all__ = [
     "read_fare_models",
     "read_fare_requests",
+    "read_search_trials",
     "read_table",
     "read_trip_csv_lines",
     "read_trip_records",

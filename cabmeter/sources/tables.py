@@ -42,3 +42,8 @@ def read_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_tuning_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of hyper-parameter searches, one row per reported trial."""
     return read_table(spark, data_dir, "tuning_trials")
+
+
+def read_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of long searches, one per segment of trips, with the columns of the tuning trials."""
+    return read_table(spark, data_dir, "search_trials")

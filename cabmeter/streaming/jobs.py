@@ -8,6 +8,9 @@ checkpoint resumes where the last run stopped.
 
 from __future__ import annotations
 
+import time
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +45,32 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB: every id ever seen need not fit in executor memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def publish(result: DataFrame, table: str, batch_id: int) -> None:
+    """Add a small result as the newest version of ``table``; earlier versions stay readable."""
+    result.coalesce(1).write.parquet(f"{table}/batch={batch_id}/saved_at={time.time_ns()}")
+
+
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version that :func:`publish` has completed."""
+    versions = spark.read.parquet(table)
+    newest = versions.agg(F.max(F.struct("batch", "saved_at")).alias("v")).first()["v"]
+    if newest is None:
+        return versions.drop("batch", "saved_at")
+    return versions.where((F.col("batch") == newest.batch) & (F.col("saved_at") == newest.saved_at)).drop("batch", "saved_at")
+
+
 def _start(writer, available_now: bool):
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -71,8 +100,8 @@ def run_fare_by_weekday_hour(stream: DataFrame, table: str, checkpoint: str, ava
     """Keep count, mean fare and mean distance per (weekday, hour) current.
 
     The aggregation state (at most 168 groups) lives in the checkpoint; late
-    rows are counted whenever they arrive.  After each batch the full result
-    replaces the result table, which makes replays idempotent.
+    rows are counted whenever they arrive.  Each batch publishes the full result
+    as a new version, so readers (:func:`read_published`) always find a table.
     """
     agg = (
         trip_features(stream, DEFAULT_RULES)
@@ -84,10 +113,8 @@ def run_fare_by_weekday_hour(stream: DataFrame, table: str, checkpoint: str, ava
         )
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(table)
-
-    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, batch_id: publish(batch, table, batch_id))
     return _start(writer, available_now)
 
 
@@ -104,7 +131,7 @@ def run_scaling_statistics(stream: DataFrame, table: str, checkpoint: str, avail
         aggs += [F.avg(F.col(c).cast("double")).alias(f"{c}__mean"), F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__sd")]
     agg = train.agg(*aggs)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish_statistics(batch: DataFrame, batch_id: int) -> None:
         rows = F.array(
             *[
                 F.struct(
@@ -116,9 +143,9 @@ def run_scaling_statistics(stream: DataFrame, table: str, checkpoint: str, avail
                 for i, c in enumerate(CONT_COLS)
             ]
         )
-        batch.select(F.inline(rows)).coalesce(1).write.mode("overwrite").parquet(table)
+        publish(batch.select(F.inline(rows)), table, batch_id)
 
-    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish_statistics)
     return _start(writer, available_now)
 
 
@@ -136,7 +163,8 @@ def run_request_scoring(stream: DataFrame, params: dict, sink: str, checkpoint:
         .option("checkpointLocation", checkpoint)
         .option("path", sink)
     )
-    return _start(writer, available_now)
+    with _state_on_disk(stream.sparkSession):
+        return _start(writer, available_now)
 
 
 def run_csv_load(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
@@ -146,47 +174,39 @@ def run_csv_load(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoin
     A line stored twice is dropped by the stream's deduplication state on
     (file_name, line_no), so each line is handled once.  Per batch:
 
-    * the batch's lines are staged once as a table partition;
-    * header lines are appended to a header table (one row per file);
-    * data lines whose file's header is known are typed and appended to the
-      checked-lines table, with outcome 'loaded' or 'quarantined' and a
-      reason for the latter;
-    * data lines of files without a header yet are parked as pending;
-    * when a file's header arrives, its parked lines are loaded once.
-
-    Each batch writes only its own ``batch=<id>`` partitions, replacing them,
-    so a replayed batch leaves the same tables; total work grows with the
-    number of lines, not with how often a file is revisited.
+    * the batch's lines are staged once;
+    * its header lines are added to the header table (one row per file);
+    * its data lines and those still parked are typed and added to the
+      checked-lines table if their file's header is known, with outcome
+      'loaded' or 'quarantined' and a reason for the latter;
+    * the others are parked for the next batch, so the newest ``parked``
+      folder holds the lines whose header has not arrived.
+
+    A batch reads its own lines, the parked ones and one header row per file,
+    never lines that were handled before.  It writes only its own
+    ``batch=<id>`` folders, replacing them, so a replay leaves the same tables.
     """
-    staged_path = f"{out_dir}/arrived"
-    headers_path = f"{out_dir}/headers"
-    pending_path = f"{out_dir}/pending"
-    checked_path = f"{out_dir}/checked"
-    replace = {"partitionOverwriteMode": "dynamic"}
+    stored = "file_name string, line_no bigint, line string"
 
-    def write(df: DataFrame, path: str, batch_id: int) -> None:
-        df.withColumn("batch", F.lit(batch_id)).write.options(**replace).mode("overwrite").partitionBy("batch").parquet(path)
-
-    stored = "file_name string, line_no bigint, line string, batch int"
-
-    def read_stored(path: str) -> DataFrame:
-        return spark.read.schema(stored).parquet(path)
+    def store(df: DataFrame, table: str, batch_id: int) -> DataFrame:
+        path = f"{out_dir}/{table}/batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is evaluated once, into its own staged partition.
-        write(batch.select("file_name", "line_no", "line"), staged_path, batch_id)
-        lines = read_stored(staged_path).where(F.col("batch") == batch_id).drop("batch")
-        new_headers = lines.where(F.col("line_no") == 1)
-        write(new_headers, headers_path, batch_id)
-        known = read_stored(headers_path).where(F.col("batch") <= batch_id).select("file_name").distinct()
-        data = lines.where(F.col("line_no") > 1)
-        ready = data.join(known, "file_name", "left_semi")
-        write(data.join(known, "file_name", "left_anti"), pending_path, batch_id)
-        parked = read_stored(pending_path).where(F.col("batch") < batch_id).drop("batch")
-        ready = ready.unionByName(parked.join(new_headers.select("file_name"), "file_name", "left_semi"))
-        header_rows = read_stored(headers_path).where(F.col("batch") <= batch_id).drop("batch")
-        write(check_lines(ready.unionByName(header_rows)), checked_path, batch_id)
+        lines = store(batch.select("file_name", "line_no", "line"), "arrived", batch_id)
+        store(lines.where("line_no = 1"), "headers", batch_id)
+        headers = spark.read.schema(f"{stored}, batch int").parquet(f"{out_dir}/headers").where(F.col("batch") <= batch_id)
+        headers = headers.drop("batch")
+        waiting = lines.where("line_no > 1")
+        if batch_id > 0:
+            waiting = waiting.unionByName(spark.read.schema(stored).parquet(f"{out_dir}/parked/batch={batch_id - 1}"))
+        known = headers.select("file_name")
+        store(waiting.join(known, "file_name", "left_anti").select(*lines.columns), "parked", batch_id)
+        ready = waiting.join(known, "file_name", "left_semi").select(*lines.columns)
+        store(check_lines(ready.unionByName(headers)), "checked", batch_id)
 
     unique = stream.dropDuplicates(["file_name", "line_no"])
     writer = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    return _start(writer, available_now)
+    with _state_on_disk(spark):
+        return _start(writer, available_now)

@@ -1,25 +1,22 @@
 """Tree-structured Parzen estimator proposals (Bergstra et al., 2011) as Spark jobs.
 
-For every study, finished trials are ranked by RMSE and the best fraction
-``gamma`` form the "good" set, the rest the "bad" set.  For each
-parameter, each set gets a Parzen density l(x) (good) and g(x) (bad) over
-the parameter's unit-scale range, mixed with a uniform prior.  Candidates
-drawn from the prior are scored by log l(x) - log g(x); each proposal keeps
-the best candidate of every parameter, as TPE treats parameters
-independently.
-
-Densities are binned kernel estimates: trial values are counted into a
-fixed number of bins and smoothed with a Gaussian over bin distances, so the
-work grows with the number of trials, never with pairs of trials and
-candidates.  The bin-to-bin kernel table has bins^2 rows whatever the data,
-which is the only broadcast.
+For every study, the best fraction ``gamma`` of the finished trials are the
+"good" set, the rest the "bad" set.  For each parameter, each set gets a
+Parzen density l(x) (good) and g(x) (bad) over the parameter's unit-scale
+range, mixed with a uniform prior.  Candidates drawn from the prior are scored
+by log l(x) - log g(x); each proposal keeps the best candidate of every
+parameter, as TPE treats parameters independently.
+
+Trial values are counted into a fixed number of bins, so one row per study and
+parameter holds all that its densities need, however long the study ran; the
+log ratio at each bin sums a Gaussian over the counted bins inside that row.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions import uniform
@@ -30,68 +27,62 @@ GAMMA = 0.25
 BINS = 64
 CANDIDATES = 64
 PRIOR_WEIGHT = 1.0
+CHOICE = "n_layers"
+# Ranks in the threshold between good and bad trials are off by at most 1 in 10,000 of a study.
+RANK_ACCURACY = 10_000
 
 
-def _labelled_history(trials: DataFrame, gamma: float) -> DataFrame:
+def labelled_history(trials: DataFrame, gamma: float = GAMMA) -> DataFrame:
+    """Finished trials, each once, with ``good`` for those up to the study's ``gamma`` quantile of RMSE."""
     ok = distinct_trials(trials).where((F.col("status") == "ok") & finite("rmse"))
-    by_rmse = Window.partitionBy("study").orderBy("rmse", "trial_id")
-    n = F.count(F.lit(1)).over(Window.partitionBy("study"))
-    ranked = ok.withColumn("_rank", F.row_number().over(by_rmse)).withColumn("_n", n)
-    return ranked.withColumn("good", F.col("_rank") <= F.ceil(F.lit(gamma) * F.col("_n")))
-
-
-def _kernel_table(spark: SparkSession, bins: int) -> DataFrame:
-    pairs = spark.range(bins * bins)
-    return pairs.select(
-        (F.col("id") / bins).cast("int").alias("b_from"),
-        (F.col("id") % bins).cast("int").alias("b_to"),
-        (((F.col("id") % bins) - (F.col("id") / bins).cast("int")) / F.lit(float(bins))).alias("d"),
+    limits = ok.groupBy("study").agg(F.percentile_approx("rmse", gamma, RANK_ACCURACY).alias("limit"))
+    return ok.join(limits, "study").withColumn("good", F.col("rmse") <= F.col("limit"))
+
+
+def binned_history(history: DataFrame, bins: int = BINS) -> DataFrame:
+    """One row per study and parameter: its ``bins`` as (bin, good trials, bad trials), and each set's size and spread."""
+    values = [F.struct(F.lit(p).alias("param"), to_unit(p, F.col(p)).cast("double").alias("x")) for p in CONTINUOUS]
+    # The number of layers is a choice: its values are its bins.
+    values.append(F.struct(F.lit(CHOICE).alias("param"), F.col(CHOICE).cast("double").alias("x")))
+    x = F.least(F.greatest("x", F.lit(0.0)), F.lit(1.0 - 1e-12))
+    long = history.select("study", "good", F.inline(F.array(*values))).select(
+        "study", "param", "good",
+        F.when(F.col("param") == CHOICE, F.col("x")).otherwise(x).alias("x"),
+        F.when(F.col("param") == CHOICE, F.col("x")).otherwise(F.floor(x * bins)).cast("int").alias("bin"),
     )
 
+    def sums(on: Column, name: str) -> list[Column]:
+        value = F.when(on, F.col("x"))
+        return [F.count(value).alias(name), F.sum(value).alias(f"{name}_x"), F.sum(value * value).alias(f"{name}_xx")]
 
-def continuous_densities(spark: SparkSession, history: DataFrame, bins: int = BINS) -> DataFrame:
-    """Prior-mixed binned Parzen densities per (study, param, good, bin)."""
-    params = list(CONTINUOUS)
-    long = history.select(
-        "study",
-        "good",
-        F.inline(F.array(*[F.struct(F.lit(p).alias("param"), to_unit(p, F.col(p)).alias("x")) for p in params])),
-    ).withColumn("x", F.least(F.greatest(F.col("x"), F.lit(0.0)), F.lit(1.0 - 1e-12)))
-    long = long.withColumn("bin", F.floor(F.col("x") * bins).cast("int"))
-    groups = long.groupBy("study", "param", "good").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("sd")
-    )
-    # Scott's rule on the unit scale, kept between one bin and half the range.
-    bandwidth = F.least(
-        F.greatest(F.lit(1.06) * F.coalesce(F.col("sd"), F.lit(0.25)) * F.pow(F.col("n"), -0.2), F.lit(1.0 / bins)),
-        F.lit(0.5),
-    )
-    groups = groups.withColumn("h", bandwidth)
-    counts = long.groupBy("study", "param", "good", "bin").agg(F.count(F.lit(1)).alias("c"))
-    smoothed = (
-        counts.join(F.broadcast(_kernel_table(spark, bins)), F.col("bin") == F.col("b_from"))
-        .join(groups, ["study", "param", "good"])
-        .withColumn(
-            "k",
-            F.col("c") * F.exp(-0.5 * F.pow(F.col("d") / F.col("h"), 2)) / (F.col("h") * math.sqrt(2 * math.pi)),
-        )
-        .groupBy("study", "param", "good", F.col("b_to").alias("bin"))
-        .agg(F.sum("k").alias("ksum"))
-    )
-    return smoothed.join(groups.select("study", "param", "good", "n"), ["study", "param", "good"]).select(
-        "study", "param", "good", "bin",
-        ((F.col("ksum") + F.lit(PRIOR_WEIGHT)) / (F.col("n") + F.lit(PRIOR_WEIGHT))).alias("density"),
+    per_bin = long.groupBy("study", "param", "bin").agg(*sums(F.col("good"), "good"), *sums(~F.col("good"), "bad"))
+    return per_bin.groupBy("study", "param").agg(
+        F.sort_array(F.collect_list(F.struct("bin", "good", "bad"))).alias("bins"),
+        *[F.sum(c).alias(f"n_{c}") for c in ("good", "good_x", "good_xx", "bad", "bad_x", "bad_xx")],
     )
 
 
-def _choice_densities(history: DataFrame) -> DataFrame:
+def _bandwidth(of: str, bins: int) -> Column:
+    """Scott's rule on the unit scale, kept between one bin and half the range."""
+    n, total, squares = (F.col(f"n_{of}{s}") for s in ("", "_x", "_xx"))
+    variance = F.greatest((squares - total * total / n) / (n - 1), F.lit(0.0))
+    spread = F.when(n > 1, F.sqrt(variance)).otherwise(F.lit(0.25))
+    return F.least(F.greatest(F.lit(1.06) * spread * F.pow(n, F.lit(-0.2)), F.lit(1.0 / bins)), F.lit(0.5))
+
+
+def _log_density(of: str, bin_no: Column, bins: int) -> Column:
+    """Log of a set's density at a bin, mixed with the uniform prior; 0 for an empty set."""
+    h, n = F.col(f"h_{of}"), F.col(f"n_{of}")
+
+    def kernel(b: Column) -> Column:
+        away = (b["bin"] - bin_no) / F.lit(float(bins)) / h
+        return b[of] * F.exp(-0.5 * away * away) / (h * math.sqrt(2 * math.pi))
+
     k = len(LAYER_CHOICES)
-    counts = history.groupBy("study", "good", "n_layers").agg(F.count(F.lit(1)).alias("c"))
-    totals = history.groupBy("study", "good").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(totals, ["study", "good"]).select(
-        "study", "good", F.col("n_layers").alias("choice"),
-        ((F.col("c") + F.lit(PRIOR_WEIGHT / k)) / (F.col("n") + F.lit(PRIOR_WEIGHT))).alias("density"),
-    )
+    smooth = F.aggregate("bins", F.lit(0.0), lambda total, b: total + kernel(b))
+    counted = F.aggregate("bins", F.lit(0.0), lambda total, b: total + F.when(b["bin"] == bin_no, b[of]).otherwise(0))
+    weight = F.when(F.col("param") == CHOICE, k * counted).otherwise(smooth)
+    return F.when(n > 0, F.log((weight + PRIOR_WEIGHT) / (n + PRIOR_WEIGHT))).otherwise(F.lit(0.0))
 
 
 def propose(
@@ -105,68 +96,39 @@ def propose(
     """Next configurations per study, ranked by TPE's density ratio.
 
     One row per (study, proposal): the parameter values and the summed log
-    density ratio of the chosen values.
+    density ratio of the chosen values.  A study without a finished trial of
+    finite RMSE gets no proposals.
     """
-    return _propose(spark, _labelled_history(trials, gamma), n_proposals, candidates, bins)
-
-
-def _propose(spark: SparkSession, history: DataFrame, n_proposals: int, candidates: int, bins: int) -> DataFrame:
-    studies = history.select("study").distinct()
-    draws = studies.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(n_proposals * candidates - 1))))
-    draws = draws.withColumns(
-        {"proposal": (F.col("draw") / candidates).cast("int") + 1, "cand": (F.col("draw") % candidates).cast("int")}
-    )
-
-    def salt(param: str):
-        return F.concat(F.lit(f"tpe:{param}:"), F.col("study"), F.lit(":"), F.col("proposal").cast("string"))
-
-    dens = continuous_densities(spark, history, bins)
-    good = dens.where("good").select("study", "param", "bin", F.col("density").alias("l"))
-    bad = dens.where("NOT good").select("study", "param", "bin", F.col("density").alias("g"))
-    cont = draws.select(
-        "study", "proposal", "cand",
-        F.inline(F.array(*[F.struct(F.lit(p).alias("param"), uniform(salt(p), "cand").alias("x")) for p in CONTINUOUS])),
-    ).withColumn("bin", F.least(F.floor(F.col("x") * bins).cast("int"), F.lit(bins - 1)))
-    scored = (
-        cont.join(good, ["study", "param", "bin"], "left")
-        .join(bad, ["study", "param", "bin"], "left")
-        .withColumn("score", F.log(F.coalesce("l", F.lit(1.0))) - F.log(F.coalesce("g", F.lit(1.0))))
-    )
-    best_cont = scored.groupBy("study", "proposal", "param").agg(
-        F.max(F.struct("score", (-F.col("cand")).alias("neg_cand"), "x")).alias("b")
-    )
-
     k = len(LAYER_CHOICES)
-    choice_d = _choice_densities(history)
-    choices = draws.withColumn(
-        "choice", (F.lit(1) + F.least(F.floor(uniform(salt("n_layers"), "cand") * k), F.lit(k - 1))).cast("int")
-    )
-    lc = choice_d.where("good").select("study", "choice", F.col("density").alias("l"))
-    gc = choice_d.where("NOT good").select("study", "choice", F.col("density").alias("g"))
-    uniform_density = 1.0 / k
-    choice_scored = (
-        choices.join(lc, ["study", "choice"], "left")
-        .join(gc, ["study", "choice"], "left")
-        .withColumn(
-            "score",
-            F.log(F.coalesce("l", F.lit(uniform_density))) - F.log(F.coalesce("g", F.lit(uniform_density))),
+    seeds = (
+        binned_history(labelled_history(trials, gamma), bins)
+        .withColumns({"h_good": _bandwidth("good", bins), "h_bad": _bandwidth("bad", bins)})
+        .select(
+            "study", "param",
+            F.transform(
+                F.sequence(F.lit(0), F.lit(bins - 1)),
+                lambda at: _log_density("good", at, bins) - _log_density("bad", at, bins),
+            ).alias("scores"),
         )
     )
-    best_choice = choice_scored.groupBy("study", "proposal").agg(
-        F.max(F.struct("score", (-F.col("cand")).alias("neg_cand"), "choice")).alias("c")
+    draws = seeds.withColumn("proposal", F.explode(F.sequence(F.lit(1), F.lit(n_proposals)))).withColumn(
+        "cand", F.explode(F.sequence(F.lit(0), F.lit(candidates - 1)))
     )
-
-    wide = best_cont.groupBy("study", "proposal").agg(
-        *[F.max(F.when(F.col("param") == p, F.col("b.x"))).alias(f"u_{p}") for p in CONTINUOUS],
-        F.sum("b.score").alias("cont_score"),
+    salt = F.concat(F.lit("tpe:"), F.col("param"), F.lit(":"), F.col("study"), F.lit(":"), F.col("proposal").cast("string"))
+    drawn = draws.withColumn("x", uniform(salt, "cand")).withColumn(
+        "at", F.when(F.col("param") == CHOICE, F.floor(F.col("x") * k) + 1).otherwise(F.floor(F.col("x") * bins)).cast("int")
     )
-    out = wide.join(best_choice, ["study", "proposal"])
-    out = out.select(
+    score = F.get("scores", F.col("at"))
+    scored = drawn.select("study", "proposal", "param", F.struct(score.alias("score"), (-F.col("cand")).alias("order"), "x", "at").alias("c"))
+    names = (*CONTINUOUS, CHOICE)
+    best = scored.groupBy("study", "proposal").agg(
+        *[F.max(F.when(F.col("param") == p, F.col("c"))).alias(f"best_{p}") for p in names]
+    )
+    return best.select(
         "study",
         "proposal",
-        *[from_unit(p, F.col(f"u_{p}")).alias(p) for p in ("lr", "wd", "dp")],
-        F.col("c.choice").alias("n_layers"),
-        *[from_unit(p, F.col(f"u_{p}")).alias(p) for p in ("layer_1", "layer_2", "layer_3")],
-        (F.col("cont_score") + F.col("c.score")).alias("log_density_ratio"),
-    )
-    return out.withColumn("layers", layers_of("n_layers"))
+        *[from_unit(p, F.col(f"best_{p}.x")).alias(p) for p in ("lr", "wd", "dp")],
+        F.col(f"best_{CHOICE}.at").alias(CHOICE),
+        *[from_unit(p, F.col(f"best_{p}.x")).alias(p) for p in ("layer_1", "layer_2", "layer_3")],
+        sum((F.col(f"best_{p}.score") for p in names), F.lit(0.0)).alias("log_density_ratio"),
+    ).withColumn("layers", layers_of(CHOICE))

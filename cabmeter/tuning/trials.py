@@ -37,7 +37,7 @@ def finite(c) -> F.Column:
 
 def distinct_trials(trials: DataFrame) -> DataFrame:
     """Repeated reports of a trial are identical rows; keep one per trial_id."""
-    return trials.dropDuplicates(["trial_id"])
+    return trials.distinct()
 
 
 def parameter_count(layers: F.Column) -> F.Column:
@@ -102,6 +102,25 @@ def trial_history_summary(trials: DataFrame) -> DataFrame:
     )
 
 
+def search_progress(trials: DataFrame) -> DataFrame:
+    """Per study: trials, the best trial, and how many trials finished after it without beating it.
+
+    A study whose trials all failed or diverged has no best trial, and all of
+    its trials count as run since.  Times come from two groupings, so a study
+    of any length is spread over tasks.
+    """
+    df = distinct_trials(trials).select("study", "trial_id", "rmse", "status", "finished_at")
+    usable = (F.col("status") == "ok") & finite("rmse")
+    best = df.where(usable).groupBy("study").agg(F.min(F.struct("rmse", "finished_at", "trial_id")).alias("best"))
+    since = F.col("best").isNull() | (F.col("finished_at") > F.col("best.finished_at"))
+    return df.join(best, "study", "left").groupBy("study").agg(
+        F.count(F.lit(1)).alias("trials"),
+        F.min("best.trial_id").alias("best_trial"),
+        F.min("best.rmse").alias("best_rmse"),
+        F.count_if(since).alias("trials_since_best"),
+    )
+
+
 TRIAL_RESULT_SCHEMA = T.StructType(
     [
         T.StructField("trial_id", T.LongType()),

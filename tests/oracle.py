@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("trip_records", "trip_csv_lines", "fare_requests", "fare_models", "tuning_trials")
+TABLES = ("trip_records", "trip_csv_lines", "fare_requests", "fare_models", "tuning_trials", "search_trials")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

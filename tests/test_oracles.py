@@ -42,6 +42,7 @@ CASES = {
     "training_batches": (preparation.training_batches, preparation.TRAINING_BATCHES_SQL),
     "tuning_epoch_batches": (preparation.tuning_epoch_batches, preparation.TUNING_EPOCH_BATCHES_SQL),
     "best_trial": (search.best_trial, search.BEST_TRIAL_SQL),
+    "segment_search_progress": (search.segment_search_progress, search.SEGMENT_SEARCH_PROGRESS_SQL),
     "trial_history_summary": (search.trial_history_summary, search.TRIAL_HISTORY_SUMMARY_SQL),
     "resolve_trial_architecture": (search.resolve_trial_architecture, search.RESOLVE_TRIAL_ARCHITECTURE_SQL),
     "csv_header_validation": (ingest.csv_header_validation, ingest.CSV_HEADER_VALIDATION_SQL),

@@ -63,7 +63,9 @@ def test_weekday_hour_stream(spark, odd_dir, out):
         spark, f"{odd_dir}/trip_records.parquet", "ingested_at",
         lambda s: jobs.run_fare_by_weekday_hour(s, f"{out}/result", f"{out}/ckpt"),
     )
-    assert _rows(spark.read.parquet(f"{out}/result")) == _rows(cleaning.fare_by_weekday_hour(spark, odd_dir))
+    assert _rows(jobs.read_published(spark, f"{out}/result")) == _rows(cleaning.fare_by_weekday_hour(spark, odd_dir))
+    # Every batch left its own version, so no reader met a missing table.
+    assert spark.read.parquet(f"{out}/result").select("batch").distinct().count() == 4
 
 
 def test_scaling_statistics_stream(spark, odd_dir, out):
@@ -71,7 +73,7 @@ def test_scaling_statistics_stream(spark, odd_dir, out):
         spark, f"{odd_dir}/trip_records.parquet", "ingested_at",
         lambda s: jobs.run_scaling_statistics(s, f"{out}/result", f"{out}/ckpt"),
     )
-    got = {r["feature"]: r for r in spark.read.parquet(f"{out}/result").collect()}
+    got = {r["feature"]: r for r in jobs.read_published(spark, f"{out}/result").collect()}
     want = {r["feature"]: r for r in preparation.scaling_statistics(spark, odd_dir).collect()}
     assert set(got) == set(want)
     for k in want:
@@ -103,3 +105,21 @@ def test_csv_stream_with_lines_in_any_order(spark, odd_dir, out):
     want = ingest.trip_csv_load(spark, odd_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_csv_stream_parks_lines_only_until_their_header_arrives(spark, out):
+    # File names and lines are made up for this test.
+    header = "key,fare_amount,pickup_datetime,pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude,passenger_count"
+    trip = "k,9.5,2014-01-01 00:00:00 UTC,-73.9,40.7,-73.8,40.8,1"
+    batches = [[("late.csv", 2, trip), ("never.csv", 2, trip)], [("late.csv", 1, header)], [("late.csv", 3, trip)]]
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    parked, checked = [], []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "file_name string, line_no bigint, line string").coalesce(1).write.mode("append").parquet(src)
+        jobs.run_csv_load(spark, jobs.read_stream(spark, src), f"{out}/tables", f"{out}/ckpt")
+        parked.append(sorted(r.file_name for r in spark.read.parquet(f"{out}/tables/parked/batch={i}").collect()))
+        checked.append(sorted(r.line_no for r in spark.read.parquet(f"{out}/tables/checked/batch={i}").collect()))
+    assert parked == [["late.csv", "never.csv"], ["never.csv"], ["never.csv"]]
+    assert checked == [[], [2], [3]]
+    with open(f"{out}/ckpt/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()

@@ -60,6 +60,25 @@ def test_proposals_follow_good_trials(spark):
     assert all(0.0015 < r["lr"] < 0.006 for r in got)
 
 
+def test_studies_without_two_sets_of_trials_are_still_proposed(spark):
+    rows = [_t(1, "one", 2.0), _t(2, "same", 3.0), _t(3, "same", 3.0), _t(4, "failed", None, status="fail")]
+    got = propose(spark, spark.createDataFrame(rows, DDL), n_proposals=2).collect()
+    assert sorted((r["study"], r["proposal"]) for r in got) == [("one", 1), ("one", 2), ("same", 1), ("same", 2)]
+    assert all(len(r["layers"]) == r["n_layers"] for r in got)
+
+
+def test_every_segment_gets_proposals_inside_the_space(spark, sf001):
+    from cabmeter.plans import search
+
+    got = search.segment_search_proposals(spark, sf001).collect()
+    with_best = search.segment_search_progress(spark, sf001).where("best_trial IS NOT NULL").count()
+    assert len(got) == 3 * with_best > 0
+    for r in got:
+        assert LR_RANGE[0] <= r["lr"] <= LR_RANGE[1] and WD_RANGE[0] <= r["wd"] <= WD_RANGE[1]
+        assert DP_RANGE[0] <= r["dp"] <= DP_RANGE[1] and r["n_layers"] in (1, 2, 3)
+        assert all(WIDTH_RANGE[0] <= r[c] <= WIDTH_RANGE[1] for c in ("layer_1", "layer_2", "layer_3"))
+
+
 def test_adaptive_search_switches_to_proposals(spark, sf001):
     from cabmeter.plans.common import features
     from cabmeter.plans.preparation import prepare
