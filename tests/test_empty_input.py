@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from cabmeter.plans import cleaning, modeling, preparation, reports
+from cabmeter.plans import cleaning, ingest, modeling, preparation, reports, search, streams
 
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, sf001, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name in ("trip_records", "fare_requests", "trip_csv_lines", "tuning_trials"):
+    for name in ("trip_records", "fare_requests", "trip_csv_lines", "tuning_trials", "search_trials"):
         spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(str(folder / f"{name}.parquet"))
     spark.read.parquet(f"{sf001}/fare_models.parquet").write.parquet(str(folder / "fare_models.parquet"))
     return str(folder)
@@ -26,6 +26,19 @@ def test_row_jobs_are_empty(spark, empty_dir):
         assert getattr(preparation, job)(spark, empty_dir).count() == 0
 
 
+def test_reports_searches_and_streams_of_nothing(spark, empty_dir):
+    empty = (
+        reports.duplicate_trip_report, preparation.category_value_coverage, ingest.csv_file_load_summary,
+        search.tpe_proposal, search.segment_search_progress, streams.streaming_csv_file_load,
+        streams.streaming_fare_by_weekday_hour,
+    )
+    for job in empty:
+        assert job(spark, empty_dir).count() == 0, job.__name__
+    sides = {r.split: r for r in preparation.split_summary(spark, empty_dir).collect()}
+    assert set(sides) == {"train", "valid"}
+    assert all((r.n_rows, r.trips, r.mean_fare) == (0, 0, None) for r in sides.values())
+
+
 def test_models_without_validation_rows_have_no_metrics(spark, empty_dir):
     got = modeling.validation_metrics(spark, empty_dir).collect()
     assert len(got) == 4 and all(r["n_rows"] == 0 and r["rmse"] is None and r["mean_error"] is None for r in got)
