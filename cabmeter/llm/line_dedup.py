@@ -8,24 +8,52 @@ from pyspark.sql import functions as F
 from cabmeter.llm.common import fresh, written
 
 
+#: Characters at each end of a line by which near copies of a page are known, and ends compared per page.
+END_CHARS, ENDS = 16, 16
+
+
 def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
     """Return per ``host`` the hashes of its boilerplate ``lines``.
 
     ``pages`` has columns ``host`` and ``text``.  A line is boilerplate if at
     least ``min_pages`` pages and over ``max_ratio`` of all pages of the host
-    contain it, however often within a page.  White space around a line does
+    contain it, however often within a page.  Pages with equal texts count as
+    one page, and so do near copies together.  White space around a line does
     not count, and blank lines are never boilerplate.  A host has at most its
     mean number of lines per page divided by ``max_ratio`` such lines.
     """
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    keys = F.array_distinct(F.transform(_lines("text"), _key))
-    counts = pages.select("host", F.explode(keys).alias("line")).where("line is not null").groupBy("host", "line").count()
-    common = counts.where(F.col("count") >= min_pages).alias("c").join(
-        sizes.alias("s"), F.expr("c.host <=> s.host") & (F.col("count") > max_ratio * F.col("pages"))
+    pages = _weighted(pages)
+    sizes = pages.groupBy("host").agg(F.sum("weight").alias("pages"))
+    counts = pages.select("host", "weight", F.explode("keys").alias("line")).groupBy("host", "line").agg(F.sum("weight").alias("count"))
+    common = counts.where(F.col("count") > min_pages - 1e-6).alias("c").join(
+        sizes.alias("s"), F.expr("c.host <=> s.host") & (F.col("count") > max_ratio * F.col("pages") + 1e-6)
     )
     return common.groupBy("c.host").agg(F.collect_set("line").alias("lines"))
 
 
+def _weighted(pages: DataFrame) -> DataFrame:
+    """Return ``host``, line ``keys`` and ``weight`` of every distinct text; near copies share a weight of about one.
+
+    A page with hardly any line ends of its own is a near copy, and the least
+    common of the ends it shares tells how many such copies there are.
+    """
+    bare = F.filter(F.transform(_lines("text"), _bare), lambda x: x != "")
+    ends = F.flatten(F.transform("bare", lambda x: F.array(
+        F.xxhash64("host", F.lit(0), F.left(x, F.lit(END_CHARS))), F.xxhash64("host", F.lit(1), F.right(x, F.lit(END_CHARS)))
+    )))
+    texts = pages.select("host", F.xxhash64("host", "text").alias("page"), bare.alias("bare")).select(
+        "host", "page", F.array_distinct(F.transform("bare", lambda x: F.xxhash64(x))).alias("keys"),
+        F.slice(F.sort_array(F.array_distinct(ends)), 1, ENDS).alias("ends"),
+    )
+    texts = written(texts.dropDuplicates(["page"]), "distinct-pages")
+    each = texts.select("page", F.explode("ends").alias("end"))
+    shared = each.groupBy("end").agg(F.count("*").alias("n")).where("n > 1")
+    found = each.join(shared, "end").groupBy("page").agg(F.sort_array(F.collect_list("n")).alias("n"))
+    place = F.expr("int((size(ends) + 2) / 6) - size(ends) + size(n)")
+    weight = F.when(place >= 0, 1 / F.get("n", place))
+    return texts.join(found, "page", "left").select("host", "keys", F.coalesce(weight, F.lit(1.0)).alias("weight"))
+
+
 def drop_boilerplate(
     docs: DataFrame, host: str | Column = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 10
 ) -> DataFrame:
@@ -62,5 +90,9 @@ def _lines(text: str) -> Column:
 
 def _key(line: Column) -> Column:
     """A line's hash without its outer white space; null for blank lines."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = _bare(line)
     return F.when(bare != "", F.xxhash64(bare))
+
+
+def _bare(line: Column) -> Column:
+    return F.regexp_replace(line, r"^\s+|\s+$", "")

@@ -146,6 +146,20 @@ def test_line_dedup_uses_each_hosts_own_ratio(spark):
 
 
 
+def test_line_dedup_counts_copies_once(spark):
+    rng = random.Random(5)
+    base = [words(rng, 12) for _ in range(3)]
+    rows = [(i, "\n".join(base), "a") for i in range(40)]
+    for i in range(40):  # near copies with one other word each
+        lines = [x.split() for x in base]
+        lines[i % 3][i % 12] = f"other{i}"
+        rows.append((100 + i, "\n".join(map(" ".join, lines)), "a"))
+    rows += [(200 + i, f"Site name\n{words(rng, 12)}\n{words(rng, 12)}", "a") for i in range(40)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(documents(spark, rows), max_ratio=0.1, min_pages=10).collect()}
+    assert all(got[i] == text for i, text, _ in rows[:80])
+    assert all(got[i] == text.removeprefix("Site name\n") for i, text, _ in rows[80:])
+
+
 def plain_maximal(scores, offset=0):
     """All maximal segments by the recursive definition: the best one, then the same on either side of it."""
     best = max(
