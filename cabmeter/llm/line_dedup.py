@@ -10,29 +10,46 @@ from cabmeter.llm.common import fresh, written
 
 #: Characters at each end of a line by which near copies of a page are known, and ends compared per page.
 END_CHARS, ENDS = 16, 16
+#: Lines at the top and at the bottom of a page that can be its header and footer.
+OUTER = 2
+#: Headers and footers stand there on this share of their pages.
+MOSTLY = 0.8
 
 
-def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
+def boilerplate_lines(
+    pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 10, outer_ratio: float = 0.002, min_outer_pages: int = 3
+) -> DataFrame:
     """Return per ``host`` the hashes of its boilerplate ``lines``.
 
     ``pages`` has columns ``host`` and ``text``.  A line is boilerplate if at
     least ``min_pages`` pages and over ``max_ratio`` of all pages of the host
-    contain it, however often within a page.  Pages with equal texts count as
-    one page, and so do near copies together.  White space around a line does
-    not count, and blank lines are never boilerplate.  A host has at most its
-    mean number of lines per page divided by ``max_ratio`` such lines.
+    contain it, however often within a page.  For headers and footers, which
+    nearly always stand at the top or bottom, ``min_outer_pages`` and
+    ``outer_ratio`` are enough; a short sentence that texts share by chance
+    stands anywhere.  Pages with equal texts count as one page, and so do near
+    copies together.  White space around a line does not count, and blank lines
+    are never boilerplate.  Both ratios bound the number of such lines of a
+    host, however many pages it has.
     """
     pages = _weighted(pages)
     sizes = pages.groupBy("host").agg(F.sum("weight").alias("pages"))
-    counts = pages.select("host", "weight", F.explode("keys").alias("line")).groupBy("host", "line").agg(F.sum("weight").alias("count"))
-    common = counts.where(F.col("count") > min_pages - 1e-6).alias("c").join(
-        sizes.alias("s"), F.expr("c.host <=> s.host") & (F.col("count") > max_ratio * F.col("pages") + 1e-6)
+    lines = pages.select("host", "weight", F.explode("keys").alias("line"), F.array_contains("outer", F.col("line")).alias("is_outer"))
+    counts = lines.groupBy("host", "line").agg(
+        F.sum("weight").alias("count"), F.sum(F.when(F.col("is_outer"), F.col("weight")).otherwise(0.0)).alias("outer")
+    )
+
+    def shared(least: int, ratio: float) -> Column:
+        return (F.col("count") > least - 1e-6) & (F.col("count") > ratio * F.col("pages") + 1e-6)
+
+    edging = F.col("outer") >= MOSTLY * F.col("count")
+    common = counts.where(F.col("count") > min(min_pages, min_outer_pages) - 1e-6).alias("c").join(
+        sizes.alias("s"), F.expr("c.host <=> s.host") & (shared(min_pages, max_ratio) | edging & shared(min_outer_pages, outer_ratio))
     )
     return common.groupBy("c.host").agg(F.collect_set("line").alias("lines"))
 
 
 def _weighted(pages: DataFrame) -> DataFrame:
-    """Return ``host``, line ``keys`` and ``weight`` of every distinct text; near copies share a weight of about one.
+    """Return ``host``, line ``keys``, the ``outer`` ones and ``weight`` of every distinct text; near copies share a weight of about one.
 
     A page with hardly any line ends of its own is a near copy, and the least
     common of the ends it shares tells how many such copies there are.
@@ -43,6 +60,7 @@ def _weighted(pages: DataFrame) -> DataFrame:
     )))
     texts = pages.select("host", F.xxhash64("host", "text").alias("page"), bare.alias("bare")).select(
         "host", "page", F.array_distinct(F.transform("bare", lambda x: F.xxhash64(x))).alias("keys"),
+        F.transform(F.filter("bare", lambda _, i: (i < OUTER) | (i >= F.size("bare") - OUTER)), lambda x: F.xxhash64(x)).alias("outer"),
         F.slice(F.sort_array(F.array_distinct(ends)), 1, ENDS).alias("ends"),
     )
     texts = written(texts.dropDuplicates(["page"]), "distinct-pages")
@@ -51,11 +69,12 @@ def _weighted(pages: DataFrame) -> DataFrame:
     found = each.join(shared, "end").groupBy("page").agg(F.sort_array(F.collect_list("n")).alias("n"))
     place = F.expr("int((size(ends) + 2) / 6) - size(ends) + size(n)")
     weight = F.when(place >= 0, 1 / F.get("n", place))
-    return texts.join(found, "page", "left").select("host", "keys", F.coalesce(weight, F.lit(1.0)).alias("weight"))
+    return texts.join(found, "page", "left").select("host", "keys", "outer", F.coalesce(weight, F.lit(1.0)).alias("weight"))
 
 
 def drop_boilerplate(
-    docs: DataFrame, host: str | Column = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 10
+    docs: DataFrame, host: str | Column = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 10,
+    outer_ratio: float = 0.002, min_outer_pages: int = 3,
 ) -> DataFrame:
     """Return ``docs`` without the boilerplate lines of each host, and ``lines_removed``.
 
@@ -66,7 +85,8 @@ def drop_boilerplate(
     underscore.
     """
     host = F.col(host) if isinstance(host, str) else host
-    found = written(boilerplate_lines(docs.select(host.alias("host"), F.col(text).alias("text")), max_ratio, min_pages), "boilerplate")
+    pages = docs.select(host.alias("host"), F.col(text).alias("text"))
+    found = written(boilerplate_lines(pages, max_ratio, min_pages, outer_ratio, min_outer_pages), "boilerplate")
     site, lines, kept, removed = (fresh(docs, c) for c in ("host_of_lines", "boilerplate", "kept_lines", "lines_removed"))
     joined = docs.join(found.toDF(site, lines), host.eqNullSafe(F.col(site)), "left")
     marked = joined.withColumn(

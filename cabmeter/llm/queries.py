@@ -70,7 +70,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that over a tenth of their source's documents share."""
+    """All documents without their source's headers and footers and the lines that over a tenth of its documents share."""
     return drop_boilerplate(read_table(spark, data_dir, "documents"), host="source", max_ratio=0.1, min_pages=10)
 
 

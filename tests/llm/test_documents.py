@@ -160,6 +160,23 @@ def test_line_dedup_counts_copies_once(spark):
     assert all(got[i] == text.removeprefix("Site name\n") for i, text, _ in rows[80:])
 
 
+def test_line_dedup_finds_rare_headers_and_footers(spark):
+    rng = random.Random(6)
+    rows, clean = [], {}
+    for i in range(600):
+        lines = [words(rng, 8) for _ in range(12)]
+        if i % 40 == 1:
+            lines[rng.randrange(3, 9)] = "Indeed."
+        clean[i] = "\n".join(lines)
+        top, bottom = ["Daily news"] * (i % 50 == 0), ["Contact us", "All rights reserved"] * (i % 60 == 1)
+        rows.append((i, "\n".join([*top, *lines, *bottom]), "a"))
+    for i in range(600, 605):
+        clean[i] = "\n".join(words(rng, 8) for _ in range(5))
+        rows.append((i, f"Small site\n{clean[i]}", "small"))
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(documents(spark, rows)).collect()}
+    assert got == clean
+
+
 def plain_maximal(scores, offset=0):
     """All maximal segments by the recursive definition: the best one, then the same on either side of it."""
     best = max(
