@@ -81,8 +81,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_report(docs: DataFrame) -> DataFrame:
     """Pack ``docs`` and give a checksum of each piece's ids in place of the ids."""
+    return packed_pieces(docs).drop("ids")
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Pack ``docs`` and give each piece's token ids and their checksum."""
     pieces = pack_documents(docs, byte_vocabulary(), room=1024, end_id=0)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def warc_archive(spark: SparkSession, data_dir: str) -> DataFrame:

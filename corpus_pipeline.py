@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm.common import fresh, read_table, written
 from cabmeter.llm.line_dedup import drop_boilerplate
-from cabmeter.llm.queries import TOXIC, packing_report, toxicity_model
+from cabmeter.llm.queries import TOXIC, packed_pieces, toxicity_model
 from cabmeter.llm.simhash import near_duplicate_groups
 from cabmeter.llm.toxicity import score_toxicity
 from cabmeter.session import ship_code
@@ -45,9 +45,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
+    """Pack the documents into training sequences; ``ids`` holds each piece's tokens."""
     ship_code()
-    return packing_report(docs)
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -20,6 +20,7 @@ def test_stages_keep_columns_and_clean_documents(spark, data_root, folder):
         docs = out
     packed = corpus_pipeline.pack(spark, docs, data)
     assert packed.where("start = 0").count() == docs.count()
+    assert packed.selectExpr("octet_length(ids) = 4 * length as whole").where("whole").count() == packed.count()
     assert docs.count() > 0.7 * first.select("text").distinct().count()
     assert docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").count() == 0
 
