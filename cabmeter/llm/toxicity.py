@@ -52,6 +52,7 @@ class ToxicityModel:
     prior: float = 0.1
     rate: float = 1.0  # lambda of the extreme-value law
     size: float = 1.0  # K of the extreme-value law
+    full_size: float = 1.0  # K where repeated tokens count in full
     weights: tuple[float, float, float] = (-20.0, 0.0, 0.0)
 
     def log_odds(self, form: str, but: int | None = None) -> float:
@@ -66,9 +67,9 @@ class ToxicityModel:
         """The strongest log-odds among a token's forms, or the ordinary score."""
         return max([self.log_odds(f, but) for f in forms(token) if f in self.counts], default=ORDINARY)
 
-    def expected(self, score: float, tokens: int) -> float:
+    def expected(self, score: float, tokens: int, size: float | None = None) -> float:
         """Passages of at least ``score`` that clean text of this length holds by chance."""
-        return self.size * tokens * math.exp(-self.rate * score)
+        return (size or self.size) * tokens * math.exp(-self.rate * score)
 
     def evidence(self, passages: list[tuple[int, int, float]], tokens: int) -> tuple[float, float]:
         """Extreme-value evidence of the best passage, and of all significant passages together."""
@@ -155,11 +156,13 @@ def learn_toxicity(
             kinds, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             found = [_scan(model, t.lower(), {}, k) for k, t in zip(kinds, texts)]
             yield pa.record_batch([
-                batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([[s for *_, s in p] for _, p in found], pa.list_(pa.float64())),
-            ], ["toxic", "tokens", "scores"])
+                batch.column(0), pa.array([n for n, *_ in found], pa.int64()),
+                *(pa.array([[s for *_, s in f[k]] for f in found], pa.list_(pa.float64())) for k in (1, 2)),
+            ], ["toxic", "tokens", "scores", "full"])
 
-    scored = [(r.toxic, r.tokens, [(0, 0, s) for s in r.scores]) for r in train.mapInArrow(passages, "toxic int, tokens long, scores array<double>").collect()]
-    _calibrate(model, scored)
+    rows = train.mapInArrow(passages, "toxic int, tokens long, scores array<double>, full array<double>").collect()
+    model.full_size = _chance_size(model, [(r.tokens, r.full) for r in rows if not r.toxic])
+    _calibrate(model, [(r.toxic, r.tokens, [(0, 0, s) for s in r.scores]) for r in rows])
     return model
 
 
@@ -176,12 +179,15 @@ def _fit_extremes(model: ToxicityModel) -> None:
     model.rate = max(low, 1e-3)
 
 
+def _chance_size(model: ToxicityModel, clean: list[tuple[int, list[float]]], floor: float = 1.0) -> float:
+    """Size of the extreme-value law from the lengths and passage scores of clean texts."""
+    seen = sum(s >= floor for _, scores in clean for s in scores)
+    return (seen + 0.5) / (sum(n for n, _ in clean) * math.exp(-model.rate * floor) + 1)
+
+
 def _calibrate(model: ToxicityModel, scored: list[tuple[int, int, list]]) -> None:
     """Set the size of the extreme-value law from clean texts, then fit the logistic curve."""
-    floor = 1.0
-    clean = [(n, p) for y, n, p in scored if not y]
-    seen = sum(s >= floor for _, p in clean for *_, s in p)
-    model.size = (seen + 0.5) / (sum(n for n, _ in clean) * math.exp(-model.rate * floor) + 1)
+    model.size = _chance_size(model, [(n, [s for *_, s in p]) for y, n, p in scored if not y])
     x = np.array([(1.0, *model.evidence(p, n)) for _, n, p in scored])
     y = np.array([k for k, *_ in scored], float)
     w = np.zeros(3)
@@ -195,24 +201,29 @@ def _calibrate(model: ToxicityModel, scored: list[tuple[int, int, list]]) -> Non
     model.weights = tuple(float(v) for v in w)
 
 
-def _scan(model: ToxicityModel, text: str, known: dict[str, float], but: int | None = None) -> tuple[int, list[tuple[int, int, float]]]:
-    """Return the number of tokens and the maximal passages of a lower-cased text.
+def _scan(
+    model: ToxicityModel, text: str, known: dict[str, float], but: int | None = None
+) -> tuple[int, list[tuple[int, int, float]], list[tuple[int, int, float]]]:
+    """Return the number of tokens and two lists of maximal passages of a lower-cased text.
 
-    The nth time that a text repeats a token counts as 1/n of it, since words
-    come in bursts.
+    The first list is evidence on the whole text: the nth time that it repeats
+    a token counts as 1/n, since words come in bursts.  In the second every
+    token counts in full, so a passage scores the same wherever it stands.
     """
     tokens = TOKEN.findall(text)
     for token in set(tokens).difference(known):
         known[token] = model.token_score(token, but)
     if not any(known[t] > 0 for t in set(tokens)):
-        return len(tokens), []
+        return len(tokens), [], []
     seen: Counter[str] = Counter()
-    scores = []
+    scores, full = [], []
     for i, token in enumerate(tokens):
         if known[token] != ORDINARY:
             seen[token] += 1
             scores.append((i, known[token] / seen[token]))
-    return len(tokens), maximal_segments(scores)
+            full.append((i, known[token]))
+    found = maximal_segments(scores)
+    return len(tokens), found, found if scores == full else maximal_segments(full)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -235,9 +246,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             for t in batch.column(at).to_pylist():
                 if len(known) > 1_000_000:
                     known = {}
-                tokens, found = _scan(model, (t or "").lower(), known)
+                tokens, found, full = _scan(model, (t or "").lower(), known)
                 values.append(model.probability(model.evidence(found, tokens)))
-                found = [f for f in found if model.expected(f[2], tokens) < SIGNIFICANT]
+                found = [f for f in full if model.expected(f[2], tokens, model.full_size) < SIGNIFICANT]
                 places = [m.span() for m in TOKEN.finditer(t.lower())] if found else []
                 spans.append([{"start": places[a][0], "end": places[b][1], "log_odds": s} for a, b, s in found])
             yield pa.record_batch([*batch.columns, pa.array(values, pa.float64()), pa.array(spans, passage)], [*docs_names, *names])

@@ -218,6 +218,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.score_toxicity(docs, none).where("toxicity_ >= 0.3").count() == 0
 
 
+def test_repeated_insults_are_all_toxic_passages(spark):
+    rng = random.Random(8)
+    rows = [(i, words(rng, 120) + " zorgface" * (i % 5 == 0), "a") for i in range(400)]  # a made-up insult
+    docs, labels = documents(spark, rows), spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels, F.lit(True))
+    text = " ".join(f"{words(rng, 200)} zorgface zorgface" for _ in range(12))
+    passages = toxicity.score_toxicity(documents(spark, [(1, text, "a")]), model).first().toxic_passages
+    assert [text[p.start : p.end] for p in passages] == ["zorgface zorgface"] * 12
+
+
 def test_sampled_pieces_decode_and_repeat(spark):
     rows = odd_rows() + [(400, "  two  spaces ▁ \n\n 漢字 \U0001f600 end ", "a"), (401, "\0", "a")]
     docs = documents(spark, rows)
