@@ -30,6 +30,8 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Characters of a block from which it can be prose.
+SENTENCE = 60
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 #: Elements, and words in classes, ids and roles, that mark what surrounds an article.
 SURROUNDING = {"nav", "header", "footer", "aside", "form", "menu", "button", "dialog"}
@@ -95,13 +97,19 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return blocks
 
 
+def _mostly_prose(texts: list[str]) -> bool:
+    """Whether sentences make up most of the texts, rather than headings, labels and links."""
+    return 2 * sum(len(t) for t in texts if len(t) >= SENTENCE and re.search(r"[.!?\u3002\uff01\uff1f]", t)) > sum(map(len, texts))
+
+
 def best_container(blocks: list[tuple[tuple[str, ...], str]]) -> str | None:
     """Return the path of the container that holds a page's article.
 
     A container scores the prose it holds: in full for the innermost, a third
     for each one farther out.  The best one gives way to the container around
-    it, short of the body, if that adds little (a heading or a lead) or is the
-    article element itself.
+    it, short of the body, if that adds little (a heading or a lead) or mostly
+    prose (an article in several parts), or is the article element itself.  The
+    main element counts as one unless an article lies within it.
     """
     scores: dict[str, float] = defaultdict(float)
     prose: dict[str, int] = defaultdict(int)
@@ -112,14 +120,21 @@ def best_container(blocks: list[tuple[tuple[str, ...], str]]) -> str | None:
             prose[path] += len(text)
         around.update(zip(containers[1:], containers))
     best = max(scores, key=lambda p: (scores[p], p), default=None)
-    outer = best
+    outer, whole = best, best is not None and _tag(best) in ("article", "main")
     while outer := around.get(outer):
-        tag = re.split(r"[/.]", outer.rpartition("/")[2])[0]
-        if tag == "article" or tag != "body" and prose[outer] <= 1.25 * prose[best]:
+        tag = _tag(outer)
+        if tag == "article" or tag == "main" and not whole or tag != "body" and (
+            prose[outer] <= 1.25 * prose[best] or not whole and _mostly_prose([t for c, t in blocks if outer in c and best not in c])
+        ):
             best = outer
+        whole = whole or tag in ("article", "main")
     return best
 
 
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
+
+
 def main_text(html: str, agreed: str | None) -> str:
     """Return the prose under the agreed path, or under the page's own best container if it lacks that path."""
     blocks = text_blocks(html)

@@ -126,6 +126,14 @@ def test_main_text_without_surroundings(wrap):
     assert html_text.main_text(html, None) == PROSE
 
 
+@pytest.mark.parametrize("wrap", ["<div class=page>{}</div>", "<main>{}</main>"])
+def test_main_text_of_an_article_in_several_containers(wrap):
+    intro, story = "The intro tells in one long sentence what the whole story is about. " * 4, "The story goes on for a while and then it ends well for all. " * 7
+    parts = f"<div class=intro><p>{intro}</p></div><div class=story><p>{story}</p></div>"
+    menu = "<div class=links>" + "<p><a href=/>Another page</a></p>" * 30 + "</div>"
+    assert html_text.main_text(f"<body><div class=outer>{wrap.format(parts)}{menu}</div></body>", None) == (intro + story).strip()
+
+
 def test_hosts_agree_on_a_path(spark):
     page = "<body><div class='story{}'><p>{}</p></div><div class='box'><p>{}</p></div></body>"
     rows = [(i, f"http://Site.example/{i}", page.format(i, f"Story {i} " * 30, "Teaser"), "x", 1) for i in range(9)]
