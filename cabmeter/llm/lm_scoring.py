@@ -1,12 +1,12 @@
 """Cross-entropy difference of documents between a target and a background language model.
 
-Both models are trigram models over one vocabulary of symbols, the most
-frequent characters of the corpus, with the same smoothing and the same total
-count (Moore and Lewis, "Intelligent Selection of Language Model Training
-Data", 2010).  A document's score is the mean of its per-symbol loss under the
-target model minus that under the background model; lower is closer to the
-target.  The vocabulary bounds the size of both models, however large the
-corpus whose counts they hold.
+Both models know every word of the corpus, with the same smoothing and the same
+total count (Moore and Lewis, "Intelligent Selection of Language Model Training
+Data", 2010).  Their counts are a Spark table that grows with the corpus, and
+documents are scored by joining their words to it.  Word counts are smoothed by
+trigram models over the most frequent characters.  A document's score is its
+mean loss under the target model minus that under the background model; lower
+is closer to the target.
 """
 
 from __future__ import annotations
@@ -15,12 +15,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabmeter.llm.common import written
+
 #: Symbols: the start of a text, any rare character, and the most frequent characters.
 SYMBOLS = 128
 START, RARE = 0, 1
+#: Scripts written without spaces; each of their characters is a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[^\s\x00]"
+#: Words of over this share of all words are broadcast, so there are few; all others are joined by a shuffle.
+FREQUENT = 1e-4
 #: Characters handled at once.
 CHUNK = 1_000_000
 #: Ids of target documents that are broadcast at most; more are joined by a shuffle.
@@ -114,9 +121,9 @@ def cross_entropy_scores(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     ``target_ids`` has the ``doc_id`` of the documents that the target model
     learns from; the background model learns from all documents.  Losses are
-    means in nats per character.  Null and empty texts have null losses and
-    difference.  NUL characters do not count.  Without target documents the
-    target model gives every symbol the same chance.  Other columns are
+    means in nats per character of the words.  Texts without words have null
+    losses and difference.  ``symbols`` counts all characters but NULs.  Without
+    target documents the target model gives every symbol the same chance.  Other columns are
     ignored.
     """
     docs = docs.select("doc_id", "text")
@@ -129,20 +136,43 @@ def cross_entropy_scores(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     matched = target.sum() or 1.0
     tables = docs.sparkSession.sparkContext.broadcast((symbol, losses(target, matched), losses(everything, matched)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = written(
+        marked.select(F.explode(_words()).alias("word"), "is_target").groupBy("word")
+        .agg(F.count("*").alias("n"), F.count_if("is_target").alias("target")), "word-counts",
+    )
+    sums = counts.agg(F.sum("n"), F.sum("target"), F.count_if(F.col("target") > 0)).first()
+    total, chosen_total, kinds = (float(x or 0) for x in sums)
+    size, weight = chosen_total or 1.0, max(1.0, kinds)
+
+    def word_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbol, near, far = tables.value
         for batch in batches:
-            sums = np.zeros((3, batch.num_rows))
-            for first, texts in _chunks(batch.column(1).to_pylist()):
-                grams, owner = trigrams(texts, symbol)
-                for row, weights in zip(sums, (near[grams], far[grams], None)):
-                    row[first : first + len(texts)] = np.bincount(owner, weights, len(texts))
-            empty = sums[2] == 0
-            near_loss, far_loss = sums[:2] / np.maximum(1, sums[2])
-            yield pa.record_batch([
-                batch.column(0), pa.array(near_loss, mask=empty), pa.array(far_loss, mask=empty), pa.array(near_loss - far_loss, mask=empty),
-                pa.array(sums[2].astype(np.int64)),
-            ], ["doc_id", "target_loss", "background_loss", "difference", "symbols"])
-
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.mapInArrow(score, f"doc_id {kind}, target_loss double, background_loss double, difference double, symbols long")
+            words = [w + " " for w in batch.column(0).to_pylist()]
+            grams, owner = trigrams(words, symbol)
+            out = []
+            for losses_, seen, scale in ((near, batch.column(2), 1.0), (far, batch.column(1), size / max(1.0, total))):
+                spelled = np.exp(-np.bincount(owner, losses_[grams], len(words)))
+                out.append(pa.array(-np.log((seen.to_numpy() * scale + weight * spelled + 1e-300) / (size + weight))))
+            yield pa.record_batch([batch.column(0), batch.column(1), *out], ["word", "n", "near", "far"])
+
+    known = written(
+        counts.mapInArrow(word_losses, "word string, n long, near double, far double").select(F.xxhash64("word").alias("word"), "n", "near", "far")
+        .groupBy("word").agg(F.sum("n").alias("n"), F.min("near").alias("near"), F.min("far").alias("far")), "word-losses",
+    )
+    frequent = F.col("n") > FREQUENT * total
+    used = docs.select(F.xxhash64("text").alias("copy"), F.explode(_words()).alias("word")).select(
+        "copy", F.xxhash64("word").alias("word"), F.length("word").alias("length")
+    )
+    common = F.broadcast(known.where(frequent).drop("n"))
+    found = used.join(common, "word").unionByName(used.join(common, "word", "left_anti").join(known.where(~frequent).drop("n"), "word"))
+    scores = found.groupBy("copy").agg(
+        (F.sum("near") / F.sum("length")).alias("target_loss"), (F.sum("far") / F.sum("length")).alias("background_loss")
+    )
+    symbols = F.coalesce(F.length(F.replace("text", F.lit("\0"), F.lit(""))), F.lit(0)).cast("long")
+    return docs.select("doc_id", F.xxhash64("text").alias("copy"), symbols.alias("symbols")).join(scores, "copy", "left").select(
+        "doc_id", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("difference"), "symbols"
+    )
+
+
+def _words() -> Column:
+    return F.regexp_extract_all("text", F.lit(WORD), F.lit(0))

@@ -277,6 +277,15 @@ def test_cross_entropy_difference_separates_held_out_documents(spark):
     assert got[900].difference is None and got[901].symbols == 0 and got[None].symbols == 2
 
 
+def test_cross_entropy_difference_knows_rare_characters(spark):
+    rng = random.Random(9)
+    rows = [(i, "".join(map(chr, range(33, 300))) * 20, "a") for i in range(20)]  # made-up texts
+    rows += [(100 + i, "".join(rng.choice("山川水火" if i % 2 else "犬猫鳥魚") for _ in range(50)), "a") for i in range(40)]
+    docs = documents(spark, rows)
+    got = {r.doc_id: r.difference for r in lm_scoring.cross_entropy_scores(docs, docs.where("doc_id in (101, 103, 105, 107)")).collect()}
+    assert max(got[i] for i in range(109, 140, 2)) < min(got[i] for i in range(100, 140, 2)) - 0.5
+
+
 def test_trigram_losses_match_a_plain_count():
     texts = ["abab", "", "ba"]
     symbol = np.full(0x110000, lm_scoring.RARE, np.uint8)
