@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm.common import read_table
 from cabmeter.llm.cover_tree import near_duplicate_vectors
+from cabmeter.llm.fill_middle import fill_middle, restored_text
 from cabmeter.llm.html_text import extract_main_text
+from cabmeter.llm.lexical_search import search_documents
+from cabmeter.llm.licenses import scan_licenses
 from cabmeter.llm.line_dedup import drop_boilerplate
 from cabmeter.llm.lm_scoring import cross_entropy_scores
 from cabmeter.llm.packing import pack_documents
@@ -117,3 +120,33 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = encode_sampled(docs, piece_model()).select("doc_id", "pieces")
     return decode_pieces(encoded, piece_model())
+
+
+def middle_filled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut at line ends for fill-in-the-middle training, and checksums of the result and of the text rebuilt from it."""
+    filled = fill_middle(read_table(spark, data_dir, "documents"), unit="line", seed=7, percent=100, suffix_first=50)
+    return filled.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named in every document, with the places of the four most common phrases."""
+    phrases = F.filter("found", lambda f: f["phrase"])
+    starts = F.transform(phrases, lambda f: f["first_word"])
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda f: f["label"]))), ",")
+
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("found")).alias("labels"), "score",
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return search_documents(docs, items, k=20, query_id="item_id")
