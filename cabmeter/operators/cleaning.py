@@ -7,6 +7,8 @@ code-generated stage.  Bounds are inclusive; a NULL or NaN operand fails.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from cabmeter.functions import (
     parse_pickup_utc,
     weekday_index,
 )
+from cabmeter.operators.row_numbers import number_rows
+from cabmeter.session import new_run_dir
 from cabmeter.spec import DEFAULT_RULES, FEATURE_COLS, CleaningRules
 
 # Rule names in report order.
@@ -141,13 +145,17 @@ def distance_filter(df: DataFrame, rules: CleaningRules = DEFAULT_RULES, cap_km=
     return df.where(distance_passes(rules, cap_km))
 
 
-def with_trip_ids(df: DataFrame, key_col: str = "key") -> DataFrame:
-    """Give rows without a trip id a stable 64-bit one derived from their key.
+def with_trip_ids(df: DataFrame, key_col: str = "key", place: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+    """Give trips without an id a 64-bit one that is the same on every read.
 
-    The id is a hash of the key text, so it is the same on every read, under
-    any partitioning, and copies of a trip share it; a generated row number
-    would change from one evaluation to the next.
+    Copies of a trip share the hash of their key, which is not negative.  Rows
+    without a key can't be told to be copies: each gets a negative id of its
+    own, from its number in the order of ``place``, the columns that say where
+    a row was found.
     """
     if "trip_id" in df.columns:
         return df
-    return df.withColumn("trip_id", F.xxhash64(F.col(key_col)))
+    keyed = df.where(F.col(key_col).isNotNull()).withColumn("trip_id", F.xxhash64(key_col).bitwiseAND((1 << 63) - 1))
+    path = f"{new_run_dir(df.sparkSession, 'trips_without_key')}/rows"
+    numbered = number_rows(df.where(F.col(key_col).isNull()), path, "trip_id", order=place)
+    return keyed.unionByName(numbered.withColumn("trip_id", -1 - F.col("trip_id")))

@@ -1,7 +1,8 @@
 """The package's jobs by name, for the command line.
 
 A job is a public function of a plans module whose first parameters are
-``spark`` and ``data_dir``; any further parameters are its settings.
+``spark`` and ``data_dir`` (a folder of tables) or ``path`` (CSV files); any
+further parameters are its settings.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from collections.abc import Callable
 
 from cabmeter.plans import cleaning, ingest, modeling, preparation, reports, search, streams
 
+INPUTS = (("spark", "data_dir"), ("spark", "path"))
+
 
 def jobs() -> dict[str, Callable]:
     """Every job by its function's name, without the suffix ``_job``."""
@@ -19,7 +22,7 @@ def jobs() -> dict[str, Callable]:
         for name, function in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(function) or function.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and function.__doc__:
+            if tuple(inspect.signature(function).parameters)[:2] in INPUTS and function.__doc__:
                 found[name.removesuffix("_job")] = function
     return found
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmeter.operators.cleaning import trip_features
+from cabmeter.operators.tables import read_written, write_table
 from cabmeter.sources import read_trip_records
 
+__all__ = ["RAW_COLS", "features", "one_row", "raw_trips", "read_written", "write_table"]
+
 RAW_COLS = (
     "trip_id",
     "key",
@@ -33,22 +36,3 @@ def features(spark: SparkSession, data_dir: str, extra_cols=()) -> DataFrame:
 def one_row(spark: SparkSession, values: dict, ddl: str) -> DataFrame:
     """A one-row DataFrame of job results computed by earlier Spark jobs."""
     return spark.createDataFrame([tuple(values.values())], ddl)
-
-
-def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Write ``df`` as a Parquet table and return the table read back.
-
-    The read uses the written frame's schema and column order, so a table
-    with no rows (a partitioned one has no partition folders) still reads as
-    an empty frame of the right shape.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return read_written(df.sparkSession, path, df.schema)
-
-
-def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a table this package wrote, with its known schema and column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.operators.cleaning import trip_features, with_trip_ids
-
+from cabmeter.operators.splits import random_split
 from cabmeter.plans.common import write_table
 from cabmeter.session import new_run_dir
 from cabmeter.sources import read_trip_csv_lines, read_trip_records
+from cabmeter.sources.csv_files import read_csv_lines
 from cabmeter.sources.csv_lines import TRIP_CSV_COLUMNS as TRIP_CSV_NAMES
 from cabmeter.sources.csv_lines import (
     LOADED,
@@ -18,6 +19,7 @@ from cabmeter.sources.csv_lines import (
     infer_column_types,
     split_outcomes,
 )
+from cabmeter.spec import FEATURE_COLS
 
 # --- expected results as SQL (DuckDB dialect) ----------------------------------
 
@@ -116,6 +118,26 @@ def load_trip_csv(spark: SparkSession, lines: DataFrame, run_dir: str):
     return split_outcomes(write_table(check_lines(lines), f"{run_dir}/lines", partition_by="outcome"))
 
 
+def training_data_from_csv_folder(spark: SparkSession, path: str, train_fraction: float = 0.95) -> DataFrame:
+    """Load the CSV file or folder at ``path``, clean its trips and split them for training.
+
+    Every file's header places its columns.  Trips keep their file and line;
+    ``trip_id`` is the line's number over all files.  The split hashes the
+    key, so re-sent copies of a trip share a side; a trip without a key is
+    split by its file and line.  The run folder keeps the two sides as tables
+    (``trips/split=train`` and ``trips/split=valid``) and the malformed lines
+    with their reasons (``lines/outcome=quarantined``).
+    """
+    run = new_run_dir(spark, "training_data_from_csv_folder")
+    lines = read_csv_lines(spark, path, f"{run}/raw_lines").withColumnRenamed("line_id", "trip_id")
+    checked = write_table(check_lines(lines, keep=("trip_id",)), f"{run}/lines", partition_by="outcome")
+    trips, _ = split_outcomes(checked)
+    place = F.concat_ws(":", "file_name", "line_no")
+    rows = random_split(trip_features(trips, extra_cols=("file_name", "line_no", "key")), train_fraction, F.coalesce("key", place))
+    names = ("file_name", "line_no", "trip_id", "key", *FEATURE_COLS[1:], "split")
+    return write_table(rows.select(*names), f"{run}/trips", partition_by="split")
+
+
 def trip_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trip rows of every well-formed data line; malformed lines are quarantined."""
     run = new_run_dir(spark, "trip_csv_load")

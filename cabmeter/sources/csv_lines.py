@@ -10,6 +10,7 @@ pattern checks, so malformed lines are found without Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -61,7 +62,7 @@ def _occurrences(names: Column, name: str) -> Column:
 
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file with a line 1: its column names, BOM and CR flags, and completeness."""
-    first = distinct_lines(lines).where(F.col("line_no") == 1)
+    first = distinct_lines(lines.where(F.col("line_no") == 1))
     names = header_names(_text(F.col("line_no"), F.col("line")))
     df = first.select(
         "file_name",
@@ -91,20 +92,22 @@ TYPED_COLUMNS = ("file_name", "line_no") + TRIP_CSV_COLUMNS
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "line")
 
 
-def check_lines(lines: DataFrame, header_rows: int | None = None) -> DataFrame:
+def check_lines(lines: DataFrame, header_rows: int | None = None, keep: Sequence[str] | None = None) -> DataFrame:
     """Every data line once, typed where it can be, with ``outcome`` and ``reason``.
 
     ``outcome`` is 'loaded' or 'quarantined'; writing this one frame
     partitioned by outcome stores both the trips and the quarantine with a
     single evaluation.  ``header_rows`` is the number of files with a header,
-    if already known.
+    if already known.  ``keep`` says that no line is stored twice, and names
+    further columns to carry along.
     """
-    unique = distinct_lines(lines)
+    unique = distinct_lines(lines) if keep is None else lines.select("file_name", "line_no", "line", *keep)
+    keep = keep or ()
     hdr = headers(lines).select(
         "file_name",
         "loadable",
         F.size("columns").alias("n_cols"),
-        *[(F.array_position("columns", F.lit(c)).cast("int")).alias(f"pos_{c}") for c in TRIP_CSV_COLUMNS],
+        *[F.nullif(F.array_position("columns", F.lit(c)).cast("int"), F.lit(0)).alias(f"pos_{c}") for c in TRIP_CSV_COLUMNS],
     )
     n_headers = header_rows if header_rows is not None else hdr.count()
     if n_headers <= HEADER_BROADCAST_FILES:
@@ -114,7 +117,7 @@ def check_lines(lines: DataFrame, header_rows: int | None = None) -> DataFrame:
     joined = data.join(hdr, "file_name", "left")
     fields = F.split(F.col("text"), ",", -1)
     values = {c: _field(fields, F.col(f"pos_{c}")) for c in TRIP_CSV_COLUMNS}
-    typed = joined.select("file_name", "line_no", "line", "loadable", "n_cols", F.size(fields).alias("n_fields"),
+    typed = joined.select("file_name", "line_no", "line", "loadable", "n_cols", *keep, F.size(fields).alias("n_fields"),
                           *[v.alias(f"raw_{c}") for c, v in values.items()])
     bad_type = reduce(
         lambda a, b: a | b,
@@ -138,13 +141,14 @@ def check_lines(lines: DataFrame, header_rows: int | None = None) -> DataFrame:
         *[_typed(c) for c in TRIP_CSV_COLUMNS[1:]],
         "reason",
         "line",
+        *keep,
         F.when(F.col("reason").isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED)).alias("outcome"),
     )
 
 
 def split_outcomes(checked: DataFrame):
     """(typed rows, quarantined lines) of a checked-lines frame or table."""
-    good = checked.where(F.col("outcome") == LOADED).select(*TYPED_COLUMNS)
+    good = checked.where(F.col("outcome") == LOADED).drop("outcome", "reason", "line")
     quarantine = checked.where(F.col("outcome") == QUARANTINED).select(*QUARANTINE_COLUMNS)
     return good, quarantine
 

@@ -15,7 +15,7 @@ def test_every_job_takes_spark_and_a_data_folder():
     assert len(known) >= 60
     for name, job in known.items():
         params = list(inspect.signature(job).parameters)
-        assert params[:2] == ["spark", "data_dir"], name
+        assert params[0] == "spark" and params[1] in ("data_dir", "path"), name
         assert job.__doc__, name
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from cabmeter.sources.csv_files import read_trip_csv, split_corrupt
 
 HEADER = "key,fare_amount,pickup_datetime,pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude,passenger_count"
@@ -29,3 +31,10 @@ def test_read_with_schema_keeps_keys_and_sets_bad_lines_aside(spark):
     assert bad.count() == 2
     inferred = dict(read_trip_csv(spark, folder, infer_types=True).dtypes)
     assert inferred["pickup_latitude"] == "double"
+
+
+def test_read_with_schema_refuses_other_column_orders(spark, tmp_path):
+    swapped = HEADER.replace("pickup_longitude,pickup_latitude", "pickup_latitude,pickup_longitude")
+    (tmp_path / "trips.csv").write_text("\n".join([swapped, LINES[0]]) + "\n")
+    with pytest.raises(Exception, match="header"):
+        read_trip_csv(spark, str(tmp_path)).collect()

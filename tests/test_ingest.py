@@ -8,6 +8,8 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from cabmeter.plans import ingest
 
 COLS = ("key", "fare_amount", "pickup_datetime", "pickup_longitude", "pickup_latitude",
@@ -98,14 +100,18 @@ def test_type_inference_agrees_with_the_csv_reader(spark, odd_dir, tmp_path):
 def test_csv_trips_get_stable_ids_and_clean_features(spark, odd_dir):
     from cabmeter.operators.cleaning import with_trip_ids
 
-    loaded = ingest.trip_csv_load(spark, odd_dir)
+    # Every seventh line loses its key, as if the file had none for it.
+    loaded = ingest.trip_csv_load(spark, odd_dir).withColumn("key", F.when(F.col("line_no") % 7 != 0, F.col("key")))
     a = {(r["file_name"], r["line_no"]): r["trip_id"] for r in with_trip_ids(loaded.repartition(1)).collect()}
     b = {(r["file_name"], r["line_no"]): r["trip_id"] for r in with_trip_ids(loaded.repartition(5)).collect()}
     assert a == b
     by_key = {}
     for r in with_trip_ids(loaded).select("key", "trip_id").collect():
         by_key.setdefault(r["key"], set()).add(r["trip_id"])
+    without_key = by_key.pop(None, set())
     assert all(len(ids) == 1 for ids in by_key.values())
+    assert len(without_key) == loaded.where("key IS NULL").count() > 1
+    assert len(set(a.values())) == len(by_key) + len(without_key)
     feats = ingest.csv_trip_features(spark, odd_dir)
     assert feats.where("distance_km < 0.01 OR fare_amount < 2.5 OR passenger_count > 6").count() == 0
     assert 0 < feats.count() <= loaded.count()
