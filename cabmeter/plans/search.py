@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import time
 from dataclasses import replace
-from functools import reduce
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabmeter.model.layout import load_model
 from cabmeter.model.training import FitConfig
@@ -16,7 +17,7 @@ from cabmeter.operators.cleaning import trip_features
 from cabmeter.operators.pricing import price_requests
 from cabmeter.operators.splits import holdout_split, with_seconds_count
 from cabmeter.operators.stats import collect_scaler
-from cabmeter.plans.common import features, write_table
+from cabmeter.plans.common import features, read_written, write_table
 from cabmeter.plans.ingest import load_trip_csv
 from cabmeter.plans.modeling import TrainResult, distinct_requests, train_and_evaluate
 from cabmeter.plans.preparation import Prepared, build_tuning_feed, load_prepared, prepare
@@ -24,10 +25,14 @@ from cabmeter.session import new_run_dir, shared_dir
 from cabmeter.sources import read_search_trials, read_trip_csv_lines, read_tuning_trials
 from cabmeter.spec import DEFAULT_TRAINING, TrainingSettings
 from cabmeter.tuning import trials as trial_ops
-from cabmeter.tuning.space import layers_of, sample_trials
-from cabmeter.tuning.tpe import propose
+from cabmeter.tuning.space import WIDTH_COLS, sample_trials
+from cabmeter.tuning.tpe import next_configuration, propose
 
 DEFAULT_TRIALS = 3
+TRIALS_DDL = (
+    "trial_id bigint, lr double, wd double, dp double, n_layers int, layer_1 int, layer_2 int, layer_3 int, layers array<int>, "
+    "rmse double, status string, fit_rows bigint, check_rows bigint, finished_at timestamp"
+)
 
 # --- expected results as SQL (DuckDB dialect) ----------------------------------
 
@@ -111,44 +116,32 @@ def run_search(
     parallelism: int | None = None,
     n_startup: int = 20,
 ) -> DataFrame:
-    """Run ``n_trials`` trials in rounds of ``parallelism`` and return the trials table.
+    """Run ``n_trials`` trials, up to ``parallelism`` at once, and return the trials table.
 
-    The first ``n_startup`` trials are random draws from the search space;
-    later rounds are proposed by TPE from the trials finished so far.  The
-    tuning feed is written once and each round's results are written before
-    the next round is proposed, so no round recomputes an earlier one.
+    The first ``n_startup`` trials are random draws from the search space.
+    Every later one is proposed by TPE when it starts, from the trials
+    finished by then; those still running count as taken.  The tuning feed is
+    written once, and every trial's row as soon as the trial ends.
     """
-    parallelism = parallelism or n_trials
-    feed_path = f"{prepared.run_dir}/tuning_feed"
-    feed = write_table(tuning_feed_of(spark, prepared, settings), feed_path)
-    done = 0
-    rounds = []
-    while done < n_trials:
-        size = min(parallelism, n_trials - done)
-        if done < n_startup:
-            size = min(size, n_startup - done)
-            drawn = sample_trials(spark, size, study, first_id=done + 1)
-        else:
-            history = reduce(DataFrame.unionByName, rounds)
-            proposals = propose(spark, history.withColumn("study", F.lit(study)), n_proposals=size)
-            drawn = proposals.select(
-                (F.col("proposal") + F.lit(done)).cast("bigint").alias("trial_id"),
-                "lr", "wd", "dp", "n_layers", "layer_1", "layer_2", "layer_3",
-            )
-        drawn = drawn.withColumn("layers", layers_of("n_layers"))
-        configs = {
-            int(r["trial_id"]): {"lr": r["lr"], "wd": r["wd"], "dp": r["dp"], "layers": list(r["layers"])}
-            for r in drawn.collect()
-        }
-        results = trial_ops.evaluate_trials(feed, configs, settings.epochs, parallelism=parallelism)
-        trials = drawn.join(results, "trial_id", "left").select(
-            "trial_id", "lr", "wd", "dp", "n_layers", "layer_1", "layer_2", "layer_3", "layers", "rmse", "status",
-            "fit_rows", "check_rows", F.current_timestamp().alias("finished_at"),
+    feed = write_table(tuning_feed_of(spark, prepared, settings), f"{prepared.run_dir}/tuning_feed")
+    startup = {r["trial_id"]: r.asDict() for r in sample_trials(spark, min(n_startup, n_trials), study).collect()}
+    fit = trial_ops.trial_job(feed, settings.epochs)
+    schema = T._parse_datatype_string(TRIALS_DDL)
+
+    def choose(trial_id: int, finished: list, running: list) -> dict:
+        config = startup.get(trial_id) or next_configuration(study, finished, running)
+        return {**config, "layers": [config[w] for w in WIDTH_COLS[: config["n_layers"]]]}
+
+    def run(trial_id: int, config: dict) -> dict:
+        result = {**fit(trial_id, config), "finished_at": datetime.now(timezone.utc)}
+        row = {**config, **result}
+        spark.createDataFrame([tuple(row[f] for f in schema.fieldNames())], schema).coalesce(1).write.parquet(
+            f"{prepared.run_dir}/trials/trial={trial_id}"
         )
-        path = f"{prepared.run_dir}/trials/round={len(rounds)}"
-        rounds.append(write_table(trials.coalesce(1), path))
-        done += len(configs)
-    return reduce(DataFrame.unionByName, rounds)
+        return result
+
+    trial_ops.run_trials(run, choose, n_trials, parallelism or n_trials, spark)
+    return read_written(spark, [f"{prepared.run_dir}/trials/trial={i}" for i in range(1, n_trials + 1)], schema)
 
 
 def pick_best(trials: DataFrame) -> dict:

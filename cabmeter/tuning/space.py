@@ -54,6 +54,17 @@ def to_unit(name: str, x: Column) -> Column:
     return (F.log(x.cast("double")) - F.lit(math.log(lo))) / F.lit(math.log(hi) - math.log(lo))
 
 
+def scaled(name: str, value: float, inverse: bool = False) -> float:
+    """One unit-interval value on the parameter's scale; with ``inverse``, back again."""
+    kind, lo, hi = CONTINUOUS[name]
+    if kind != "linear":
+        lo, hi = math.log(lo), math.log(hi)
+    if inverse:
+        return ((value if kind == "linear" else math.log(value)) - lo) / (hi - lo)
+    x = lo + value * (hi - lo)
+    return x if kind == "linear" else round(math.exp(x)) if kind == "qlog" else math.exp(x)
+
+
 def sample_trials(spark: SparkSession, n: int, study: str = "search", first_id: int = 1) -> DataFrame:
     """n configurations drawn from the space, reproducible per (study, trial_id)."""
     ids = spark.range(first_id, first_id + n).withColumnRenamed("id", "trial_id")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 import numpy as np
 import pandas as pd
@@ -186,23 +187,17 @@ def _fit_trial(trial_id: int, cfg: dict, epochs: int, seed: int):
     return run
 
 
-def evaluate_trials(
-    feed: DataFrame, configs: dict, epochs: int = 3, seed: int = 42, parallelism: int | None = None
-) -> DataFrame:
-    """Fit every configuration on the feed's 'fit' rows and score its 'check' rows.
+def trial_job(feed: DataFrame, epochs: int = 3, seed: int = 42) -> Callable[[int, dict], dict]:
+    """A function that runs one trial: it takes a trial_id and {lr, wd, dp, layers} and returns the result row.
 
     ``feed`` is the tuning feed (trip_id, holdout, epoch, batch_id, cats,
-    conts, y), best read from a written table; ``configs`` maps trial_id ->
-    {lr, wd, dp, layers}.  Each trial is one Spark job with one task: the
-    feed is read, coalesced into one partition and fitted there.  Up to
-    ``parallelism`` trial jobs run at once (all of them by default), and each
-    returns a single result row.  A trial sees the whole tuning sample, whose
-    expected size is capped (100,000 rows by default), so a task's input
-    stays bounded whatever the size of the training data.  The one-cycle
-    rate of a trial peaks at its lr.
+    conts, y), best read from a written table.  A trial is one Spark job with
+    one task, which fits on the feed's 'fit' rows and scores its 'check' rows.
+    It sees the whole tuning sample, whose expected size is capped (100,000
+    rows by default), so a task's input stays bounded whatever the size of the
+    training data.  The one-cycle rate of a trial peaks at its lr.
     """
     ship_code()
-    spark = feed.sparkSession
     # Arrays become plain numeric columns, which reach pandas column by
     # column instead of as per-row objects.
     flat = feed.select(
@@ -210,13 +205,33 @@ def evaluate_trials(
         *[F.col("cats")[i].alias(c) for i, c in enumerate(_CAT_FLAT)],
         *[F.col("conts")[i].alias(c) for i, c in enumerate(_CONT_FLAT)],
     )
-    ids = sorted(configs)
 
-    def run(trial_id):
-        job = flat.coalesce(1).mapInPandas(_fit_trial(int(trial_id), configs[trial_id], epochs, seed), TRIAL_RESULT_SCHEMA)
-        return job.collect()
+    def run(trial_id: int, config: dict) -> dict:
+        job = flat.coalesce(1).mapInPandas(_fit_trial(trial_id, config, epochs, seed), TRIAL_RESULT_SCHEMA)
+        return job.first().asDict()
 
-    workers = max(1, min(len(ids), parallelism or len(ids)))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        rows = [row for result in pool.map(inheritable_thread_target(spark)(run), ids) for row in result]
-    return spark.createDataFrame(rows, TRIAL_RESULT_SCHEMA)
+    return run
+
+
+def run_trials(
+    run: Callable[[int, dict], dict], choose: Callable[[int, list, list], dict], n_trials: int, parallelism: int, spark=None
+) -> list[dict]:
+    """Run trials 1 to ``n_trials``, up to ``parallelism`` at once, starting one whenever another ends.
+
+    ``choose(trial_id, finished, running)`` gives a trial's configuration from
+    what is known when it starts, so no trial waits for a slower one.  Returns
+    configurations and results merged, in the order in which trials ended.
+    """
+    task = inheritable_thread_target(spark)(run) if spark else run
+    finished: list[dict] = []
+    running: dict = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        started = 0
+        while len(finished) < n_trials:
+            while started < n_trials and len(running) < max(1, parallelism):
+                started += 1
+                config = choose(started, finished, list(running.values()))
+                running[pool.submit(task, started, config)] = config
+            for done in wait(running, return_when=FIRST_COMPLETED).done:
+                finished.append({**running.pop(done), **done.result()})
+    return finished
