@@ -15,7 +15,14 @@ batch_id, trip_id) once, and kept persisted.  Each round is one epoch:
 After the last round one more pass, with the weights frozen, replaces the
 BatchNorm running statistics by population statistics of the final network.
 
-With one shard this is exactly sequential mini-batch training.  Each task
+Every epoch reshuffles its rows inside the task: a mini-batch is drawn from a
+buffer of the next few, so no epoch repeats another's batches and none needs a
+Spark shuffle.
+
+:func:`fit_in_turn` trains one model through all shards instead, one after the
+other, for data that no single task should hold.
+
+With one shard :func:`fit` is sequential mini-batch training.  Each task
 seeds its dropout from (seed, epoch, shard), so a retried task reproduces
 its result.  After every round the state is written under the run folder.
 """
@@ -60,6 +67,8 @@ class FitConfig:
     lr_multiplier: float = 8.0
     seed: int = 42
     recalibrate_batch_norm: bool = True
+    #: Mini-batches that a task holds to draw the next one from; 0 keeps the feed's order.
+    shuffle_batches: int = 4
 
     @property
     def lr_max(self) -> float:
@@ -111,18 +120,19 @@ _ROUND_SCHEMA = T.StructType(
 )
 
 
-def whole_batches(record_batches):
+def whole_batches(record_batches, join_lone_rows: bool = True):
     """Regroup sorted feed rows into (shard, batch_id, cats, conts, y), one per mini-batch.
 
-    A batch of a single row, which has no spread to normalise by, joins the
-    batch before it in its shard; it stays alone only if the shard has no other row.
+    With ``join_lone_rows`` a batch of a single row, which has no spread to
+    normalise by, joins the batch before it in its shard; it stays alone only
+    if the shard has no other row.
     """
     ready, open_ = None, None
 
     def close():
         shard, batch, parts = open_
         done = (shard, batch, *(np.concatenate(x) for x in zip(*parts)))
-        if ready is not None and ready[0] == shard and len(done[4]) == 1:
+        if join_lone_rows and ready is not None and ready[0] == shard and len(done[4]) == 1:
             return None, (*ready[:2], *(np.concatenate(x) for x in zip(ready[2:], done[2:])))
         return ready, done
 
@@ -151,6 +161,34 @@ def whole_batches(record_batches):
         yield ready
 
 
+def reshuffled(batches, held: int, seed):
+    """Deal the rows of each shard's mini-batches anew, from a buffer of ``held`` batches.
+
+    Batches keep their number and sizes, and every row comes once.  ``seed``
+    gives the seed for a shard.
+    """
+
+    def take(rows, size, rng):
+        order = rng.permutation(len(rows[2]))
+        return tuple(c[order[:size]] for c in rows), tuple(c[order[size:]] for c in rows)
+
+    shard, rows, sizes, rng = None, None, [], None
+    for next_shard, batch, *columns in batches:
+        if next_shard != shard:
+            while sizes:
+                out, rows = take(rows, sizes[0][1], rng)
+                yield (shard, sizes.pop(0)[0], *out)
+            shard, rows, rng = next_shard, None, np.random.default_rng(seed(next_shard))
+        rows = tuple(columns) if rows is None else tuple(np.concatenate(x) for x in zip(rows, columns))
+        sizes.append((batch, len(columns[2])))
+        if len(sizes) > held:
+            out, rows = take(rows, sizes[0][1], rng)
+            yield (shard, sizes.pop(0)[0], *out)
+    while sizes:
+        out, rows = take(rows, sizes[0][1], rng)
+        yield (shard, sizes.pop(0)[0], *out)
+
+
 def at_least_two(*columns):
     """Repeat a single row, so that a batch always has a (possibly zero) spread."""
     return columns if len(columns[0]) > 1 else tuple(np.repeat(c, 2, axis=0) for c in columns)
@@ -188,7 +226,10 @@ def _round_fn(codec: StateCodec, state: np.ndarray, config: FitConfig, epoch: in
                 schema=arrow_schema,
             )
 
-        for shard, batch, cats, conts, y in whole_batches(batches):
+        dealt = whole_batches(batches)
+        if config.shuffle_batches:
+            dealt = reshuffled(dealt, config.shuffle_batches, lambda shard: [config.seed, epoch, int(shard), 1])
+        for shard, batch, cats, conts, y in dealt:
             if learner is not None and learner["shard"] != shard:
                 yield finish(learner)
                 learner = None
@@ -326,8 +367,63 @@ def fit(
             if on_round is not None:
                 on_round(epoch, codec.decode(state)[0])
         params, _ = codec.decode(state)
-        if config.recalibrate_batch_norm:
+        if config.recalibrate_batch_norm and config.epochs:
             params = recalibrate_batch_norm(spark, ordered, params, n_shards, run_dir)
         return params, history
     finally:
         ordered.unpersist()
+
+
+def _shard_fn(codec: StateCodec, state: np.ndarray, config: FitConfig, schedule: OneCycle, seed: list[int], first_step: int):
+    """Per-partition function that trains on one shard and returns the state, the updates made and their loss."""
+
+    def run(batches):
+        params, moments = codec.decode(state)
+        rng = np.random.default_rng(seed)
+        steps, loss_sum = 0, 0.0
+        for _, _, cats, conts, y in whole_batches(batches, join_lone_rows=False):
+            if len(y) < 2:
+                continue
+            t = first_step + steps
+            loss, grads = loss_and_grads(params, cats, conts, y, config.dp, rng)
+            adam_step(params, grads, moments, t + 1, *schedule.at(t), config.wd)
+            steps, loss_sum = steps + 1, loss_sum + loss
+        yield _state_row(codec.encode(params, moments), steps, loss_sum)
+
+    return run
+
+
+def fit_in_turn(
+    spark: SparkSession, feed: DataFrame, n_shards: int, config: FitConfig, label_mean: float, run_dir: str
+) -> tuple[dict, int]:
+    """Train one model through all shards in turn, in every epoch: (parameters, updates made).
+
+    ``feed`` is a written table of (trip_id, shard, batch_id, cats, conts, y).
+    The model carries on from mini-batch to mini-batch and from shard to
+    shard, so the result is that of a plain loop over the batches, however
+    many tasks the cluster runs.  Each shard is one job whose only task holds
+    at most one shard's rows; the model's few thousand numbers pass from job
+    to job.  A mini-batch of one row, which has no spread, is skipped.
+    """
+    if n_shards <= 0:
+        raise ValueError("cannot train on no rows")
+    ship_code()
+    columns = feed.select("trip_id", "shard", "batch_id", "cats", "conts", "y")
+    sizes = columns.groupBy("shard", "batch_id").agg(F.count(F.lit(1)).alias("n"))
+    per_epoch = sizes.agg(F.count_if(F.col("n") > 1)).first()[0]
+    schedule = OneCycle(config.lr_max, config.epochs * per_epoch)
+    params = init_params(config.widths, np.random.default_rng(config.seed), label_mean)
+    codec = StateCodec(params)
+    state, steps = codec.encode(params, {}), 0
+    for epoch in range(config.epochs):
+        for shard in range(n_shards):
+            task = _shard_fn(codec, state, config, schedule, [config.seed, epoch, shard], steps)
+            rows = columns.where(F.col("shard") == shard).coalesce(1).sortWithinPartitions("batch_id", "trip_id")
+            done = rows.mapInArrow(task, _ROUND_SCHEMA).first()
+            if done is not None:
+                state, steps = np.array(done["state"]), steps + done["rows"]
+    params, _ = codec.decode(state)
+    if config.recalibrate_batch_norm and steps:
+        ordered = columns.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "batch_id", "trip_id")
+        params = recalibrate_batch_norm(spark, ordered, params, n_shards, run_dir)
+    return params, steps

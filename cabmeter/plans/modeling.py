@@ -7,7 +7,7 @@ evaluates it on Arrow batches; training runs :func:`cabmeter.model.training.fit`
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -15,22 +15,24 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.functions import smooth_l1
+from cabmeter.functions import smooth_l1, uniform
 from cabmeter.model.layout import load_model, save_model, validate_models
 from cabmeter.model.scoring import score, score_many
 from cabmeter.operators.pricing import price_requests, request_domain
-from cabmeter.model.training import FitConfig, fit
+from cabmeter.model.training import FitConfig, fit, fit_in_turn
 from cabmeter.operators.cleaning import (
     box_passes,
     distance_passes,
     passengers_pass,
     timestamp_passes,
+    trip_features,
     with_derivations,
 )
-from cabmeter.operators.splits import TRAIN, VALID, with_seconds_count
+from cabmeter.operators.row_numbers import number_rows
+from cabmeter.operators.splits import TRAIN, VALID, random_split, with_seconds_count
 from cabmeter.operators.stats import collect_scaler
 from cabmeter.plans.cleaning import TRIP_RULE_FLAGS_SQL
-from cabmeter.plans.common import features, write_table
+from cabmeter.plans.common import features, raw_trips, write_table
 from cabmeter.plans.preparation import (
     CLEAN_AND_SPLIT_TRIPS_SQL,
     Prepared,
@@ -473,3 +475,103 @@ def fare_model_training_history(
     return spark.createDataFrame(
         rows, "epoch int, train_rows bigint, shards int, train_loss double, valid_rmse double"
     )
+
+
+def _rmse(valid: DataFrame, params: dict) -> float | None:
+    e = F.col("prediction") - F.col("fare_amount")
+    return score(valid, params, keep=("fare_amount",)).agg(F.sqrt(F.avg(e * e))).first()[0]
+
+
+def fare_model_sharded_training(
+    spark: SparkSession, data_dir: str, max_rows: int = 50_000, size: int = 32_768, epochs: int = 3, lr: float = 0.01,
+    wd: float = 0.01, dp: float = 0.05, model_id: int = TRAINED_MODEL_ID,
+) -> DataFrame:
+    """Train one model on trips in shards of about ``max_rows``, visiting every shard in every epoch.
+
+    The model is updated after every mini-batch of ``size`` rows and carries
+    on from shard to shard.  It is saved with its scaler under the run folder.
+    """
+    run = new_run_dir(spark, "fare_model_sharded_training")
+    prepared = prepare(spark, features(spark, data_dir), run, with_sample=False)
+    if prepared.train_rows == 0:
+        raise ValueError("cannot train a fare model on no training rows")
+    sides = read_trips(spark, prepared)
+    train, valid = (sides.where(F.col("split") == side).drop("split") for side in (TRAIN, VALID))
+    means, sds = collect_scaler(spark.read.parquet(prepared.stats_path))
+    mean_fare = train.agg(F.avg("fare_amount")).first()[0]
+    settings = replace(DEFAULT_TRAINING, max_rows_per_shard=max_rows, batch_size=size)
+    feed, k = build_training_feed(train, means, sds, prepared.train_rows, settings)
+    config = FitConfig(lr=lr, wd=wd, dp=dp, epochs=epochs, batch_size=size)
+    params, updates = fit_in_turn(spark, write_table(feed, f"{run}/feed", partition_by="shard"), k, config, mean_fare, f"{run}/fit")
+    params |= {"scaler.mean": np.asarray(means), "scaler.stddev": np.asarray(sds)}
+    saved = load_model(save_model(spark, model_id, params, f"{run}/model"), model_id)
+    b = F.lit(float(mean_fare)) - F.col("fare_amount")
+    return spark.createDataFrame(
+        [(k, updates, prepared.train_rows, prepared.valid_rows, _rmse(valid, saved), valid.agg(F.sqrt(F.avg(b * b))).first()[0])],
+        "shards int, updates bigint, train_rows bigint, valid_rows bigint, rmse double, baseline_rmse double",
+    )
+
+
+def fare_model_update(
+    spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID, since: str = "2015-01-01 00:00:00 UTC",
+    epochs: int = 3, lr: float = 0.01, wd: float = 0.01, dp: float = 0.05,
+) -> DataFrame:
+    """Train a saved model further on trips that arrived at or after ``since``, and keep the better of the two.
+
+    Both are measured on the validation side of the new trips.  The scaler
+    stays as saved.  The better model is written under the run folder.
+    """
+    run = new_run_dir(spark, "fare_model_update")
+    old = load_model(read_fare_models(spark, data_dir), model_id)
+    arrived = raw_trips(spark, data_dir).where(F.col("ingested_at") >= F.lit(since).cast("timestamp"))
+    sides = write_table(random_split(trip_features(arrived)), f"{run}/trips", partition_by="split")
+    rows = {r["split"]: r["count"] for r in sides.groupBy("split").count().collect()}
+    for side in (TRAIN, VALID):
+        if not rows.get(side):
+            raise ValueError(f"no trips of the {side} side arrived since {since}")
+    train, valid = (sides.where(F.col("split") == side).drop("split") for side in (TRAIN, VALID))
+    scaler = {name: old[name] for name in ("scaler.mean", "scaler.stddev")}
+    settings = replace(DEFAULT_TRAINING, batch_size=DEFAULT_TRAINING.tuning_batch_size)
+    deviations = np.maximum(scaler["scaler.stddev"], settings.stddev_floor)
+    feed, k = build_training_feed(train, scaler["scaler.mean"].tolist(), deviations.tolist(), rows[TRAIN], settings)
+    config = FitConfig(lr=lr, wd=wd, dp=dp, epochs=epochs, batch_size=settings.batch_size, lr_multiplier=1.0)
+    start = {name: value for name, value in old.items() if name not in scaler}
+    params, _ = fit(spark, feed, k, config, 0.0, f"{run}/fit", params=start, grouped_by_shard=True)
+    new = params | scaler
+    old_rmse, new_rmse = _rmse(valid, old), _rmse(valid, new)
+    better = bool(np.isfinite(new_rmse) and new_rmse < old_rmse)
+    save_model(spark, model_id, new if better else old, f"{run}/model")
+    return spark.createDataFrame(
+        [(model_id, rows[TRAIN], rows[VALID], old_rmse, new_rmse, better)],
+        "model_id bigint, train_rows bigint, valid_rows bigint, old_rmse double, new_rmse double, replaced boolean",
+    )
+
+
+def fare_model_feature_importance(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """How much a saved model's validation error grows when one feature is mixed up among the rows.
+
+    Rows lie in a fixed random order, and each takes the next row's value of
+    the feature.  They are numbered once, so every row finds the next one by
+    a join, and all mixed versions are scored in one pass.
+    """
+    params = load_model(read_fare_models(spark, data_dir), model_id)
+    run = new_run_dir(spark, "fare_model_feature_importance")
+    names = (*CAT_COLS, *CONT_COLS)
+    order = ("place", "trip_id", "fare_amount", *names)
+    valid = _valid_side(spark, data_dir).withColumn("place", uniform("permute", "trip_id")).select(*order)
+    rows = number_rows(valid, f"{run}/valid", "n", order=order)
+    count = rows.count()
+    following = rows.select(F.pmod(F.col("n") - 1, F.lit(max(count, 1))).alias("n"), F.struct(*names).alias("next"))
+    versions = [
+        F.struct(F.lit(mixed).alias("feature"), *[(F.col("next")[c] if c == mixed else F.col(c)).alias(c) for c in names])
+        for mixed in ("", *names)
+    ]
+    mixed = rows.join(following, "n").select("fare_amount", F.inline(F.array(*versions)))
+    e = F.col("prediction") - F.col("fare_amount")
+    errors = score(mixed, params, keep=("feature", "fare_amount")).groupBy("feature").agg(F.sqrt(F.avg(e * e)).alias("rmse"))
+    found = {r["feature"]: r["rmse"] for r in errors.collect()}
+    whole = found.get("")
+    return spark.createDataFrame(
+        [(c, whole, found.get(c), found[c] / whole if whole else None) for c in names],
+        "feature string, rmse double, mixed_rmse double, importance double",
+    )

@@ -126,7 +126,7 @@ def test_one_shard_fit_equals_local_loop(spark):
         for i in order
     ]
     feed = spark.createDataFrame(rows, "trip_id long, shard int, batch_id int, cats array<bigint>, conts array<double>, y double")
-    config = FitConfig(lr=0.01, wd=0.01, dp=0.0, widths=(6,), epochs=2, batch_size=size, recalibrate_batch_norm=False)
+    config = FitConfig(lr=0.01, wd=0.01, dp=0.0, widths=(6,), epochs=2, batch_size=size, recalibrate_batch_norm=False, shuffle_batches=0)
     got, history = fit(spark, feed.repartition(3), 1, config, float(y.mean()), tempfile.mkdtemp(prefix="fit-"))
 
     params = nw.init_params([6], np.random.default_rng(config.seed), float(y.mean()))
