@@ -20,6 +20,12 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
 
 
 def read_written(spark: SparkSession, path: str | list[str], schema) -> DataFrame:
-    """Read a table this package wrote, or several parts of one, with its known schema and column order."""
-    paths = [path] if isinstance(path, str) else path
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    """Read a table this package wrote, with its known schema and column order.
+
+    Several parts of a table, each a folder ``name=value`` beside the others,
+    are read together.
+    """
+    reader = spark.read.schema(schema)
+    if isinstance(path, str):
+        return reader.parquet(path).select(*schema.fieldNames())
+    return reader.option("basePath", path[0].rsplit("/", 1)[0]).parquet(*path).select(*schema.fieldNames())

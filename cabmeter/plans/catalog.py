@@ -10,7 +10,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from cabmeter.plans import cleaning, ingest, modeling, preparation, reports, search, streams
+from cabmeter.plans import cleaning, ingest, modeling, preparation, published, reports, search, streams
 
 INPUTS = (("spark", "data_dir"), ("spark", "path"))
 
@@ -18,7 +18,7 @@ INPUTS = (("spark", "data_dir"), ("spark", "path"))
 def jobs() -> dict[str, Callable]:
     """Every job by its function's name, without the suffix ``_job``."""
     found = {}
-    for module in (cleaning, reports, preparation, modeling, search, ingest, streams):
+    for module in (cleaning, reports, preparation, published, modeling, search, ingest, streams):
         for name, function in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(function) or function.__module__ != module.__name__:
                 continue

@@ -226,7 +226,7 @@ class Prepared:
     """Paths and row counts of the tables written by :func:`prepare`."""
 
     run_dir: str
-    trips_path: str
+    trips_path: str | list[str]
     trips_schema: str
     stats_path: str
     sample_path: str
@@ -234,14 +234,9 @@ class Prepared:
     valid_rows: int
     sample_rows: int
 
-    @property
-    def train_path(self) -> str:
-        return f"{self.trips_path}/split={TRAIN}"
-
-    @property
-    def valid_path(self) -> str:
-        return f"{self.trips_path}/split={VALID}"
 
+# The name under which prepared tables are published for later sessions.
+TRAINING_TABLES = "training_tables"
 
 # Session view names under which prepared stages are published.
 STAGE_VIEWS = {"train": "trips_train", "valid": "trips_valid", "stats": "scaling_stats", "sample": "tuning_sample"}
@@ -554,7 +549,12 @@ def tuning_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entry point one: write train, valid, stats and sample tables; report their row counts."""
+    """Entry point one: write train, valid, stats and sample tables; report their row counts.
+
+    The tables can be read as views in this session.  Any session finds them
+    again by their folder, with :func:`load_prepared`; to keep tables under a
+    lasting name, see :mod:`cabmeter.plans.published`.
+    """
     run = new_run_dir(spark, "prepare_training_data")
     prepared = prepare(spark, features(spark, data_dir), run)
     publish_views(spark, prepared)

@@ -21,6 +21,7 @@ from cabmeter.plans.common import features, read_written, write_table
 from cabmeter.plans.ingest import load_trip_csv
 from cabmeter.plans.modeling import TrainResult, distinct_requests, train_and_evaluate
 from cabmeter.plans.preparation import Prepared, build_tuning_feed, load_prepared, prepare
+from cabmeter.plans.published import open_published
 from cabmeter.session import new_run_dir, shared_dir
 from cabmeter.sources import read_search_trials, read_trip_csv_lines, read_tuning_trials
 from cabmeter.spec import DEFAULT_TRAINING, TrainingSettings
@@ -216,14 +217,17 @@ def price_requests_by_name(spark: SparkSession, data_dir: str, model_name: str =
 
 def price_requests_with_new_model(
     spark: SparkSession, data_dir: str, model_name: str = "fare_model", prepared: str | None = None, epochs: int = 3,
-    n_trials: int = DEFAULT_TRIALS,
+    n_trials: int = DEFAULT_TRIALS, published: str | None = None,
 ) -> DataFrame:
     """Prepare, tune, train and save a model under ``model_name``, then price all requests with it.
 
-    ``prepared`` names the run folder of an earlier preparation, whose tables
-    are then used instead of preparing again.
+    ``prepared`` names the run folder of an earlier preparation, and
+    ``published`` the lasting name of one; its tables are then used instead of
+    preparing again.
     """
-    if prepared is None:
+    if published is not None:
+        tables = open_published(spark, published)
+    elif prepared is None:
         tables = prepare(spark, features(spark, data_dir), new_run_dir(spark, "price_requests_with_new_model"))
     else:
         tables = replace(load_prepared(spark, prepared), run_dir=new_run_dir(spark, "price_requests_with_new_model"))
