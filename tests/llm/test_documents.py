@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -286,15 +287,36 @@ def test_cross_entropy_difference_knows_rare_characters(spark):
     assert max(got[i] for i in range(109, 140, 2)) < min(got[i] for i in range(100, 140, 2)) - 0.5
 
 
-def test_trigram_losses_match_a_plain_count():
-    texts = ["abab", "", "ba"]
-    symbol = np.full(0x110000, lm_scoring.RARE, np.uint8)
-    symbol[0], symbol[ord("a")], symbol[ord("b")] = 0, 2, 3
-    grams, owner = lm_scoring.trigrams(texts, symbol)
-    plain = [(i, tuple(x)) for i, t in enumerate(texts) for x in zip(*([0, 0, *({"a": 2, "b": 3}[c] for c in t)][k:] for k in range(3)))]
-    assert [(int(o), (int(g) >> 14, int(g) >> 7 & 127, int(g) & 127)) for g, o in zip(grams, owner)] == plain
-    loss = lm_scoring.losses(np.bincount(grams, minlength=128**3).astype(float), 6.0)
-    assert np.allclose(np.exp(-loss.reshape(128, 128, 128)).sum(axis=2), 1, atol=1e-4)
+@pytest.mark.parametrize("held, alphabet", [(1_000_000, 7000), (40, 7000), (1_000_000, 6)])
+def test_losses_match_a_plain_count(spark, monkeypatch, held, alphabet):
+    monkeypatch.setattr(lm_scoring, "HELD", held)
+    monkeypatch.setattr(lm_scoring, "ALPHABET", alphabet)
+    texts = ["the cat sat", "the cat sat", "the hat", "ñandú 山川 😀", "", None, "a", "cat\0hat", "tha that the"]
+    rows = [(i, t, "a") for i, t in enumerate(texts)] + [(1, texts[1], "a"), (None, "the", "a")]
+    target = {0, 3}
+    padded = [(i, "\0" * 4 + (t or "")) for i, t, _ in rows]
+    runs = [(i, t[k - 4 : k + 1]) for i, t in padded for k in range(4, len(t)) if t[k] != "\0"]
+    counts = [Counter(r for i, r in runs if i in target), Counter(r for _, r in runs)]
+    kinds, size = len({r[-1] for _, r in runs}), [sum(c.values()) for c in counts]
+
+    def loss(run, model):
+        """Loss of a run's last character, with counts summed anew for every length."""
+        scale, chance = size[0] / size[model], 1 / kinds
+        for length in (1, 3, 5):
+            n = sum(c for r, c in counts[model].items() if r.endswith(run[-length:]))
+            before = sum(c for r, c in counts[model].items() if r[5 - length : 4] == run[5 - length : 4])
+            chance = (n * scale + 5 * chance) / (before * scale + 5)
+        return -np.log(chance)
+
+    want = []
+    for i, t in padded:
+        own = [t[k - 4 : k + 1] for k in range(4, len(t)) if t[k] != "\0"]
+        want.append((str(i), len(own), *([round(float(np.mean([loss(r, m) for r in own])), 9) for m in (0, 1)] if own else (None, None))))
+    ids = spark.createDataFrame([(i,) for i in target], "doc_id long")
+    got = lm_scoring.cross_entropy_scores(documents(spark, rows), ids).collect()
+    assert sorted(map(str, want)) == sorted(
+        str((str(r.doc_id), r.symbols, *(None if x is None else round(x, 9) for x in (r.target_loss, r.background_loss)))) for r in got
+    )
 
 
 def test_checksum_of_pieces_is_plain_crc32(spark):
