@@ -10,7 +10,7 @@ neighbours.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm.common import written
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Where a comment, a declaration or a tag starts.
+TAG_START = re.compile(r"<(?:[!?]|/?[a-zA-Z])")
+_OTHERS = r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
+TAG = re.compile(_OTHERS + r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+UNQUOTED_TAG = re.compile(_OTHERS + r"([^>]*)>", re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose text is never part of a page's prose.
 SKIPPED = {"script", "style", "noscript", "template", "iframe", "svg", "textarea", "select", "title", "object", "canvas"}
@@ -43,104 +47,171 @@ SURROUNDING_WORDS = SURROUNDING | {
 }
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """Return the blocks of prose in page order, each with its open containers' paths, outermost first."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, str, bool, tuple[str, ...]]] = []  # tag, path, within surroundings, containers
-    pending: list[str] = []
-    at, size = 0, len(html)
-
-    def flush() -> None:
-        if pending:
-            text = " ".join(unescape("".join(pending)).split())
-            if text and not (stack and stack[-1][2]):
-                blocks.append((stack[-1][3] if stack else (), text))
-            pending.clear()
-
-    while at < size:
-        match = TAG.search(html, at)
-        if not match:
-            pending.append(html[at:])
-            break
-        if match.start() > at:
-            pending.append(html[at : match.start()])
-        at = match.end()
-        if not match[2]:
-            continue
-        tag = match[2].lower()
-        if tag not in INLINE:
-            flush()
-        if match[1]:
-            if any(tag == s[0] for s in stack):
-                while stack.pop()[0] != tag:
-                    pass
-            continue
-        if tag in SKIPPED:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else size
-            continue
-        if tag in VOID or match[3].endswith("/") and tag not in CONTAINERS:
-            continue
-        if tag not in INLINE and any(s[0] == "p" for s in stack):
-            while stack.pop()[0] != "p":
-                pass
-        if tag in ("li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1][0] == tag:
-            stack.pop()
-        named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(match[3])} if match[3] else {}
-        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(named.values())).lower()))
-        _, path, around, containers = stack[-1] if stack else ("", "", False, ())
-        classes = re.sub(r"\d+", "", named.get("class", "")).split()
-        path = f"{path}/{'.'.join([tag, *sorted(classes)])}"
-        around = around or tag in SURROUNDING or tag not in ("html", "body", "main", "article") and bool(words & SURROUNDING_WORDS) or bool(words & {"comment", "comments"})
-        stack.append((tag, path, around, (*containers, path) if tag in CONTAINERS else containers))
-    flush()
-    return blocks
-
-
-def _mostly_prose(texts: list[str]) -> bool:
-    """Whether sentences make up most of the texts, rather than headings, labels and links."""
-    return 2 * sum(len(t) for t in texts if len(t) >= SENTENCE and re.search(r"[.!?\u3002\uff01\uff1f]", t)) > sum(map(len, texts))
-
-
-def best_container(blocks: list[tuple[tuple[str, ...], str]]) -> str | None:
-    """Return the path of the container that holds a page's article.
-
-    A container scores the prose it holds: in full for the innermost, a third
-    for each one farther out.  The best one gives way to the container around
-    it, short of the body, if that adds little (a heading or a lead) or mostly
-    prose (an article in several parts), or is the article element itself.  The
-    main element counts as one unless an article lies within it.
+class Page:
+    """A page's blocks of prose and the tree of its paths.
+
+    Elements with the same path (tags and classes, from the root) share a
+    node.  ``parent`` and ``label`` describe the nodes; ``outer`` leads from a
+    container to the one around it, -1 at the top.  ``blocks`` are in page
+    order, each with its innermost container.
     """
-    scores: dict[str, float] = defaultdict(float)
-    prose: dict[str, int] = defaultdict(int)
-    around: dict[str, str] = {}
-    for containers, text in blocks:
-        for depth, path in enumerate(reversed(containers)):
-            scores[path] += len(text) / 3**depth
-            prose[path] += len(text)
-        around.update(zip(containers[1:], containers))
-    best = max(scores, key=lambda p: (scores[p], p), default=None)
-    outer, whole = best, best is not None and _tag(best) in ("article", "main")
-    while outer := around.get(outer):
-        tag = _tag(outer)
-        if tag == "article" or tag == "main" and not whole or tag != "body" and (
-            prose[outer] <= 1.25 * prose[best] or not whole and _mostly_prose([t for c, t in blocks if outer in c and best not in c])
-        ):
-            best = outer
-        whole = whole or tag in ("article", "main")
-    return best
-
-
-def _tag(path: str) -> str:
-    return path.rpartition("/")[2].partition(".")[0]
+
+    def __init__(self, html: str):
+        self.parent: list[int] = []
+        self.label: list[str] = []
+        self.known: dict[tuple[int, str], int] = {}
+        self.outer: dict[int, int] = {}
+        self.blocks: list[tuple[int, str]] = []
+        self._read(html)
+
+    def _node(self, parent: int, label: str) -> int:
+        node = self.known.setdefault((parent, label), len(self.label))
+        if node == len(self.label):
+            self.parent.append(parent)
+            self.label.append(label)
+        return node
+
+    def _read(self, html: str) -> None:
+        stack: list[tuple[str, int, bool, int]] = []  # tag, node, within surroundings, innermost container
+        opened: Counter = Counter()
+        pending: list[str] = []
+        at, size, tag_pattern = 0, len(html), TAG
+
+        def flush() -> None:
+            if pending:
+                text = " ".join(unescape("".join(pending)).split())
+                if text and not (stack and stack[-1][2]):
+                    self.blocks.append((stack[-1][3] if stack else -1, text))
+                pending.clear()
+
+        def close(tag: str) -> None:
+            while stack:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
+                    return
+
+        while at < size:
+            start = TAG_START.search(html, at)
+            if not start or html.find(">", start.start()) < 0 and not html.startswith("<!--", start.start()):
+                pending.append(html[at:])
+                break
+            match = tag_pattern.match(html, start.start())
+            if not match:
+                # A quotation mark is never closed: from here on, marks no longer hide the end of a tag.
+                tag_pattern = UNQUOTED_TAG
+                match = tag_pattern.match(html, start.start())
+            if match.start() > at:
+                pending.append(html[at : match.start()])
+            at = match.end()
+            if not match[2]:
+                continue
+            tag = match[2].lower()
+            if tag not in INLINE:
+                flush()
+            if match[1]:
+                if opened[tag]:
+                    close(tag)
+                continue
+            if tag in SKIPPED:
+                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
+                at = end.end() if end else size
+                continue
+            if tag in VOID or match[3].endswith("/") and tag not in CONTAINERS:
+                continue
+            if tag not in INLINE and opened["p"]:
+                close("p")
+            if tag in ("li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1][0] == tag:
+                close(tag)
+            named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(match[3])} if match[3] else {}
+            words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(named.values())).lower()))
+            _, node, around, container = stack[-1] if stack else ("", -1, False, -1)
+            node = self._node(node, ".".join([tag, *sorted(re.sub(r"\d+", "", named.get("class", "")).split())]))
+            around = around or tag in SURROUNDING or tag not in ("html", "body", "main", "article") and bool(words & SURROUNDING_WORDS) or bool(words & {"comment", "comments"})
+            if tag in CONTAINERS:
+                self.outer[node], container = container, node
+            stack.append((tag, node, around, container))
+            opened[tag] += 1
+        flush()
+
+    def tag(self, node: int) -> str:
+        return self.label[node].partition(".")[0]
+
+    def path(self, node: int) -> str:
+        labels = []
+        while node >= 0:
+            labels.append(self.label[node])
+            node = self.parent[node]
+        return "/".join(reversed(labels))
+
+    def find(self, path: str) -> int:
+        """The node of a path, or -1."""
+        node = -1
+        for label in path.split("/"):
+            node = self.known.get((node, label), -1)
+            if node < 0:
+                break
+        return node
+
+    def under(self, container: int) -> list[str]:
+        """Texts of the blocks within a container."""
+        inside = {-1: False}
+        for node, outer in self.outer.items():  # outer containers come first
+            inside[node] = node == container or inside[outer]
+        return [text for node, text in self.blocks if inside[node]]
+
+    def best_container(self) -> int:
+        """The container that holds the page's article, or -1 without any.
+
+        A container scores the prose it holds: in full for the innermost, a
+        third for each one farther out.  The best one gives way to the
+        container around it, short of the body, if that adds little (a heading
+        or a lead) or mostly prose (an article in several parts), or is the
+        article element itself.  The main element counts as one unless an
+        article lies within it.
+        """
+        scores, prose, sentences = (dict.fromkeys(self.outer, 0.0) for _ in range(3))
+        for node, text in self.blocks:
+            if node >= 0:
+                scores[node] += len(text)
+                prose[node] += len(text)
+                if len(text) >= SENTENCE and re.search(r"[.!?\u3002\uff01\uff1f]", text):
+                    sentences[node] += len(text)
+        for node, outer in reversed(self.outer.items()):
+            if outer >= 0:
+                scores[outer] += scores[node] / 3
+                prose[outer] += prose[node]
+                sentences[outer] += sentences[node]
+        highest = max(scores.values(), default=0.0)
+        best = max((n for n, x in scores.items() if x == highest > 0), key=self.path, default=-1)
+        outer, whole = best, best >= 0 and self.tag(best) in ("article", "main")
+        while outer >= 0 and (outer := self.outer[outer]) >= 0:
+            tag = self.tag(outer)
+            # Whether sentences make up most of what it adds, rather than headings, labels and links.
+            adds_prose = 2 * (sentences[outer] - sentences[best]) > prose[outer] - prose[best]
+            if tag == "article" or tag == "main" and not whole or tag != "body" and (
+                prose[outer] <= 1.25 * prose[best] or not whole and adds_prose
+            ):
+                best = outer
+            whole = whole or tag in ("article", "main")
+        return best
+
+
+def article_path(html: str) -> str | None:
+    """The path of the container that holds a page's article."""
+    page = Page(html)
+    best = page.best_container()
+    return page.path(best) if best >= 0 else None
 
 
 def main_text(html: str, agreed: str | None) -> str:
     """Return the prose under the agreed path, or under the page's own best container if it lacks that path."""
-    blocks = text_blocks(html)
-    if not any(agreed in containers for containers, _ in blocks):
-        agreed = best_container(blocks)
-    return " ".join(text for containers, text in blocks if agreed is None or agreed in containers)
+    page = Page(html)
+    texts = page.under(page.find(agreed)) if agreed else []
+    if not texts:
+        best = page.best_container()
+        texts = page.under(best) if best >= 0 else [text for _, text in page.blocks]
+    return " ".join(texts)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -158,7 +229,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = Counter((host, best_container(text_blocks(html))) for host, html in zip(*(c.to_pylist() for c in batch.columns)))
+            votes = Counter((host, article_path(html)) for host, html in zip(*(c.to_pylist() for c in batch.columns)))
             yield pa.record_batch([
                 pa.array([h for h, _ in votes], pa.string()), pa.array([p for _, p in votes], pa.string()), pa.array(votes.values(), pa.int64()),
             ], ["host", "path", "votes"])

@@ -110,14 +110,14 @@ def maximal_segments(scores: Iterable[tuple[int, float]], gap: float = ORDINARY)
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, training: Column, max_rows: int = 20_000, max_forms: int = 20_000, min_z: float = 4.0
+    docs: DataFrame, labels: DataFrame, training: Column, max_rows: int = 20_000, min_z: float = 4.0
 ) -> ToxicityModel:
     """Fit a model on at most ``max_rows`` labelled rows (those with the lowest id hash).
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and
     ``toxic`` (0 or 1; null rows are ignored), and ``training`` picks its rows
-    to learn from.  Texts that repeat count once.  The lexicon holds the at
-    most ``max_forms`` forms that lean most surely towards toxic documents.
+    to learn from.  Texts that repeat count once.  The lexicon holds all
+    forms of these texts that surely lean towards toxic documents.
     Without documents of both kinds the model gives every text one low score.
     """
     chosen = (
@@ -147,7 +147,7 @@ def learn_toxicity(
     rest = model.prior * (toxic_total + clean_total) - mass
     odds = F.log((F.col("t") + mass) / (toxic_total - F.col("t") + rest)) - F.log((F.col("c") + mass) / (clean_total - F.col("c") + rest))
     z = odds / F.sqrt(1 / (F.col("t") + mass) + 1 / (F.col("c") + mass))
-    lexicon = counted.withColumn("z", z).where(F.col("z") >= min_z).orderBy(F.desc("z"), "form").limit(max_forms)
+    lexicon = counted.withColumn("z", z).where(F.col("z") >= min_z)
     model.counts = {r.form: (r.t, r.c) for r in lexicon.collect()}
     _fit_extremes(model)
 

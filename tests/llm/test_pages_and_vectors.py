@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import tempfile
+import time
 from pathlib import Path
 
 import numpy as np
@@ -134,6 +135,19 @@ def test_main_text_of_an_article_in_several_containers(wrap):
     assert html_text.main_text(f"<body><div class=outer>{wrap.format(parts)}{menu}</div></body>", None) == (intro + story).strip()
 
 
+@pytest.mark.parametrize("html, want", [
+    ("<a " * 350_000, None), ("<div>" * 200_000 + "deep", "deep"), ("<div>" * 100_000 + "</p></b>" * 50_000 + "deep", "deep"),
+    ("<a title=\"" * 100_000 + "'>" * 100_000, None), ("<p class='" + "<i \">x</i>" * 100_000, None), ("<!-" * 300_000 + "text", None),
+    ("<div class=a1>" * 50_000 + "<p>in" + "</div>" * 50_000 + "<p>out", "in"), ("<", "<"), ("a<b", "a<b"), ("1 < 2 > 0", "1 < 2 > 0"),
+])
+def test_long_broken_pages_take_seconds(html, want):
+    start = time.process_time()
+    path = html_text.article_path(html)
+    text = html_text.main_text(html, path)
+    assert time.process_time() - start < 10
+    assert want is None or text == want
+
+
 def test_hosts_agree_on_a_path(spark):
     page = "<body><div class='story{}'><p>{}</p></div><div class='box'><p>{}</p></div></body>"
     rows = [(i, f"http://Site.example/{i}", page.format(i, f"Story {i} " * 30, "Teaser"), "x", 1) for i in range(9)]
