@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cabmeter.llm.common import fresh, written
 
 
-#: Characters at each end of a line by which near copies of a page are known, and ends compared per page.
-END_CHARS, ENDS = 16, 16
+#: Characters at each end of a line by which near copies of a page are known.
+END_CHARS = 16
 #: Lines at the top and at the bottom of a page that can be its header and footer.
 OUTER = 2
 #: Headers and footers stand there on this share of their pages.
@@ -26,24 +26,27 @@ def boilerplate_lines(
     contain it, however often within a page.  For headers and footers, which
     nearly always stand at the top or bottom, ``min_outer_pages`` and
     ``outer_ratio`` are enough; a short sentence that texts share by chance
-    stands anywhere.  Pages with equal texts count as one page, and so do near
+    stands anywhere.  Only pages with lines between top and bottom tell the
+    two apart, so no other pages count for these two.  Pages with equal texts count as one page, and so do near
     copies together.  White space around a line does not count, and blank lines
     are never boilerplate.  Both ratios bound the number of such lines of a
     host, however many pages it has.
     """
     pages = _weighted(pages)
     sizes = pages.groupBy("host").agg(F.sum("weight").alias("pages"))
-    lines = pages.select("host", "weight", F.explode("keys").alias("line"), F.array_contains("outer", F.col("line")).alias("is_outer"))
+    lines = pages.select("host", "weight", "outer", F.explode("keys").alias("line"))
+    # Weight of the pages that show where a line stands, and of those where it stands at the top or bottom.
+    telling, at_edge = F.size("outer") > 0, F.array_contains("outer", F.col("line"))
     counts = lines.groupBy("host", "line").agg(
-        F.sum("weight").alias("count"), F.sum(F.when(F.col("is_outer"), F.col("weight")).otherwise(0.0)).alias("outer")
+        F.sum("weight").alias("count"), *[F.sum(F.when(c, F.col("weight")).otherwise(0.0)).alias(n) for c, n in ((telling, "placed"), (at_edge, "outer"))]
     )
 
-    def shared(least: int, ratio: float) -> Column:
-        return (F.col("count") > least - 1e-6) & (F.col("count") > ratio * F.col("pages") + 1e-6)
+    def shared(least: int, ratio: float, count: str = "count") -> Column:
+        return (F.col(count) > least - 1e-6) & (F.col(count) > ratio * F.col("pages") + 1e-6)
 
-    edging = F.col("outer") >= MOSTLY * F.col("count")
+    edging = F.col("outer") >= MOSTLY * F.col("placed")
     common = counts.where(F.col("count") > min(min_pages, min_outer_pages) - 1e-6).alias("c").join(
-        sizes.alias("s"), F.expr("c.host <=> s.host") & (shared(min_pages, max_ratio) | edging & shared(min_outer_pages, outer_ratio))
+        sizes.alias("s"), F.expr("c.host <=> s.host") & (shared(min_pages, max_ratio) | edging & shared(min_outer_pages, outer_ratio, "placed"))
     )
     return common.groupBy("c.host").agg(F.collect_set("line").alias("lines"))
 
@@ -51,6 +54,8 @@ def boilerplate_lines(
 def _weighted(pages: DataFrame) -> DataFrame:
     """Return ``host``, line ``keys``, the ``outer`` ones and ``weight`` of every distinct text; near copies share a weight of about one.
 
+    Pages without lines between their top and bottom have no ``outer`` ones.
+
     A page with hardly any line ends of its own is a near copy, and the least
     common of the ends it shares tells how many such copies there are.
     """
@@ -60,8 +65,10 @@ def _weighted(pages: DataFrame) -> DataFrame:
     )))
     texts = pages.select("host", F.xxhash64("host", "text").alias("page"), bare.alias("bare")).select(
         "host", "page", F.array_distinct(F.transform("bare", lambda x: F.xxhash64(x))).alias("keys"),
-        F.transform(F.filter("bare", lambda _, i: (i < OUTER) | (i >= F.size("bare") - OUTER)), lambda x: F.xxhash64(x)).alias("outer"),
-        F.slice(F.sort_array(F.array_distinct(ends)), 1, ENDS).alias("ends"),
+        F.transform(
+            F.filter("bare", lambda _, i: (F.size("bare") > 2 * OUTER) & ((i < OUTER) | (i >= F.size("bare") - OUTER))), lambda x: F.xxhash64(x)
+        ).alias("outer"),
+        F.array_distinct(ends).alias("ends"),
     )
     texts = written(texts.dropDuplicates(["page"]), "distinct-pages")
     each = texts.select("page", F.explode("ends").alias("end"))

@@ -178,6 +178,40 @@ def test_line_dedup_finds_rare_headers_and_footers(spark):
     assert got == clean
 
 
+def test_line_dedup_keeps_sentences_that_short_pages_share(spark):
+    rng = random.Random(8)
+    rows = [(i, f"{words(rng, 8)}\n{'A sentence that three pages share.' if i < 3 else words(rng, 8)}\n{words(rng, 8)}", "a") for i in range(300)]
+    got = line_dedup.drop_boilerplate(documents(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t for i, t, _ in rows}
+
+
+def test_line_dedup_equals_a_plain_count(spark):
+    rng = random.Random(10)
+    shared = [words(rng, 6) for _ in range(30)]
+    rows = []
+    for i in range(240):
+        lines = [words(rng, 6) for _ in range(rng.randrange(3, 12))]
+        if rng.random() < 0.6:
+            lines.insert(rng.randrange(len(lines) + 1), rng.choice(shared[: 1 + i % 29]))
+        top = [shared[29]] * (rng.random() < 0.05)
+        rows.append((i, "\n".join([*top, *lines]), "abc"[i % 3]))
+    count, placed, edge, pages = Counter(), Counter(), Counter(), Counter(h for *_, h in rows)
+    for _, text, host in rows:
+        lines = text.split("\n")
+        for line in set(lines):
+            count[host, line] += 1
+            placed[host, line] += len(lines) > 4
+            edge[host, line] += len(lines) > 4 and line in lines[:2] + lines[-2:]
+
+    def dropped(host, line):
+        n, k = count[host, line], placed[host, line]
+        return n >= 10 and n > 0.1 * pages[host] or k >= 3 and k > 0.002 * pages[host] and edge[host, line] >= 0.8 * k
+
+    want = {i: "\n".join(x for x in t.split("\n") if not dropped(h, x)) for i, t, h in rows}
+    assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate(documents(spark, rows)).collect()} == want
+    assert 20 < sum(want[i] != t for i, t, _ in rows) < 240
+
+
 def plain_maximal(scores, offset=0):
     """All maximal segments by the recursive definition: the best one, then the same on either side of it."""
     best = max(
