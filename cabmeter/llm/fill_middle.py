@@ -132,9 +132,9 @@ def fill_middle(
 
 def restored_text(output: str = "output", form: str = "form") -> Column:
     """The text that :func:`fill_middle` turned into ``output``."""
-    parts = F.split(F.col(output), "|".join(MARKERS), -1)
-    return (
-        F.when(F.col(form) == "plain", F.col(output))
-        .when(F.col(form) == "psm", F.concat(parts[1], parts[3], parts[2]))
-        .otherwise(F.concat(parts[2], parts[3], parts[1]))
+    order = F.when(F.col(form) == "psm", F.array(*map(F.lit, (1, 3, 2)))).otherwise(F.array(*map(F.lit, (2, 3, 1))))
+    # Inside transform, the text is split once and not for every part taken from it.
+    whole = F.transform(
+        F.array(F.split(F.col(output), "|".join(MARKERS), -1)), lambda parts: F.array_join(F.transform(order, lambda i: parts[i]), "")
     )
+    return F.when(F.col(form) == "plain", F.col(output)).otherwise(whole[0])
