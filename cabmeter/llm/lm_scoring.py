@@ -28,6 +28,8 @@ ORDER = 5
 ALPHABET = 7000
 #: The most frequent runs, whose losses every task holds; rarer ones are joined by a shuffle.
 HELD = 1_000_000
+#: Bytes of text handled at once when counting and when scoring; each takes about 60 bytes of memory.
+COUNTED, SCORED = 4 << 20, 1 << 20
 #: Ids of target documents that are broadcast at most; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: How much the estimate from fewer characters weighs, in occurrences.
@@ -67,7 +69,7 @@ def parts(texts: list[str | None]) -> Iterator[Part]:
     """All characters of the texts, each text after NULs that stand for its start."""
     start = "\0" * (ORDER - 1)
     codes = np.frombuffer("".join(start + (t or "") for t in texts).encode("utf-32-le", "surrogatepass"), "<u4")
-    owner = np.repeat(np.arange(len(texts)), [len(t or "") + ORDER - 1 for t in texts])
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t or "") + ORDER - 1 for t in texts])
     spans = [(ORDER - 1, len(codes))]
     while spans:
         first, end = spans.pop()
@@ -84,7 +86,7 @@ def count_runs(docs: DataFrame) -> DataFrame:
     """``run``, ``n`` and ``target``: occurrences in all texts and in those with ``is_target``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=COUNTED):
             chosen = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             for part in parts(batch.column(0).to_pylist()):
                 runs, n = np.unique(part.runs, return_counts=True)
@@ -166,7 +168,7 @@ def cross_entropy_scores(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, near, far = held.value
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=SCORED):
             sums, symbols = np.zeros((2, batch.num_rows)), np.zeros(batch.num_rows, np.int64)
             rare: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for part in parts(batch.column(1).to_pylist()):
@@ -180,7 +182,7 @@ def cross_entropy_scores(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
                     total += np.bincount(part.owner[found], loss[usable[at[found]]], batch.num_rows)
                 symbols += np.bincount(part.owner, minlength=batch.num_rows)
                 if not found.all():
-                    pairs, times = np.unique(np.stack((part.owner[~found], part.runs[~found])), axis=1, return_counts=True)
+                    pairs, times = np.unique(np.stack((part.owner[~found].astype(np.int64), part.runs[~found])), axis=1, return_counts=True)
                     for owner, run, n in zip(pairs[0].tolist(), part.texts(pairs[1]), times.tolist()):
                         rare[owner].append({"run": run, "times": n})
             yield pa.record_batch({
