@@ -37,3 +37,13 @@ def test_one_of_many_copies_stays(spark, data_root):
     ])
     kept = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.drop_site_lines(spark, docs.unionByName(more), ""), "")
     assert sorted(r.text for r in kept.where("source = 'copies'").collect()) == sorted(texts)
+
+
+def test_the_whole_run_packs_documents_once(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    packed = corpus_pipeline.run(spark, data)
+    ids = {r.doc_id for r in spark.read.parquet(f"{data}/documents.parquet").select("doc_id").collect()}
+    first = [r.doc_id for r in packed.where("start = 0").collect()]
+    assert len(first) == len(set(first)) > 0.7 * len(ids) and set(first) <= ids
+    whole = packed.groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("length"))
+    assert whole.where("length != doc_tokens").count() == 0
