@@ -26,7 +26,9 @@ from cabmeter.operators.cleaning import (
 from cabmeter.operators.quantiles import approx_quantile, exact_quantile
 from cabmeter.operators.quantiles import exact_quantiles
 from cabmeter.operators.cleaning import clean_mask
+from cabmeter.operators.tables import write_table
 from cabmeter.plans.common import RAW_COLS, features, one_row, raw_trips
+from cabmeter.session import new_run_dir
 from cabmeter.spec import FEATURE_COLS
 
 # --- expected results as SQL (DuckDB dialect) ----------------------------------
@@ -257,10 +259,12 @@ def distance_quantile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact p99 of distance over raw rows and over clean rows.
 
     Both percentiles share their passes: each raw row counts in the 'raw'
-    group and, when clean, also in the 'clean' group.
+    group and, when clean, also in the 'clean' group.  The passes read a
+    written table of distances, so the raw trips are read and parsed once.
     """
-    df = with_derivations(raw_trips(spark, data_dir))
-    groups = F.explode(F.array(F.lit("raw"), F.when(clean_mask(), F.lit("clean"))))
+    df = with_derivations(raw_trips(spark, data_dir)).select("distance_km", clean_mask().alias("clean"))
+    df = write_table(df, f"{new_run_dir(spark, 'distance_quantile_exact')}/distances")
+    groups = F.explode(F.array(F.lit("raw"), F.when(F.col("clean"), F.lit("clean"))))
     tagged = df.select("distance_km", groups.alias("set")).where(F.col("set").isNotNull())
     found = exact_quantiles(tagged, "distance_km", 0.99, "set")
     raw_p99, raw_n = found.get("raw", (None, 0))

@@ -542,10 +542,14 @@ def build_tuning_feed(holdout: DataFrame, means, sds, settings: TrainingSettings
 
 
 def tuning_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaled, packed tuning rows: fit rows per epoch with batches, check rows once."""
-    train = _train(spark, data_dir)
-    means, sds = collect_scaler(scaling_statistics_of(train))
-    return build_tuning_feed(_holdout(spark, data_dir), means, sds)
+    """Scaled, packed tuning rows: fit rows per epoch with batches, check rows once.
+
+    The raw trips are cleaned once; statistics and sample come from the written tables.
+    """
+    prepared = prepare(spark, features(spark, data_dir), new_run_dir(spark, "tuning_feed"))
+    means, sds = collect_scaler(spark.read.parquet(prepared.stats_path))
+    sample = spark.read.parquet(prepared.sample_path)
+    return build_tuning_feed(holdout_split(sample, DEFAULT_TRAINING.holdout_fraction), means, sds)
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ from cabmeter.operators.splits import TRAIN, random_split
 from cabmeter.sources.csv_lines import check_lines
 from cabmeter.spec import CONT_COLS, DEFAULT_RULES
 
+# Folders over which a batch deals the CSV lines that wait for their file's header.
+PARKING_FOLDERS = 64
+
 
 def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet table as a stream, with the schema taken from what is there.
@@ -63,12 +67,25 @@ def publish(result: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version that :func:`publish` has completed."""
-    versions = spark.read.parquet(table)
-    newest = versions.agg(F.max(F.struct("batch", "saved_at")).alias("v")).first()["v"]
-    if newest is None:
-        return versions.drop("batch", "saved_at")
-    return versions.where((F.col("batch") == newest.batch) & (F.col("saved_at") == newest.saved_at)).drop("batch", "saved_at")
+    """The newest version that :func:`publish` has completed.
+
+    Versions are found by their folders' names and only the newest is opened,
+    so a table with a long history reads as fast as a new one.
+    """
+    for batch in _newest_first(spark, table, "batch="):
+        for version in _newest_first(spark, f"{table}/{batch}", "saved_at="):
+            if _newest_first(spark, f"{table}/{batch}/{version}", "part-"):
+                return spark.read.parquet(f"{table}/{batch}/{version}")
+    raise FileNotFoundError(f"{table} holds no published version")
+
+
+def _newest_first(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names in ``folder`` that start with ``prefix``, the highest number after it first."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in fs.listStatus(hadoop_path)]
+    return sorted((n for n in names if n.startswith(prefix)), key=lambda n: (len(n), n), reverse=True)
 
 
 def _start(writer, available_now: bool):
@@ -174,37 +191,37 @@ def run_csv_load(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoin
     A line stored twice is dropped by the stream's deduplication state on
     (file_name, line_no), so each line is handled once.  Per batch:
 
-    * the batch's lines are staged once;
     * its header lines are added to the header table (one row per file);
-    * its data lines and those still parked are typed and added to the
-      checked-lines table if their file's header is known, with outcome
-      'loaded' or 'quarantined' and a reason for the latter;
-    * the others are parked for the next batch, so the newest ``parked``
-      folder holds the lines whose header has not arrived.
-
-    A batch reads its own lines, the parked ones and one header row per file,
-    never lines that were handled before.  It writes only its own
-    ``batch=<id>`` folders, replacing them, so a replay leaves the same tables.
+    * its data lines whose file's header has not arrived are parked, once;
+    * its other data lines, and those parked earlier for the headers that this
+      batch brought, are typed and added to the checked-lines table with outcome
+      'loaded' or 'quarantined' and a reason for the latter.
+
+    Parked lines lie in folders by a hash of their file's name, and only the
+    folders of newly arrived headers are read: lines whose header never comes
+    cost later batches nothing.  A batch writes only its own ``batch=<id>``
+    folders, replacing them, so a replay leaves the same tables.
     """
     stored = "file_name string, line_no bigint, line string"
-
-    def store(df: DataFrame, table: str, batch_id: int) -> DataFrame:
-        path = f"{out_dir}/{table}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+    folder_of = F.pmod(F.hash("file_name"), F.lit(PARKING_FOLDERS))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = store(batch.select("file_name", "line_no", "line"), "arrived", batch_id)
-        store(lines.where("line_no = 1"), "headers", batch_id)
+        lines = batch.select("file_name", "line_no", "line").persist(StorageLevel.DISK_ONLY)
+        lines.where("line_no = 1").write.mode("overwrite").parquet(f"{out_dir}/headers/batch={batch_id}")
         headers = spark.read.schema(f"{stored}, batch int").parquet(f"{out_dir}/headers").where(F.col("batch") <= batch_id)
-        headers = headers.drop("batch")
-        waiting = lines.where("line_no > 1")
-        if batch_id > 0:
-            waiting = waiting.unionByName(spark.read.schema(stored).parquet(f"{out_dir}/parked/batch={batch_id - 1}"))
-        known = headers.select("file_name")
-        store(waiting.join(known, "file_name", "left_anti").select(*lines.columns), "parked", batch_id)
-        ready = waiting.join(known, "file_name", "left_semi").select(*lines.columns)
-        store(check_lines(ready.unionByName(headers)), "checked", batch_id)
+        data, known = lines.where("line_no > 1"), headers.select("file_name")
+        orphans = data.join(known, "file_name", "left_anti").select(*lines.columns, folder_of.alias("folder"))
+        orphans.write.mode("overwrite").partitionBy("folder").parquet(f"{out_dir}/parked/batch={batch_id}")
+        ready = data.join(known, "file_name", "left_semi").select(*lines.columns)
+        arrived = headers.where(F.col("batch") == batch_id)
+        folders = [r.folder for r in arrived.select(folder_of.alias("folder")).distinct().collect()]
+        if folders and batch_id > 0:
+            parked = spark.read.schema(f"{stored}, batch int, folder int").parquet(f"{out_dir}/parked")
+            parked = parked.where((F.col("batch") < batch_id) & F.col("folder").isin(folders))
+            ready = ready.unionByName(parked.join(arrived.select("file_name"), "file_name", "left_semi").select(*lines.columns))
+        checked = check_lines(ready.unionByName(headers.drop("batch")))
+        checked.write.mode("overwrite").parquet(f"{out_dir}/checked/batch={batch_id}")
+        lines.unpersist()
 
     unique = stream.dropDuplicates(["file_name", "line_no"])
     writer = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)

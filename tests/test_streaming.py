@@ -8,6 +8,7 @@ resumes from its checkpoint.
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -68,6 +69,16 @@ def test_weekday_hour_stream(spark, odd_dir, out):
     assert spark.read.parquet(f"{out}/result").select("batch").distinct().count() == 4
 
 
+def test_readers_open_only_the_newest_complete_version(spark, out):
+    table = f"{out}/result"
+    for batch_id in (2, 9, 10):
+        jobs.publish(spark.createDataFrame([(batch_id,)], "n int"), table, batch_id)
+    os.makedirs(f"{table}/batch=11/saved_at=1/_temporary")  # a version still being written
+    got = jobs.read_published(spark, table)
+    assert [r.n for r in got.collect()] == [10]
+    assert all("/batch=10/" in f for f in got.inputFiles())
+
+
 def test_scaling_statistics_stream(spark, odd_dir, out):
     _stream_in_two_runs(
         spark, f"{odd_dir}/trip_records.parquet", "ingested_at",
@@ -107,7 +118,7 @@ def test_csv_stream_with_lines_in_any_order(spark, odd_dir, out):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_csv_stream_parks_lines_only_until_their_header_arrives(spark, out):
+def test_csv_stream_parks_each_line_once_and_loads_it_with_its_header(spark, out):
     # File names and lines are made up for this test.
     header = "key,fare_amount,pickup_datetime,pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude,passenger_count"
     trip = "k,9.5,2014-01-01 00:00:00 UTC,-73.9,40.7,-73.8,40.8,1"
@@ -117,9 +128,9 @@ def test_csv_stream_parks_lines_only_until_their_header_arrives(spark, out):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, "file_name string, line_no bigint, line string").coalesce(1).write.mode("append").parquet(src)
         jobs.run_csv_load(spark, jobs.read_stream(spark, src), f"{out}/tables", f"{out}/ckpt")
-        parked.append(sorted(r.file_name for r in spark.read.parquet(f"{out}/tables/parked/batch={i}").collect()))
+        parked.append(sorted(r.file_name for r in spark.read.schema("file_name string").parquet(f"{out}/tables/parked/batch={i}").collect()))
         checked.append(sorted(r.line_no for r in spark.read.parquet(f"{out}/tables/checked/batch={i}").collect()))
-    assert parked == [["late.csv", "never.csv"], ["never.csv"], ["never.csv"]]
+    assert parked == [["late.csv", "never.csv"], [], []]
     assert checked == [[], [2], [3]]
     with open(f"{out}/ckpt/offsets/0") as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
