@@ -1,7 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints and sharded BK-trees.
 
-Fingerprints within ``max_bits`` differing bits agree on at least one of
-``max_bits + 1`` bands of their 64 bits.  Each band value is a shard with a
+The 64 bits are cut into blocks, and a band is all blocks but ``max_bits``, so
+fingerprints within ``max_bits`` differing bits agree on at least one band.  More
+fingerprints get more and longer bands.  Each band value is a shard with a
 BK-tree of its own, whose children are keyed by their Hamming distance to the
 parent.  Every fingerprint searches the trees of its shards and follows only
 edges whose key lies within the radius of its own distance to the parent.
@@ -13,6 +14,7 @@ no shard is ever held whole by one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.llm.common import star_roots, written
-from cabmeter.llm.components import component_roots
+from cabmeter.llm.components import component_roots, with_lowest
 
 #: Fingerprints in one tree, at most.
 TREE_SIZE = 2048
+#: Fingerprints that a band value is expected to hold, at most.
+SHARD_SIZE = 256
 #: Tree nodes visited at once, at most.
 VISITS = 2_000_000
 
@@ -70,25 +74,38 @@ def near_duplicate_groups(
     classes = written(members.groupBy("bits").agg(F.min("doc_id").alias("low")), "fingerprint-classes")
     roots = component_roots(fingerprint_links(classes.select("bits"), max_bits))
     rooted = classes.join(roots, classes.bits == roots.node, "left").select("bits", "low", F.coalesce("root", "bits").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
-    named = written(rooted.join(lowest, "root").select("bits", "component_id"), "fingerprint-components")
+    rooted = with_lowest(rooted, rooted, "root", "low", "bits", classes.count())
+    named = written(rooted.select("bits", F.col("lowest").alias("component_id")), "fingerprint-components")
     return members.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def band_masks(max_bits: int, fingerprints: int) -> list[int]:
+    """Return masks (signed) such that fingerprints within ``max_bits`` bits agree under at least one.
+
+    Each mask keeps all but ``max_bits`` blocks.  With more blocks a mask keeps
+    more bits, so blocks are added until random fingerprints would fill a band
+    value with at most ``SHARD_SIZE``; the work for each then stays about level.
+    """
+    blocks = max_bits + 1
+    while blocks < 64 and fingerprints >> (64 * (blocks - max_bits) // blocks) > SHARD_SIZE:
+        blocks += 1
+    edges = [64 * i // blocks for i in range(blocks + 1)]
+    kept = combinations([(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])], blocks - max_bits)
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in map(sum, kept)]
+
+
 def fingerprint_links(classes: DataFrame, max_bits: int) -> DataFrame:
     """Return links ``a``, ``b`` that connect all distinct ``bits`` within ``max_bits`` of each other.
 
     Links found in one unit of work are reduced to a forest that connects the
     same fingerprints, so a dense group gives as many rows as it has members.
     """
-    bands = max_bits + 1
-    edges = [64 * i // bands for i in range(bands + 1)]
     keys = F.array(*[
-        F.struct(F.lit(i).alias("band"), F.shiftrightunsigned("bits", a).bitwiseAND((1 << (b - a)) - 1).alias("value"))
-        for i, (a, b) in enumerate(zip(edges, edges[1:]))
-    ]) if bands > 1 else F.array(F.struct(F.lit(0).alias("band"), F.col("bits").alias("value")))
+        F.struct(F.lit(i).alias("band"), F.col("bits").bitwiseAND(mask).alias("value"))
+        for i, mask in enumerate(band_masks(max_bits, classes.count()))
+    ])
     keyed = classes.select("bits", F.explode(keys).alias("key")).select("bits", "key.*")
     crowded = written(
         keyed.groupBy("band", "value").count().where(F.col("count") > TREE_SIZE)

@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.llm.common import written
@@ -45,9 +45,50 @@ def _record(kind: str, number: str, url: str | None, digest: str, payload: bytes
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def store_settings(spark: SparkSession) -> dict[str, str]:
+    """Endpoint and region of S3 storage, as set for Spark's own access to ``s3a:`` paths."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = {"endpoint_override": conf.get("fs.s3a.endpoint"), "region": conf.get("fs.s3a.endpoint.region")}
+    return {name: value for name, value in found.items() if value}
+
+
+def open_store(path: str, settings: dict[str, str]) -> tuple[fs.FileSystem, str]:
+    """Return the file system that holds ``path``, and the path inside it.
+
+    ``s3a:`` and ``s3n:`` paths, as Spark writes them, are opened like ``s3:``
+    ones, with ``settings`` and the credentials found in the task's environment.
+    """
+    scheme, _, inside = path.partition("://")
+    if scheme in ("s3", "s3a", "s3n"):
+        return fs.S3FileSystem(**settings), inside
+    return fs.FileSystem.from_uri(path)
+
+
+def shard_bounds(keys: DataFrame, shard_bytes: int, max_shards: int) -> list[int]:
+    """Return the first page ids of all shards but the first, for shards of about equal ``size``.
+
+    Sizes are summed along the ids on executors, from the sums of id ranges;
+    only the bounds, fewer than ``max_shards``, reach the Spark driver.
+    """
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    shards = min(max_shards, -(-total // shard_bytes))
+    if shards <= 1:
+        return []
+    ids = keys.where("page_id is not null").groupBy("page_id").agg(F.sum("size").alias("size"))
+    ids = written(ids.repartitionByRange("page_id").withColumn("part", F.spark_partition_id()), "page-sizes")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ids.groupBy("part").agg(F.sum("size").alias("of_part"))
+    starts = parts.select("part", F.coalesce(F.sum("of_part").over(earlier), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("part").orderBy("page_id").rowsBetween(Window.unboundedPreceding, 0)
+    before = ids.withColumn("before", F.sum("size").over(inside) - F.col("size")).join(starts, "part")
+    shard = F.floor((F.col("start") + F.col("before")) / F.lit(total / shards))
+    firsts = before.groupBy(shard.alias("shard")).agg(F.min("page_id").alias("first")).where("shard > 0")
+    return sorted(r.first for r in firsts.select("first").collect())
+
+
 def write_archive(
     pages: DataFrame, path: str, min_revisit_bytes: int = 0, shard_bytes: int = 32 << 20, file_bytes: int = 16 << 20,
-    date: str = "2000-01-01T00:00:00Z", level: int = 4,
+    date: str = "2000-01-01T00:00:00Z", level: int = 4, max_shards: int = 50_000,
 ) -> DataFrame:
     """Archive ``page_id``, ``url`` and ``html`` of every row under the new folder ``path``.
 
@@ -56,8 +97,9 @@ def write_archive(
     repeat the largest id revisit its first row.  A null html is an empty
     payload; rows without an id are archived under the id ``none``, and
     without any id among equal payloads all are responses.  A shard holds about
-    ``shard_bytes`` of payload, and a file ends once it reaches ``file_bytes``
-    compressed.  Returns the manifest.
+    ``shard_bytes`` of payload, or more once there would be over ``max_shards``,
+    and a file ends once it reaches ``file_bytes`` compressed.  Returns the
+    manifest.
     """
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
@@ -67,10 +109,8 @@ def write_archive(
     last = keys.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     last = written(last.where("n > 1 and refers_to is not null").select("digest", "refers_to"), "repeated-payloads")
     notes = keys.join(last, "digest").select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "digest", "refers_to")
-    total = keys.agg(F.sum("size")).first()[0] or 0
-    shards = max(1, -(-total // shard_bytes))
-    sample = [r.page_id for r in keys.where("page_id is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(64 * shards).collect()]
-    bounds = np.quantile(np.array(sample, np.int64), np.arange(1, shards) / shards, method="nearest") if sample else np.empty(0)
+    bounds = np.array(shard_bounds(keys, shard_bytes, max_shards), np.int64)
+    settings = store_settings(pages.sparkSession)
 
     @F.pandas_udf("int")
     def shard_of(page_id: pd.Series) -> pd.Series:
@@ -79,7 +119,7 @@ def write_archive(
     both = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(notes).withColumn("shard", shard_of("page_id"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = open_store(path, settings)
         out, done = None, []
         note, seen, last_key = None, 0, None
         for batch in batches:
@@ -110,11 +150,11 @@ def write_archive(
             done.append((name, temporary, size, records))
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*done), (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["name", "temporary", "bytes", "records"]) if done else pa.record_batch({"name": pa.array([], pa.string()), "temporary": pa.array([], pa.string()), "bytes": pa.array([], pa.int64()), "records": pa.array([], pa.int64())})
 
-    placed = both.repartitionById(shards, "shard").sortWithinPartitions("page_id", "digest", F.col("payload").isNotNull(), "url")
+    placed = both.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("page_id", "digest", F.col("payload").isNotNull(), "url")
     files = written(placed.mapInArrow(write, MANIFEST), "archive-files")
 
     def commit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = open_store(path, settings)
         for batch in batches:
             for name, temporary in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if store.get_file_info(f"{folder}/{temporary}").type != fs.FileType.NotFound:  # else an earlier attempt did it
@@ -134,6 +174,7 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     A response whose payload does not match its digest raises an error.
     """
     manifest = spark.read.schema("name string, bytes long, records long").parquet(f"{path}/manifest")
+    settings = store_settings(spark)
     names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
 
@@ -142,7 +183,7 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
         return None if number == "none" else int(number)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = open_store(path, settings)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 rows, held = [], 0

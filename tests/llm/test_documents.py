@@ -57,9 +57,12 @@ def plain_components(prints, radius):
     return ids
 
 
-@pytest.mark.parametrize("tree_size", [2048, 4])
-def test_simhash_groups_match_all_pairs(spark, monkeypatch, tree_size):
+@pytest.mark.parametrize("tree_size, masks", [(2048, 4), (4, 4), (2048, 10)])
+def test_simhash_groups_match_all_pairs(spark, monkeypatch, tree_size, masks):
     monkeypatch.setattr(simhash, "TREE_SIZE", tree_size)
+    bands = simhash.band_masks(3, 10**6 if masks == 4 else 10**9)
+    assert len(bands) == masks
+    monkeypatch.setattr(simhash, "band_masks", lambda max_bits, fingerprints: bands)
     rows = odd_rows()
     prints = [plain_fingerprint(t) for _, t, _ in rows]
     sets = plain_components(prints, 3)
@@ -69,6 +72,17 @@ def test_simhash_groups_match_all_pairs(spark, monkeypatch, tree_size):
     assert sorted((str(r.doc_id), r.fingerprint, str(r.component_id)) for r in got) == want
 
 
+@pytest.mark.parametrize("fingerprints, masks", [(10**6, 4), (10**9, 10), (10**11, 20)])
+def test_close_fingerprints_share_a_band(fingerprints, masks):
+    found = simhash.band_masks(3, fingerprints)
+    assert len(found) == masks
+    rng = np.random.default_rng(1)
+    for _ in range(2000):
+        apart = sum(1 << int(b) for b in rng.choice(64, 3, replace=False))
+        assert any(mask & apart == 0 for mask in found)
+    assert simhash.band_masks(0, fingerprints) == [-1]
+
+
 def test_bk_trees_find_every_link():
     rng = np.random.default_rng(0)
     centre = rng.integers(0, 2**63, 20, np.uint64)

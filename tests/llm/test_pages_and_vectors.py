@@ -76,6 +76,14 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(1, 51)} | {i: 100 for i in range(101, 141)}
 
 
+def test_hub_rows_are_dealt_over_many_seats(spark):
+    # Two hubs, a pair, and a key whose lowest value is null.
+    rows = [(1, i + 10, i) for i in range(500)] + [(2, i, i + 1000) for i in range(500)] + [(3, 5, 3000), (3, 4, 3001), (4, None, 1)]
+    frame = spark.createDataFrame(rows, "k long, v long, s long")
+    got = components.with_lowest(frame, frame, "k", "v", "s", size=100_000).collect()
+    assert sorted((r.k, r.s, r.lowest) for r in got) == sorted((k, s, {1: 10, 2: 0, 3: 4, 4: None}[k]) for k, _, s in rows)
+
+
 PAGES = "page_id long, url string, html string, digest string, shard int"
 
 
@@ -109,6 +117,24 @@ def _twice(spark, pages):
         yield path
 
 
+def test_shards_hold_about_equal_bytes(spark):
+    # Ids far apart, one huge page, and an id that many rows repeat.
+    sizes = [(i**3, 10) for i in range(-50, 150)] + [(10**12, 5000)] + [(7, 1)] * 300 + [(None, 40)]
+    keys = spark.createDataFrame(sizes, "page_id long, size long")
+    bounds = warc.shard_bounds(keys, 500, 1000)
+    assert bounds == warc.shard_bounds(keys.repartition(5), 500, 1000) == sorted(set(bounds))
+    held = np.bincount(np.searchsorted(bounds, [i for i, _ in sizes[:-1]], side="right"), [n for _, n in sizes[:-1]])
+    assert len(held) == len(bounds) + 1 and max(held[:-1]) < 500 + 300 + 10 and held[-1] < 5600
+    assert len(warc.shard_bounds(keys, 500, 3)) <= 2 and warc.shard_bounds(keys.limit(0), 500, 3) == []
+
+
+def test_archives_lie_in_any_store_that_spark_names():
+    for scheme in ("s3", "s3a", "s3n"):
+        store, inside = warc.open_store(f"{scheme}://bucket/a/b", {"region": "eu-west-1", "endpoint_override": "store.example"})
+        assert (store.type_name, store.region, inside) == ("s3", "eu-west-1", "bucket/a/b")
+    assert warc.open_store("file:///a/b", {})[1] == warc.open_store("/a/b", {})[1] == "/a/b"
+
+
 ARTICLE = "<h1>Title &amp; more</h1><p>First <b>bo</b>ld\n  line.<br>Next<p>Second &nbsp;one. " + "Some more prose. " * 20
 PROSE = "Title & more First bold line. Next Second one. " + " ".join(["Some more prose."] * 20)
 
