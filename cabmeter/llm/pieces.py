@@ -97,17 +97,23 @@ class PieceVocabulary:
 def filter_words(words: list[str], vocabulary: PieceVocabulary):
     """Forward pass over all words at once.
 
-    Returns each word's first place, and for each place that edges end on
-    (word places run from its first to its last character) the bounds of these
-    edges, with their lengths, pieces and cumulative chances.
+    A word falls apart further wherever no piece runs across, so that long
+    words such as encoded data are many short parts.  Returns each word's number
+    of parts, each part's first place and size, and for each place that edges end
+    on (places run from a part's first to its last character) the bounds of
+    these edges, with their lengths, pieces and cumulative chances.
     """
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
     first = np.cumsum(sizes) - sizes
-    word_start = np.repeat(first, sizes)
     start, end, piece = vocabulary.edges(codes, np.repeat(first + sizes, sizes))
+    opening, closing = (np.bincount(x, minlength=len(codes) + 1) for x in (start + 1, end))
+    part = np.flatnonzero(np.cumsum(opening - closing)[:-1] == 0)
+    parts = np.diff(np.searchsorted(part, np.append(first, len(codes))))
+    sizes = np.diff(np.append(part, len(codes)))
+    part_start = np.repeat(part, sizes)
     place = end - 1
-    step = place - word_start[place]
+    step = place - part_start[place]
     order = np.lexsort((place, step))
     start, end, piece, place, step = start[order], end[order], piece[order], place[order], step[order]
     weight = np.where(piece >= 0, vocabulary.log_weight[np.maximum(piece, 0)], vocabulary.fallback)
@@ -116,7 +122,7 @@ def filter_words(words: list[str], vocabulary: PieceVocabulary):
     high = np.zeros(len(codes), np.int64)
     low[place[new]], high[place[new]] = new, np.append(new[1:], len(place))
     sums = np.zeros(len(codes) + 1)  # log of all segmentations up to a place; the last stands for the empty one
-    before = np.where(start == word_start[place], len(codes), start - 1)
+    before = np.where(start == part_start[place], len(codes), start - 1)
     chance = np.empty(len(place))
     bounds = np.searchsorted(step, np.arange(step[-1] + 2)) if len(step) else [0]
     for a, b in zip(bounds, bounds[1:]):
@@ -130,7 +136,7 @@ def filter_words(words: list[str], vocabulary: PieceVocabulary):
         running -= np.repeat(running[group] - share[group], counts)
         chance[a:b] = running / np.repeat(total, counts)
         sums[place[a + group]] = most + np.log(total)
-    return first, sizes, low, high, (end - start).astype(np.int64), piece, chance
+    return parts, part, sizes, low, high, (end - start).astype(np.int64), piece, chance
 
 
 def _uniform(seed: np.ndarray, draw: np.ndarray) -> np.ndarray:
@@ -150,15 +156,19 @@ def sample_pieces(texts: list[str], seeds: np.ndarray, vocabulary: PieceVocabula
     del found
     if not len(word):
         return np.empty(0, np.int32), per_text
-    first, sizes, low, high, length, piece, chance = filter_words(list(known), vocabulary)
+    parts, first, sizes, low, high, length, piece, chance = filter_words(list(known), vocabulary)
+    # From here on, words are replaced by their parts.
+    counts, ends = parts[word], np.append(0, np.cumsum(parts[word]))
+    part = np.repeat((np.cumsum(parts) - parts)[word] - ends[:-1], counts) + np.arange(ends[-1])
+    per_text = np.diff(ends[np.append(0, np.cumsum(per_text))])
     seed = np.repeat(seeds.view(np.uint64), per_text)
-    draw = np.cumsum(sizes[word])
+    draw = np.cumsum(sizes[part])
     draw -= np.repeat(np.append(0, draw)[np.cumsum(per_text) - per_text], per_text)
-    active, at = np.arange(len(word)), first[word] + sizes[word] - 1
-    steps, counts = [], np.zeros(len(word), np.int64)
+    active, at = np.arange(len(part)), first[part] + sizes[part] - 1
+    steps, counts = [], np.zeros(len(part), np.int64)
     while len(active):
         edge, last = low[at], high[at] - 1
-        pick = _uniform(seed[active], draw[active] - (first[word[active]] + sizes[word[active]] - 1 - at))
+        pick = _uniform(seed[active], draw[active] - (first[part[active]] + sizes[part[active]] - 1 - at))
         loose = np.flatnonzero((edge < last) & (pick >= chance[edge]))
         while len(loose):
             edge[loose] += 1
@@ -166,7 +176,7 @@ def sample_pieces(texts: list[str], seeds: np.ndarray, vocabulary: PieceVocabula
         steps.append((active, piece[edge]))
         counts[active] += 1
         at = at - length[edge]
-        more = at >= first[word[active]]
+        more = at >= first[part[active]]
         active, at = active[more], at[more]
     ends = np.cumsum(counts)
     result = np.empty(ends[-1], np.int64)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import zlib
@@ -292,9 +293,10 @@ def test_sampled_pieces_decode_and_repeat(spark):
     assert other != again
 
 
-def test_segmentations_come_up_with_their_chances():
+@pytest.mark.parametrize("word, parts", [(" then", 1), (" the7Qon", 4)])
+def test_segmentations_come_up_with_their_chances(word, parts):
     vocabulary = pieces.PieceVocabulary(piece_model())
-    word = " then"
+    assert pieces.filter_words([word], vocabulary)[0].tolist() == [parts]
     spelling = {t.decode(): w for t, w in zip(vocabulary.text, vocabulary.log_weight) if t and t.isascii() and t.decode() in word}
 
     def ways(rest):
@@ -316,6 +318,16 @@ def test_segmentations_come_up_with_their_chances():
     assert all(abs(seen.get(w, 0) / draws - c / total) < 0.015 for w, c in chances.items())
 
 
+def test_a_long_encoded_word_is_read_in_short_parts():
+    blob = base64.b64encode(random.Random(3).randbytes(300_000)).decode()  # made-up data
+    vocabulary = pieces.PieceVocabulary(piece_model())
+    parts, _, sizes, *_ = pieces.filter_words([" " + blob], vocabulary)
+    assert parts.sum() == len(sizes) and sizes.sum() == len(blob) + 1 and sizes.max() < 200
+    ids, counts = pieces.sample_pieces([blob, "", blob], np.array([1, 2, 1]), vocabulary)
+    assert counts[1] == 0 and b"".join(vocabulary.text[i] for i in ids) == 2 * f" {blob}".encode()
+    assert np.array_equal(ids[: counts[0]], ids[counts[0] :])
+
+
 def test_cross_entropy_difference_separates_held_out_documents(spark):
     rng = random.Random(4)
     rows = [(i, words(rng, 80) if i % 2 else words(rng, 80).upper(), "a") for i in range(200)] + [(900, None, "a"), (901, "", "a"), (None, "ab", "a")]
