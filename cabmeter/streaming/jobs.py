@@ -62,8 +62,12 @@ def _state_on_disk(spark: SparkSession):
 
 
 def publish(result: DataFrame, table: str, batch_id: int) -> None:
-    """Add a small result as the newest version of ``table``; earlier versions stay readable."""
-    result.coalesce(1).write.parquet(f"{table}/batch={batch_id}/saved_at={time.time_ns()}")
+    """Add a small result as the newest version of ``table``; earlier versions stay readable.
+
+    The rows are shuffled into one file only once they are computed, so a task
+    handles one partition of a stream's state, not all of them.
+    """
+    result.repartition(1).write.parquet(f"{table}/batch={batch_id}/saved_at={time.time_ns()}")
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:

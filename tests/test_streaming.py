@@ -13,6 +13,8 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from cabmeter.model.layout import load_model
 from cabmeter.plans import cleaning, ingest, modeling, preparation
@@ -79,6 +81,17 @@ def test_readers_open_only_the_newest_complete_version(spark, out):
     assert all("/batch=10/" in f for f in got.inputFiles())
 
 
+def test_published_results_are_computed_by_a_task_for_each_partition(spark, out):
+    @F.udf("int")
+    def task(_):
+        return TaskContext.get().partitionId()
+
+    jobs.publish(spark.range(0, 40, 1, 4).select(task("id").alias("task")), f"{out}/result", 0)
+    got = jobs.read_published(spark, f"{out}/result")
+    assert {r.task for r in got.collect()} == {0, 1, 2, 3}
+    assert len(got.inputFiles()) == 1
+
+
 def test_scaling_statistics_stream(spark, odd_dir, out):
     _stream_in_two_runs(
         spark, f"{odd_dir}/trip_records.parquet", "ingested_at",
