@@ -23,6 +23,7 @@ N_CONT = 6
 BN_EPS = 1e-5
 BN_MOMENTUM = 0.1
 INPUT_WIDTH = sum(w for _, w in EMB_SHAPES) + N_CONT
+PART_ROWS = 8192
 
 
 def layer_count(params: dict) -> int:
@@ -71,12 +72,13 @@ def is_decayed(name: str) -> bool:
     return name.endswith(".weight") and ".bn." not in name and not name.startswith("bn_cont")
 
 
+def _rows_of(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Each code's row in ``table``; codes without a row get the number of a row after the last."""
+    return np.where((codes >= 0) & (codes < len(table)), codes, len(table))
+
+
 def _lookup(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    n, w = table.shape
-    ok = (codes >= 0) & (codes < n)
-    out = np.zeros((codes.shape[0], w))
-    out[ok] = table[codes[ok]]
-    return out
+    return np.concatenate([table, np.zeros((1, table.shape[1]))]).take(_rows_of(table, codes), axis=0)
 
 
 def embed(params: dict, cats: np.ndarray) -> np.ndarray:
@@ -113,14 +115,11 @@ def smooth_l1_value(err: np.ndarray) -> np.ndarray:
 
 def _bn_train(x: np.ndarray):
     mu = x.mean(axis=0)
-    var = x.var(axis=0)
+    xhat = x - mu
+    var = np.einsum("ij,ij->j", xhat, xhat) / len(x)
     inv = 1.0 / np.sqrt(var + BN_EPS)
-    return (x - mu) * inv, mu, var, inv
-
-
-def _bn_backward(dxhat: np.ndarray, xhat: np.ndarray, inv: np.ndarray) -> np.ndarray:
-    b = dxhat.shape[0]
-    return (inv / b) * (b * dxhat - dxhat.sum(axis=0) - xhat * (dxhat * xhat).sum(axis=0))
+    xhat *= inv
+    return xhat, mu, var, inv
 
 
 def _update_running(params: dict, prefix: str, mu: np.ndarray, var: np.ndarray, b: int) -> None:
@@ -129,31 +128,95 @@ def _update_running(params: dict, prefix: str, mu: np.ndarray, var: np.ndarray,
     params[f"{prefix}.running_var"] = (1 - BN_MOMENTUM) * params[f"{prefix}.running_var"] + BN_MOMENTUM * unbiased
 
 
+def dropout_masks(params: dict, b: int, dp: float, rng: np.random.Generator) -> list[np.ndarray] | None:
+    """Which of a batch's embedding values and of each hidden layer's outputs to keep; None to keep all."""
+    if dp <= 0:
+        return None
+    widths = [INPUT_WIDTH - N_CONT] + [len(params[f"layers.{k}.bias"]) for k in range(layer_count(params))]
+    return [rng.random((b, w)) < 1.0 - dp for w in widths]
+
+
 def loss_and_grads(params: dict, cats, conts, y, dp: float, rng: np.random.Generator):
     """Training-mode forward and backward pass on one batch.
 
     Returns (mean Smooth L1 loss, gradient dict).  Updates the BatchNorm
     running statistics in ``params`` as a side effect, as training does.
     """
+    return masked_loss_and_grads(params, cats, conts, y, dp, dropout_masks(params, len(y), dp, rng))
+
+
+def masked_loss_and_grads(params: dict, cats, conts, y, dp: float, masks: list[np.ndarray] | None, run=map):
+    """:func:`loss_and_grads` with the dropout already drawn.
+
+    The batch is worked through in parts of ``PART_ROWS`` rows.  ``run`` maps a
+    function over them: the ``map`` of a thread pool gives the same result sooner.
+    """
     b = y.shape[0]
-    keep = 1.0 - dp
-    e = embed(params, cats)
-    mask_e = (rng.random(e.shape) < keep) / keep if dp > 0 else np.ones_like(e)
-    e_d = e * mask_e
-    chat, mu, var, inv_c = _bn_train(conts)
-    _update_running(params, "bn_cont", mu, var, b)
-    c = chat * params["bn_cont.weight"] + params["bn_cont.bias"]
-    h = np.concatenate([e_d, c], axis=1)
+    parts = [slice(lo, min(lo + PART_ROWS, b)) for lo in range(0, b, PART_ROWS)]
+
+    def sums(function):
+        """Run ``function`` on every part and add up, one by one, the arrays it returns."""
+        return [sum(x) for x in zip(*run(function, parts))]
+
+    def drop(x: np.ndarray, layer: int, part: slice) -> None:
+        if masks is not None:
+            x *= masks[layer][part]
+            x *= 1.0 / (1.0 - dp)
+
+    def centre(x: np.ndarray, prefix: str) -> np.ndarray:
+        """Subtract the columns' means in place, update the running statistics and return 1 / deviation."""
+        mu = sums(lambda part: (x[part].sum(axis=0),))[0] / b
+
+        def squares(part):
+            x[part] -= mu
+            return (np.einsum("ij,ij->j", x[part], x[part]),)
+
+        var = sums(squares)[0] / b
+        _update_running(params, prefix, mu, var, b)
+        return 1.0 / np.sqrt(var + BN_EPS)
+
+    n_emb = INPUT_WIDTH - N_CONT
+    chat = np.array(conts, dtype=np.float64)
+    inv_c = centre(chat, "bn_cont")
+    h = np.empty((b, INPUT_WIDTH))
+
+    def inputs(part):
+        h[part, :n_emb] = embed(params, cats[part])
+        drop(h[part, :n_emb], 0, part)
+        chat[part] *= inv_c
+        h[part, n_emb:] = chat[part] * params["bn_cont.weight"] + params["bn_cont.bias"]
+        return ()
+
+    sums(inputs)
+
+    def forward(h: np.ndarray, k: int):
+        layer = f"layers.{k}"
+        ahat, out = np.empty((2, b, len(params[f"{layer}.bias"])))
+        active = np.empty(ahat.shape, dtype=bool)
+
+        def linear(part):
+            a = np.matmul(h[part], params[f"{layer}.weight"].T, out=ahat[part])
+            a += params[f"{layer}.bias"]
+            np.greater(a, 0.0, out=active[part])
+            np.maximum(a, 0.0, out=a)
+            return ()
+
+        def scaled(part):
+            ahat[part] *= inv
+            np.multiply(ahat[part], params[f"{layer}.bn.weight"], out=out[part])
+            out[part] += params[f"{layer}.bn.bias"]
+            drop(out[part], k + 1, part)
+            return ()
+
+        sums(linear)
+        inv = centre(ahat, f"{layer}.bn")
+        sums(scaled)
+        return out, (h, active, ahat, inv)
+
     cache = []
     for k in range(layer_count(params)):
-        z = h @ params[f"layers.{k}.weight"].T + params[f"layers.{k}.bias"]
-        a = np.maximum(z, 0.0)
-        ahat, mu, var, inv = _bn_train(a)
-        _update_running(params, f"layers.{k}.bn", mu, var, b)
-        yk = ahat * params[f"layers.{k}.bn.weight"] + params[f"layers.{k}.bn.bias"]
-        mask = (rng.random(yk.shape) < keep) / keep if dp > 0 else np.ones_like(yk)
-        cache.append((h, z, ahat, inv, mask))
-        h = yk * mask
+        h, kept = forward(h, k)
+        cache.append(kept)
     pred = (h @ params["out.weight"].T)[:, 0] + params["out.bias"][0]
     err = pred - y
     loss = float(smooth_l1_value(err).mean())
@@ -163,30 +226,47 @@ def loss_and_grads(params: dict, cats, conts, y, dp: float, rng: np.random.Gener
     g["out.weight"] = (dpred @ h)[None, :]
     g["out.bias"] = np.array([dpred.sum()])
     dh = dpred[:, None] * params["out.weight"]
+
+    def backward(dh: np.ndarray, k: int) -> np.ndarray:
+        layer = f"layers.{k}"
+        h_in, active, ahat, inv = cache[k]
+        before = np.empty(h_in.shape)
+
+        def norm_grads(part):
+            drop(dh[part], k + 1, part)
+            return np.einsum("ij,ij->j", dh[part], ahat[part]), dh[part].sum(axis=0)
+
+        # The way back through the normalisation needs two sums over the batch: these very gradients.
+        scale, shift = g[f"{layer}.bn.weight"], g[f"{layer}.bn.bias"] = sums(norm_grads)
+
+        def linear_grads(part):
+            d = dh[part]
+            d -= ahat[part] * (scale / b)
+            d -= shift / b
+            d *= inv * params[f"{layer}.bn.weight"]
+            d *= active[part]
+            np.matmul(d, params[f"{layer}.weight"], out=before[part])
+            return d.T @ h_in[part], d.sum(axis=0)
+
+        g[f"{layer}.weight"], g[f"{layer}.bias"] = sums(linear_grads)
+        return before
+
     for k in reversed(range(layer_count(params))):
-        h_in, z, ahat, inv, mask = cache[k]
-        dy = dh * mask
-        g[f"layers.{k}.bn.weight"] = (dy * ahat).sum(axis=0)
-        g[f"layers.{k}.bn.bias"] = dy.sum(axis=0)
-        da = _bn_backward(dy * params[f"layers.{k}.bn.weight"], ahat, inv)
-        dz = da * (z > 0)
-        g[f"layers.{k}.weight"] = dz.T @ h_in
-        g[f"layers.{k}.bias"] = dz.sum(axis=0)
-        dh = dz @ params[f"layers.{k}.weight"]
-    n_emb = e.shape[1]
-    dc = dh[:, n_emb:]
-    g["bn_cont.weight"] = (dc * chat).sum(axis=0)
-    g["bn_cont.bias"] = dc.sum(axis=0)
-    de = dh[:, :n_emb] * mask_e
-    start = 0
-    for i, (n, w) in enumerate(EMB_SHAPES):
-        table = params[f"emb.{i}"]
-        grad = np.zeros_like(table)
-        codes = cats[:, i]
-        ok = (codes >= 0) & (codes < table.shape[0])
-        np.add.at(grad, codes[ok], de[ok, start : start + table.shape[1]])
-        g[f"emb.{i}"] = grad
-        start += table.shape[1]
+        dh = backward(dh, k)
+
+    def input_grads(part):
+        dc, de = dh[part, n_emb:], dh[part, :n_emb]
+        drop(de, 0, part)
+        tables, start = [], 0
+        for i in range(len(EMB_SHAPES)):
+            n, w = params[f"emb.{i}"].shape
+            rows = _rows_of(params[f"emb.{i}"], cats[part, i])
+            tables.append(np.stack([np.bincount(rows, de[:, j], n + 1)[:n] for j in range(start, start + w)], axis=1))
+            start += w
+        return np.einsum("ij,ij->j", dc, chat[part]), dc.sum(axis=0), *tables
+
+    names = ["bn_cont.weight", "bn_cont.bias", *(f"emb.{i}" for i in range(len(EMB_SHAPES)))]
+    g.update(zip(names, sums(input_grads)))
     return loss, g
 
 

@@ -30,6 +30,7 @@ its result.  After every round the state is written under the run folder.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,16 +40,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabmeter.operators.tables import write_table
 from cabmeter.session import ship_code
 from cabmeter.model.network import (
     OneCycle,
     adam_step,
     batch_norm_inputs,
+    dropout_masks,
     init_params,
     loss_and_grads,
+    masked_loss_and_grads,
     trainable_names,
 )
 
+# Rows that one task of fit_in_turn trains on before the next task takes over.
+ROWS_PER_TURN = 1_000_000
+# Threads with which that task works through a mini-batch.
+TURN_THREADS = 4
+
 
 @dataclass(frozen=True)
 class FitConfig:
@@ -123,19 +132,14 @@ _ROUND_SCHEMA = T.StructType(
 def whole_batches(record_batches, join_lone_rows: bool = True):
     """Regroup sorted feed rows into (shard, batch_id, cats, conts, y), one per mini-batch.
 
-    With ``join_lone_rows`` a batch of a single row, which has no spread to
-    normalise by, joins the batch before it in its shard; it stays alone only
-    if the shard has no other row.
+    ``join_lone_rows`` treats batches of a single row as :func:`lone_rows_joined` does.
     """
-    ready, open_ = None, None
+    batches = _mini_batches(record_batches)
+    return lone_rows_joined(batches) if join_lone_rows else batches
 
-    def close():
-        shard, batch, parts = open_
-        done = (shard, batch, *(np.concatenate(x) for x in zip(*parts)))
-        if join_lone_rows and ready is not None and ready[0] == shard and len(done[4]) == 1:
-            return None, (*ready[:2], *(np.concatenate(x) for x in zip(ready[2:], done[2:])))
-        return ready, done
 
+def _mini_batches(record_batches):
+    open_ = None
     for rb in record_batches:
         if rb.num_rows == 0:
             continue
@@ -148,16 +152,27 @@ def whole_batches(record_batches, join_lone_rows: bool = True):
         bounds = np.concatenate([[0], cuts, [rb.num_rows]])
         for lo, hi in zip(bounds[:-1], bounds[1:]):
             if open_ is not None and open_[:2] != (shard[lo], batch[lo]):
-                out, ready = close()
+                yield (*open_[:2], *(np.concatenate(x) for x in zip(*open_[2])))
                 open_ = None
-                if out is not None:
-                    yield out
             open_ = open_ or (shard[lo], batch[lo], [])
             open_[2].append((cats[lo:hi], conts[lo:hi], y[lo:hi]))
     if open_ is not None:
-        out, ready = close()
-        if out is not None:
-            yield out
+        yield (*open_[:2], *(np.concatenate(x) for x in zip(*open_[2])))
+
+
+def lone_rows_joined(batches):
+    """Join each mini-batch of a single row, which has no spread to normalise by, to the one before it in its shard.
+
+    It stays alone only if the shard has no other row.
+    """
+    ready = None
+    for batch in batches:
+        if ready is not None and ready[0] == batch[0] and len(batch[4]) == 1:
+            batch = (*ready[:2], *(np.concatenate(x) for x in zip(ready[2:], batch[2:])))
+        elif ready is not None:
+            yield ready
+        ready = batch
+    if ready is not None:
         yield ready
 
 
@@ -246,12 +261,12 @@ def _round_fn(codec: StateCodec, state: np.ndarray, config: FitConfig, epoch: in
     return run
 
 
-def _bn_stats_fn(params: dict):
+def _bn_stats_fn(params: dict, mini_batches):
     """Per-partition function averaging every batch's BatchNorm input statistics."""
 
     def run(batches):
         total, rows = 0.0, 0
-        for _, _, cats, conts, _ in whole_batches(batches):
+        for _, _, cats, conts, _ in lone_rows_joined(mini_batches(batches)):
             inputs = batch_norm_inputs(params, *at_least_two(cats, conts))
             total = total + len(cats) * np.concatenate([np.concatenate([m, v]) for _, m, v in inputs])
             rows += len(cats)
@@ -269,17 +284,20 @@ def _state_row(state: np.ndarray, rows: int, loss_sum: float) -> pa.RecordBatch:
     )
 
 
-def recalibrate_batch_norm(spark: SparkSession, ordered: DataFrame, params: dict, n_shards: int, run_dir: str) -> dict:
+def recalibrate_batch_norm(
+    spark: SparkSession, ordered: DataFrame, params: dict, n_shards: int, run_dir: str, mini_batches=_mini_batches
+) -> dict:
     """Set every BatchNorm's running mean and variance to population statistics.
 
     With the weights frozen, one pass over the training batches averages each
     batch's BatchNorm input mean and variance (training-mode forward, no
     dropout), weighted by batch size.  Few updates per epoch leave the
     momentum-averaged running statistics behind the weights; this replaces
-    them with statistics of the final network.
+    them with statistics of the final network.  ``mini_batches`` reads them
+    from the Arrow batches of ``ordered``.
     """
     out_path = f"{run_dir}/batch_norm"
-    ordered.mapInArrow(_bn_stats_fn(params), _ROUND_SCHEMA).write.mode("overwrite").parquet(out_path)
+    ordered.mapInArrow(_bn_stats_fn(params, mini_batches), _ROUND_SCHEMA).write.mode("overwrite").parquet(out_path)
     vec, rows, _ = average_states(spark.read.parquet(out_path), n_shards)
     if rows == 0:
         return params
@@ -374,56 +392,118 @@ def fit(
         ordered.unpersist()
 
 
-def _shard_fn(codec: StateCodec, state: np.ndarray, config: FitConfig, schedule: OneCycle, seed: list[int], first_step: int):
-    """Per-partition function that trains on one shard and returns the state, the updates made and their loss."""
+_PACKED_DDL = "shard int, batch_id int, n long, cats binary, conts binary, y binary"
+
+
+def _packed(record_batches):
+    """Sorted feed rows as one row per mini-batch, its columns in binary form."""
+    for shard, batch, cats, conts, y in _mini_batches(record_batches):
+        # A byte holds every code: those beyond the embedding tables all count as unknown.
+        codes = np.clip(cats, -1, 127).astype(np.int8)
+        yield pa.record_batch(
+            [pa.array([shard], pa.int32()), pa.array([batch], pa.int32()), pa.array([len(y)], pa.int64()),
+             *(pa.array([x.tobytes()], pa.binary()) for x in (codes, conts.astype(np.float64), y.astype(np.float64)))],
+            ["shard", "batch_id", "n", "cats", "conts", "y"],
+        )
+
+
+def _unpacked(record_batches):
+    """The mini-batches that :func:`_packed` wrote, as (shard, batch_id, cats, conts, y)."""
+    for rb in record_batches:
+        shard, batch, cats, conts, y = (rb.column(rb.schema.get_field_index(c)) for c in ("shard", "batch_id", "cats", "conts", "y"))
+        for i in range(rb.num_rows):
+            yield (
+                shard[i].as_py(), batch[i].as_py(),
+                np.frombuffer(cats[i].as_buffer(), np.int8).reshape(-1, 3).astype(np.int64),
+                np.frombuffer(conts[i].as_buffer(), np.float64).reshape(-1, 6),
+                np.frombuffer(y[i].as_buffer(), np.float64),
+            )
+
+
+def _turn_fn(codec: StateCodec, state: np.ndarray, config: FitConfig, schedule: OneCycle, epoch: int, first_step: int):
+    """Per-partition function that trains on sorted shards and returns the state, the updates made and their loss."""
+
+    def with_masks(batches, params):
+        shard, rng = None, None
+        for next_shard, _, cats, conts, y in _unpacked(batches):
+            if next_shard != shard:
+                shard, rng = next_shard, np.random.default_rng([config.seed, epoch, next_shard])
+            if len(y) > 1:
+                yield cats, conts, y, config.dp, dropout_masks(params, len(y), config.dp, rng)
 
     def run(batches):
         params, moments = codec.decode(state)
-        rng = np.random.default_rng(seed)
         steps, loss_sum = 0, 0.0
-        for _, _, cats, conts, y in whole_batches(batches, join_lone_rows=False):
-            if len(y) < 2:
-                continue
-            t = first_step + steps
-            loss, grads = loss_and_grads(params, cats, conts, y, config.dp, rng)
-            adam_step(params, grads, moments, t + 1, *schedule.at(t), config.wd)
-            steps, loss_sum = steps + 1, loss_sum + loss
+        # No other task trains meanwhile, so threads share out the rows of each
+        # mini-batch, and one reads the next mini-batch and draws its dropout.
+        with ThreadPoolExecutor(TURN_THREADS) as pool, ThreadPoolExecutor(1) as reader:
+            ready = with_masks(batches, params)
+            following = reader.submit(next, ready, None)
+            while (batch := following.result()) is not None:
+                following = reader.submit(next, ready, None)
+                t = first_step + steps
+                loss, grads = masked_loss_and_grads(params, *batch, pool.map)
+                adam_step(params, grads, moments, t + 1, *schedule.at(t), config.wd)
+                steps, loss_sum = steps + 1, loss_sum + loss
         yield _state_row(codec.encode(params, moments), steps, loss_sum)
 
     return run
 
 
+def turns(shard_rows: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """Cut shards, given as (shard, rows) in order, into runs of at most ``most`` rows: (first, last) shard of each.
+
+    A shard with more rows makes a run of its own.
+    """
+    runs, held = [], 0
+    for shard, rows in shard_rows:
+        if runs and held + rows <= most:
+            runs[-1], held = (runs[-1][0], shard), held + rows
+        else:
+            runs.append((shard, shard))
+            held = rows
+    return runs
+
+
 def fit_in_turn(
-    spark: SparkSession, feed: DataFrame, n_shards: int, config: FitConfig, label_mean: float, run_dir: str
+    spark: SparkSession, feed: DataFrame, n_shards: int, config: FitConfig, label_mean: float, run_dir: str,
+    grouped_by_shard: bool = False,
 ) -> tuple[dict, int]:
     """Train one model through all shards in turn, in every epoch: (parameters, updates made).
 
-    ``feed`` is a written table of (trip_id, shard, batch_id, cats, conts, y).
-    The model carries on from mini-batch to mini-batch and from shard to
-    shard, so the result is that of a plain loop over the batches, however
-    many tasks the cluster runs.  Each shard is one job whose only task holds
-    at most one shard's rows; the model's few thousand numbers pass from job
-    to job.  A mini-batch of one row, which has no spread, is skipped.
+    ``feed`` has rows of (trip_id, shard, batch_id, cats, conts, y);
+    ``grouped_by_shard`` is that of :func:`fit`.  The model carries on from
+    mini-batch to mini-batch and from shard to shard, so the result is that of
+    a plain loop over the batches, however many tasks the cluster runs.  A
+    mini-batch of one row, which has no spread, is skipped.
+
+    Only the updates have to follow each other.  All tasks first pack the
+    mini-batches in parallel, one row each, and write them under ``run_dir``.
+    Then each job takes the model through the next shards, about
+    ``ROWS_PER_TURN`` rows, in a single task; the model's few thousand numbers
+    pass from job to job.
     """
     if n_shards <= 0:
         raise ValueError("cannot train on no rows")
     ship_code()
     columns = feed.select("trip_id", "shard", "batch_id", "cats", "conts", "y")
-    sizes = columns.groupBy("shard", "batch_id").agg(F.count(F.lit(1)).alias("n"))
-    per_epoch = sizes.agg(F.count_if(F.col("n") > 1)).first()[0]
-    schedule = OneCycle(config.lr_max, config.epochs * per_epoch)
+    grouped = columns if grouped_by_shard else columns.repartitionById(n_shards, "shard")
+    ordered = grouped.sortWithinPartitions("shard", "batch_id", "trip_id")
+    packed = write_table(ordered.mapInArrow(_packed, _PACKED_DDL), f"{run_dir}/batches", partition_by="shard")
+    sizes = packed.groupBy("shard").agg(F.sum("n").alias("rows"), F.count_if(F.col("n") > 1).alias("updates")).orderBy("shard").collect()
+    schedule = OneCycle(config.lr_max, config.epochs * sum(s["updates"] for s in sizes))
     params = init_params(config.widths, np.random.default_rng(config.seed), label_mean)
     codec = StateCodec(params)
     state, steps = codec.encode(params, {}), 0
+    runs = turns([(s["shard"], s["rows"]) for s in sizes], ROWS_PER_TURN)
     for epoch in range(config.epochs):
-        for shard in range(n_shards):
-            task = _shard_fn(codec, state, config, schedule, [config.seed, epoch, shard], steps)
-            rows = columns.where(F.col("shard") == shard).coalesce(1).sortWithinPartitions("batch_id", "trip_id")
+        for first, last in runs:
+            task = _turn_fn(codec, state, config, schedule, epoch, steps)
+            rows = packed.where(F.col("shard").between(first, last)).coalesce(1).sortWithinPartitions("shard", "batch_id")
             done = rows.mapInArrow(task, _ROUND_SCHEMA).first()
-            if done is not None:
-                state, steps = np.array(done["state"]), steps + done["rows"]
+            state, steps = np.array(done["state"]), steps + done["rows"]
     params, _ = codec.decode(state)
     if config.recalibrate_batch_norm and steps:
-        ordered = columns.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "batch_id", "trip_id")
-        params = recalibrate_batch_norm(spark, ordered, params, n_shards, run_dir)
+        ordered = packed.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "batch_id")
+        params = recalibrate_batch_norm(spark, ordered, params, n_shards, run_dir, _unpacked)
     return params, steps

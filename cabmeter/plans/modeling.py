@@ -502,7 +502,7 @@ def fare_model_sharded_training(
     settings = replace(DEFAULT_TRAINING, max_rows_per_shard=max_rows, batch_size=size)
     feed, k = build_training_feed(train, means, sds, prepared.train_rows, settings)
     config = FitConfig(lr=lr, wd=wd, dp=dp, epochs=epochs, batch_size=size)
-    params, updates = fit_in_turn(spark, write_table(feed, f"{run}/feed", partition_by="shard"), k, config, mean_fare, f"{run}/fit")
+    params, updates = fit_in_turn(spark, feed, k, config, mean_fare, f"{run}/fit", grouped_by_shard=True)
     params |= {"scaler.mean": np.asarray(means), "scaler.stddev": np.asarray(sds)}
     saved = load_model(save_model(spark, model_id, params, f"{run}/model"), model_id)
     b = F.lit(float(mean_fare)) - F.col("fare_amount")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabmeter.model import network as nw
+from cabmeter.model import training
 from cabmeter.model.layout import load_model
 from cabmeter.model.training import FitConfig, fit_in_turn, reshuffled
 from cabmeter.plans import modeling
@@ -70,6 +71,36 @@ def test_shards_in_turn_equal_a_plain_loop(spark, tmp_path):
         np.testing.assert_allclose(got[name], value, rtol=1e-7, atol=1e-9, err_msg=name)
 
 
+def test_many_shards_take_as_many_jobs_as_few(spark, tmp_path, monkeypatch):
+    cats, conts, y = made_up(np.random.default_rng(1), 240)
+    config = FitConfig(widths=(8,), epochs=2)
+
+    def run(shards, name):
+        rows = [(i, i % shards, i // shards // 4, cats[i].tolist(), conts[i].tolist(), float(y[i])) for i in range(240)]
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            params, updates = fit_in_turn(spark, spark.createDataFrame(rows, FEED), shards, config, 10.0, f"{tmp_path}/{name}")
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert updates == 120
+        return params, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    (_, few), (params, many) = run(2, "few"), run(30, "many")
+    assert few == many
+
+    # A model handed from job to job ends up as one trained in a single job.
+    monkeypatch.setattr(training, "ROWS_PER_TURN", 50)
+    handed_on, jobs = run(30, "handed-on")
+    assert jobs > many
+    for name, value in params.items():
+        np.testing.assert_allclose(handed_on[name], value, rtol=1e-9, atol=1e-12, err_msg=name)
+
+
+def test_turns_hold_whole_shards_up_to_a_number_of_rows():
+    assert training.turns([(0, 4), (1, 5), (3, 2), (4, 20), (5, 1), (6, 9)], 10) == [(0, 1), (3, 3), (4, 4), (5, 6)]
+    assert training.turns([], 10) == []
+
+
 def test_sharded_training_report(spark, sf001):
     row = modeling.fare_model_sharded_training(spark, sf001, max_rows=5000, size=1000, dp=0.0).first()
     sizes = split_trips(spark, sf001).where("split = 'train'").groupBy(F.pmod("trip_id", F.lit(row.shards))).count().collect()
